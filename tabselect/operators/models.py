@@ -118,12 +118,13 @@ class TreeModel(Model):
         return scored.select(*map(quoted, df.drop(output).columns), vector_to_array(F.col(wanted))[1].alias(output))
 
     def _state(self, path: str) -> dict:
-        PipelineModel([self.trees]).save(files.join(path, "trees"))
-        return {"features": self.features}
+        folder = files.unique("", "trees")
+        PipelineModel([self.trees]).save(files.join(path, folder))
+        return {"features": self.features, "folder": folder}
 
     @classmethod
     def _restore(cls, path: str, state: dict) -> Model:
-        return cls(state["features"], PipelineModel.load(files.join(path, "trees")).stages[0])
+        return cls(state["features"], PipelineModel.load(files.join(path, state["folder"])).stages[0])
 
 
 def with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabselect.flights import FLIGHT_KEY, LABEL, MESSAGE_KEY, MODEL
 from tabselect.operators.roles import LabelledTable
-from tabselect.operators.training import train
 from tabselect.queries import sql_parts as sql
 from tabselect.queries.inputs import examples, table_path
 from tabselect.sources.results import read_published
@@ -74,8 +73,7 @@ SELECT feature, categories, statistic, dof FROM statistics"""
 def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight report's log-odds of cancellation, by naive Bayes on the features it shares with the training rows."""
     feed, training, output = _feed(spark, data_dir), examples(spark, data_dir, "train"), scratch_path(spark, "scores")
-    shared = training.only(set(training.numbers) & set(feed.columns))
-    score_messages(feed, lambda: train(shared, "naive_bayes"), output, MESSAGE_KEY, keep=[FLIGHT_KEY]).awaitTermination()
+    score_messages(feed, training, "naive_bayes", output, MESSAGE_KEY, keep=[FLIGHT_KEY]).awaitTermination()
     schema = "message_id bigint, row_id bigint, score double, prediction double"
     return read_published(spark, result_folder(output), schema, "parquet")
 

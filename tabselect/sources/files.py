@@ -2,6 +2,7 @@
 
 import json
 import posixpath
+import re
 import uuid
 from typing import Any
 
@@ -44,9 +45,14 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists; choose another output")
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
+def verbatim(path: str) -> str:
+    """A pattern that matches only this path. Spark's readers take every path as a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths inside a folder that match a glob pattern."""
+    system, location = _locate(spark, join(verbatim(folder), pattern))
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from tabselect.sources import files
+from tabselect.sources.tables import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,6 +31,4 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage. Unlike an RDD checkpoint, later steps can prune columns and know the true size.
     """
-    path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return write_parquet(df, scratch_path(df.sparkSession, "table"))

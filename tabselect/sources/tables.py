@@ -28,7 +28,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     schema_file = files.join(path, _SCHEMA_FILE)
     if files.exists(spark, schema_file):
         schema = schema or StructType.fromJson(files.read_json(spark, schema_file))
-        return spark.read.options(**WRITTEN_CSV).csv(path, schema)
+        return spark.read.options(**WRITTEN_CSV).csv(files.verbatim(path), schema)
     return spark.read.options(**CSV_DIALECT).csv(path, schema, header=True, inferSchema=schema is None)
 
 
@@ -39,13 +39,13 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.options(**CSV_DIALECT).csv(path, header=True, lineSep="\n")
     files.write_json(df.sparkSession, files.join(path, _SCHEMA_FILE), df.schema.jsonValue())
-    return df.sparkSession.read.options(**WRITTEN_CSV).csv(path, df.schema)
+    return df.sparkSession.read.options(**WRITTEN_CSV).csv(files.verbatim(path), df.schema)
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return the stored table. Fails if the path exists."""
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(files.verbatim(path))
 
 
 def write_feature_list(spark: SparkSession, names: Sequence[str], path: str) -> None:

@@ -1,6 +1,6 @@
 """Score rows as they arrive, and watch how logged predictions turn out."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +9,9 @@ from tabselect.functions.columns import quoted
 from tabselect.functions.times import utc_date
 from tabselect.operators.cleaning import sanitize
 from tabselect.operators.evaluation import metrics
-from tabselect.operators.models import Model, is_saved, load_model
+from tabselect.operators.models import is_saved, load_model
+from tabselect.operators.roles import LabelledTable
+from tabselect.operators.training import model_input, train
 from tabselect.sources import files
 from tabselect.sources.results import file_stem, publish_each, read_published
 from tabselect.streaming import runtime
@@ -19,7 +21,8 @@ DAY = "score_date"
 
 def score_messages(
     messages: DataFrame,
-    make_model: Callable[[], Model],
+    training: LabelledTable,
+    classifier: str,
     output: str,
     key: str,
     keep: Sequence[str] = (),
@@ -27,12 +30,14 @@ def score_messages(
 ) -> StreamingQuery:
     """Append the ``key``, the ``keep`` columns, ``score`` and ``prediction`` to the result, once per key.
 
-    ``make_model`` is called only on the first start. Its model is stored in ``model`` before any row is
-    read, and every restart uses that copy. The state is the set of keys seen so far.
+    On the first start, the classifier learns from the numeric features of ``training`` that the messages have
+    too. It is stored in ``model`` before any message is read, and every restart uses that copy. The state is
+    the set of keys seen so far.
     """
     spark, stored = messages.sparkSession, files.join(output, "model")
     if not is_saved(spark, stored):
-        make_model().save(spark, stored)
+        shared = [name for name in training.numbers if name in messages.columns]
+        train(model_input(training.rows, training.label, features=shared), classifier).save(spark, stored)
     model = load_model(spark, stored)
     scores = model.predict(sanitize(messages, model.features)).select(*map(quoted, (key, *keep)), "score", "prediction")
     with runtime.state_on_disk(spark):

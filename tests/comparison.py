@@ -1,9 +1,11 @@
-"""Compare a Spark result with that of a DuckDB statement over the same tables."""
+"""Ways to look at a Spark result, and to compare it with DuckDB or a brute-force answer."""
 
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "DOUBLE[]": "array<double>"}
@@ -43,3 +45,29 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} instead of {expected.columns} {types}"
     assert_same_rows(result.collect(), expected.fetchall())
+
+
+def values(df: DataFrame, name: str) -> list:
+    """One column, in row order."""
+    return [row[name] for row in df.collect()]
+
+
+def keyed(df: DataFrame, key: str, name: str | None = None) -> dict:
+    """Each row, or one of its columns, under its value of a unique column."""
+    rows = df.collect()
+    result = {row[key]: row[name] if name else row for row in rows}
+    assert len(result) == len(rows), f"{key} is not unique"
+    return result
+
+
+def pairwise_auc(labels: ArrayLike, scores: ArrayLike) -> float:
+    """The share of all pairs of a positive and a negative in which the positive scores higher, ties counting half."""
+    labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
+    positive, negative = scores[labels == 1, None], scores[labels == 0]
+    return float(np.mean(positive > negative) + np.mean(positive == negative) / 2)
+
+
+def executed_plan(df: DataFrame) -> str:
+    """The physical plan as it was finally run."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -6,9 +6,11 @@ the JVM per table, where the same expressions built from ``Column`` methods cost
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
+
 
 def quoted(name: str) -> str:
     """The column name as an SQL identifier, so that dots and spaces in it mean nothing special."""
@@ -51,3 +53,12 @@ def linear(names: Sequence[str], weights: Sequence[float], intercept: float) ->
 def significant(value: Column, digits: int = 12) -> Column:
     """The value cut to some significant digits, so that summation order cannot break a true tie."""
     return F.when(value.isNotNull(), F.format_string(f"%.{digits - 1}e", value).cast("double"))
+
+
+def break_generated_code(df: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, but what follows is compiled apart from what came before.
+
+    Spark fuses consecutive steps into one Java method. On a wide table that soon exceeds 8,000 bytes,
+    and the JVM then interprets it, several times slower, instead of compiling it.
+    """
+    return df.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)

@@ -58,4 +58,4 @@ def common_type(lowest: int, highest: int) -> str:
 
 def field_count(line: str) -> str:
     """The number of fields in a CSV line: one more than its commas outside double quotes."""
-    return f"""length(regexp_replace({line}, '"[^"]*+"?|[^,"]++', '')) + 1"""
+    return f"""size(split(regexp_replace({line}, '"[^"]*+"?', ''), ','))"""

@@ -8,7 +8,16 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    NumericType,
+    StringType,
+)
 
 from tabselect.functions.columns import literal, quoted
 
@@ -19,6 +28,7 @@ Types = type[DataType] | tuple[type[DataType], ...]
 Columns = Collection[str] | None
 
 FLOATING = (FloatType, DoubleType)
+_EXACT = (IntegralType, DecimalType)
 _INFINITY = "double('Infinity')"
 
 
@@ -76,12 +86,14 @@ def fill_infinite(df: DataFrame, columns: Columns = None) -> DataFrame:
 
 def fill_non_finite(df: DataFrame, columns: Columns = None) -> DataFrame:
     """Replace null, NaN and infinities with 0: ``fill_invalid`` and ``fill_infinite`` in one comparison."""
-    return _rewrite(df, NumericType, lambda name: f"if({is_finite(f'double({name})')}, {name}, 0)", columns)
+    filled = fill_numbers(df, types=_EXACT, columns=columns)
+    return _rewrite(filled, FLOATING, lambda name: f"if({is_finite(name)}, {name}, 0)", columns)
 
 
 def sanitize(df: DataFrame, columns: Columns = None) -> DataFrame:
     """Replace null, NaN, infinite and negative numbers with 0, so that every classifier accepts the rows."""
-    return _rewrite(df, NumericType, lambda name: f"if({name} > 0 AND {name} < {_INFINITY}, {name}, 0)", columns)
+    raised = _rewrite(df, _EXACT, lambda name: f"greatest({name}, 0)", columns)
+    return _rewrite(raised, FLOATING, lambda name: f"if({name} < {_INFINITY}, greatest(0, {name}), 0)", columns)
 
 
 def encode_label(df: DataFrame, label: str) -> DataFrame:

@@ -8,27 +8,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal, NamedTuple
+from functools import cached_property
+from typing import Literal, NamedTuple, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabselect.functions.columns import array_of, column, literal, name_at, quoted
+from tabselect.functions.columns import array_of, break_generated_code, column, name_at, quoted
 from tabselect.operators.cleaning import fill_non_finite, fill_strings
 from tabselect.operators.ordering import running_totals
 from tabselect.operators.roles import LabelledTable, code_name
 from tabselect.sources import files
 from tabselect.sources.scratch import materialize
+from tabselect.sources.tables import small_table
 
+INLINE_ENTRIES = 2000
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-Unseen = Literal["error", "skip", "keep", "null"]
+Unseen = Literal["error", "skip", "keep"]
 
 _CODES_SCHEMA = "column_name string, category string, frequency bigint, code double"
 _ENTRY_OVERHEAD_BYTES = 96
 _SHORT_TEXT_BYTES = 128
-_JOINS_PER_METHOD = 10
-_KEEP_ALL_PARTITIONS = 1 << 24
 
 
 class DictionarySize(NamedTuple):
@@ -59,6 +60,8 @@ class Codebook:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Codebook:
         """Learn the codes of all the columns in one scan."""
+        if not columns:
+            return cls(small_table(df.sparkSession, [], _CODES_SCHEMA), {})
         return cls.from_frequencies(category_frequencies(df, columns), columns)
 
     @classmethod
@@ -96,22 +99,23 @@ class Codebook:
         """Replace each of the columns by its codes, appended as ``<column>_index``.
 
         ``unseen`` says what happens to a null or unknown value: ``error`` fails the job, ``skip`` drops the
-        row, ``keep`` gives the code after the column's highest, and ``null`` leaves the code null.
+        row, and ``keep`` gives it an extra code, the one after the column's highest.
         """
-        fallbacks = {
-            "error": lambda name: f"raise_error({literal(f'null or unseen category in column {name}')})",
-            "skip": lambda name: f"{self.sizes[name].entries}D",
-            "keep": lambda name: f"{self.sizes[name].entries}D",
-            "null": lambda name: "NULL",
-        }
-        if unseen not in fallbacks:
-            raise ValueError(f"unseen must be one of {', '.join(fallbacks)}, not {unseen}")
-        joined, codes = self._look_up(df)
-        encoded = joined.selectExpr(
-            *(quoted(name) for name in df.columns if name not in self.sizes),
-            *(f"coalesce({code}, {fallbacks[unseen](name)}) AS {quoted(code_name(name))}" for name, code in codes.items()),
-        )
-        return encoded.where(self.unseen_count() == 0) if unseen == "skip" else encoded
+        if unseen not in get_args(Unseen):
+            raise ValueError(f"unseen must be one of {', '.join(get_args(Unseen))}, not {unseen}")
+        others = [quoted(name) for name in df.columns if name not in self.sizes]
+        if self.sizes:
+            df = break_generated_code(df)
+        codes = []
+        for name, size in self.sizes.items():
+            df, code = self._look_up(df, name)
+            refusal = F.raise_error(f"null or unseen category in column {name}")
+            codes.append(F.coalesce(code, refusal if unseen == "error" else F.lit(size.entries)).alias(code_name(name)))
+        encoded = df.select(*others, *codes)
+        if unseen == "skip":
+            # A filter would be pushed below the lookups and so repeat every one of them.
+            return encoded.withColumn("_known", F.explode(F.when(self.unseen_count() == 0, F.lit([True])))).drop("_known")
+        return encoded
 
     def unseen_count(self) -> Column:
         """On rows encoded with ``keep``: in how many columns the value was null or unknown."""
@@ -122,53 +126,47 @@ class Codebook:
         """``column_name``, ``category`` and ``frequency`` of every value in ``df`` that has no code."""
         return category_frequencies(df, self.columns).join(self.table, ["column_name", "category"], "left_anti")
 
-    def _look_up(self, df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
-        """Join the dictionaries to the rows. Returns the joined rows and, per column, the SQL for its code.
-
-        As much as fits ``BROADCAST_BYTES`` goes into one broadcast that all columns probe. Of a dictionary
-        that is too large, that is its most frequent values. Only the rest is joined by shuffle, and rows that
-        already have their code keep clear of each other there, so a dominant value burdens no single task.
-        """
-        if not self.sizes:
-            return df, {}
-        in_broadcast, oversized = self._broadcast_plan()
-        slots = ", ".join(f"max(if(column_name = {literal(name)}, code, NULL))" for name in self.columns)
-        lookup = F.broadcast(self.table.where(in_broadcast).groupBy("category").agg(F.expr(f"array({slots})")))
-
-        codes = {}
-        for slot, name in enumerate(self.columns):
-            if slot % _JOINS_PER_METHOD == 0:
-                # Moves no data, but ends the generated method before it is too long for the JVM to compile.
-                df = df.coalesce(_KEEP_ALL_PARTITIONS)
-            df = df.join(lookup.toDF(f"_value{slot}", f"_slots{slot}"), F.expr(f"{quoted(name)} = _value{slot}"), "left")
-            codes[name] = f"_slots{slot}[{slot}]"
-
-        for slot, name in enumerate(oversized):
-            rest = self.table.where(~in_broadcast & (F.col("column_name") == name))
-            rest = rest.selectExpr(f"concat('=', category) AS _rare{slot}", f"code AS _rare_code{slot}")
-            wanted = F.when(F.expr(codes[name]).isNull(), F.concat(F.lit("="), column(name)))
-            df = df.withColumn("_wanted", F.coalesce(wanted, F.spark_partition_id().cast("string")))
-            df = df.join(rest, F.col("_wanted") == F.col(f"_rare{slot}"), "left")
-            codes[name] = f"coalesce({codes[name]}, _rare_code{slot})"
-        return df, codes
-
-    def _broadcast_plan(self) -> tuple[Column, list[str]]:
-        """A condition for the entries to broadcast, and the columns that it does not cover completely.
-
-        Half the budget is for whole dictionaries, smallest first. The other columns share the second half.
+    @cached_property
+    def _short_lists(self) -> dict[str, str]:
+        """For each column with few values, those values in order of their codes, as a JSON array."""
+        short = [
+            name
+            for name, size in self.sizes.items()
+            if size.entries <= INLINE_ENTRIES and size.text_bytes <= INLINE_ENTRIES * _SHORT_TEXT_BYTES
+        ]
+        lists = self.table.where(F.col("column_name").isin(short)).groupBy("column_name")
+        in_order = F.expr("to_json(sort_array(collect_list(struct(code, category))).category)")
+        return dict.fromkeys(short, "[]") | dict(lists.agg(in_order).collect() if short else ())
+
+    def _look_up(self, df: DataFrame, name: str) -> tuple[DataFrame, Column]:
+        """The rows with whatever must be joined to them, and the column's code, which is null for a miss.
+
+        A short dictionary is searched in place, frequent values first. A longer one is broadcast if it fits its
+        share of ``BROADCAST_BYTES``. Beyond that, only its most frequent values are, and the rest is joined by
+        shuffle. Rows that already have their code are spread out there, so a dominant value burdens no one task.
         """
-        overhead = _ENTRY_OVERHEAD_BYTES + 8 * len(self.sizes)
-        needed = {name: size.entries * overhead + 2 * size.text_bytes for name, size in self.sizes.items()}
-        oversized, used = [], 0
-        for name in sorted(needed, key=needed.get):
-            used += needed[name]
-            if used > BROADCAST_BYTES // 2:
-                oversized.append(name)
-        if not oversized:
-            return F.lit(True), []
-        entries = BROADCAST_BYTES // 2 // len(oversized) // (overhead + 2 * _SHORT_TEXT_BYTES)
-        frequent = (F.col("code") < entries) & (F.octet_length("category") <= _SHORT_TEXT_BYTES)
-        return ~F.col("column_name").isin(oversized) | frequent, oversized
+        if name in self._short_lists:
+            place = F.array_position(F.from_json(F.lit(self._short_lists[name]), "array<string>"), column(name))
+            # A miss has place 0. Unlike a conditional, this form makes Spark search only once.
+            return df, F.try_divide(place - 1, F.sign(place))
+
+        def join(rows: DataFrame, key: Column, entries: DataFrame) -> tuple[DataFrame, Column]:
+            value, code = (f"_{part}{len(rows.columns)}" for part in ("value", "code"))
+            return rows.join(entries.toDF(value, code), key == F.col(value), "left"), F.col(code)
+
+        size, budget = self.sizes[name], BROADCAST_BYTES // (len(self.sizes) - len(self._short_lists))
+        dictionary = self.table.where(F.col("column_name") == name).select("category", "code")
+        if size.entries * _ENTRY_OVERHEAD_BYTES + 2 * size.text_bytes <= budget:
+            return join(df, column(name), F.broadcast(dictionary))
+
+        room = budget // (_ENTRY_OVERHEAD_BYTES + 2 * _SHORT_TEXT_BYTES)
+        frequent = (F.col("code") < room) & (F.octet_length("category") <= _SHORT_TEXT_BYTES)
+        df, frequent_code = join(df, column(name), F.broadcast(dictionary.where(frequent)))
+        wanted = F.when(frequent_code.isNull(), F.concat(F.lit("="), column(name)))
+        df = df.withColumn("_wanted", F.coalesce(wanted, F.spark_partition_id().cast("string")))
+        rare = dictionary.where(~frequent).select(F.concat(F.lit("="), "category"), "code")
+        df, rare_code = join(df, F.col("_wanted"), rare)
+        return df, F.coalesce(frequent_code, rare_code)
 
 
 @dataclass(frozen=True)

@@ -13,10 +13,10 @@ from dataclasses import asdict, dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabselect.functions.columns import array_of, linear, literal, quoted
+from tabselect.functions.columns import array_of, break_generated_code, linear, literal, quoted
 from tabselect.sources import files
 
 VECTOR = "_features"
@@ -127,10 +127,14 @@ class TreeModel(Model):
         return cls(state["features"], PipelineModel.load(files.join(path, state["folder"])).stages[0])
 
 
+def as_vector(values: Column, size: int) -> Column:
+    """An array as an MLlib vector. Nothing marks codes as categories, so trees take any number of them."""
+    return array_to_vector(values).alias(VECTOR, metadata={"ml_attr": {"num_attrs": size}})
+
+
 def with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the features as an MLlib vector. Nothing marks codes as categories, so trees take any number of them."""
-    vector = array_to_vector(array_of(features))
-    return df.select("*", vector.alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(features)}}))
+    """Add the features as an MLlib vector."""
+    return df.select("*", as_vector(array_of(features), len(features)))
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:
@@ -153,7 +157,7 @@ def predict_all(
     One row per input row and model: the ``keep`` columns, the model's ``name``, its ``score`` and, unless the
     score is ``raw``, its ``prediction``.
     """
-    results = []
+    df, results = break_generated_code(df), []
     for number, (title, model) in enumerate(models.items()):
         score = f"_score{number}"
         df = model.with_score(df, score, raw)

@@ -120,8 +120,7 @@ class Sample:
 
     def rows(self, count: str = "copies") -> DataFrame:
         """The sample, or one side of it, with one row per copy."""
-        names = list(map(quoted, self.columns))
-        return self.portions.selectExpr(*names, f"explode(array_repeat(0, int({count}))) AS _copy").drop("_copy")
+        return _repeat(self.portions, F.col(count)).selectExpr(*map(quoted, self.columns))
 
     def summary(self) -> DataFrame:
         """Each distinct input row once, with its counts. Rows that were not drawn have 0 copies."""
@@ -145,8 +144,6 @@ class Tally:
 
     def resample(self, fraction: float, seed: int = DEFAULT_SEED) -> Sample:
         """Draw each row a Poisson number of times with mean ``fraction``, which may exceed 1."""
-        if fraction < 0:
-            raise ValueError(f"the fraction must not be negative, but is {fraction}")
         rows, largest = self._measure()
         return self._draw(F.lit(True), fraction, seed, largest, rows * max(fraction, 1))
 
@@ -168,10 +165,10 @@ class Tally:
         return [size or 0 for size in self._groups.agg(F.sum("input_rows"), F.max("input_rows"), *matching).first()]
 
     def _draw(self, drawn: Column, fraction: float, seed: int, largest: int, expected_rows: float) -> Sample:
-        trials_per_row = max(math.ceil(fraction / _LARGEST_MEAN), 1)
+        trials_per_row, mean = _trials(fraction)
         portions = self._groups.withColumns(
             {
-                "_identity": F.xxhash64(F.lit(seed).cast("bigint"), self._identity),
+                "_identity": _seeded(self._identity, seed),
                 "_first_trial": F.lit(0).cast("bigint"),
                 "_trials": F.col("input_rows") * F.when(drawn, trials_per_row).otherwise(1),
             }
@@ -185,10 +182,26 @@ class Tally:
             spread = shards.repartition(tasks, "_identity", "_first_trial")
             portions = portions.where(~heavy).unionByName(_divide(spread, needed))
         trials = F.col("_trials")
-        copies = draws.poisson_total(F.col("_identity"), F.col("_first_trial"), trials, fraction / trials_per_row)
+        copies = draws.poisson_total(F.col("_identity"), F.col("_first_trial"), trials, mean)
         return Sample(portions.withColumn("copies", F.when(drawn, copies).otherwise(trials)), self._columns, divided)
 
 
+def _trials(fraction: float) -> tuple[int, float]:
+    """How many trials make up a row's copies, and the mean of each."""
+    if fraction < 0:
+        raise ValueError(f"the fraction must not be negative, but is {fraction}")
+    trials = max(math.ceil(fraction / _LARGEST_MEAN), 1)
+    return trials, fraction / trials
+
+
+def _seeded(identity: Column, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed).cast("bigint"), identity)
+
+
+def _repeat(df: DataFrame, copies: Column) -> DataFrame:
+    return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).drop("_copy")
+
+
 def _divide(portions: DataFrame, pieces: str) -> DataFrame:
     """Cut each row's trials into about ``pieces`` consecutive runs. The first run keeps the ``input_rows``."""
     stepped = portions.withColumn("_step", F.expr(f"ceil(_trials / {pieces})"))
@@ -211,6 +224,17 @@ def resample(df: DataFrame, fraction: float, key: str | None = None, seed: int =
     return Tally(df, key).resample(fraction, seed).rows()
 
 
+def resample_in_place(df: DataFrame, address: Column, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Like ``resample``, but in one pass without a shuffle, given an ``address`` that differs even between equal rows.
+
+    A unique key will do, or ``parquet_address``. Each task writes the copies of its own rows, so a fraction
+    in the thousands is better left to ``resample``.
+    """
+    trials, mean = _trials(fraction)
+    copies = draws.poisson_total(_seeded(address, seed), F.lit(0), F.lit(trials), mean)
+    return _repeat(df, copies)
+
+
 def oversample(df: DataFrame, label: str, key: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """A balanced table: class 0 as it is, and class 1 drawn with replacement to about the same size.
 

@@ -6,7 +6,7 @@ import logging
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property, partial
+from functools import partial
 from threading import Lock
 from typing import Any
 
@@ -27,16 +27,17 @@ from tabselect.concurrency import DEFAULT_PARALLELISM, run_together
 from tabselect.functions.columns import array_of, column, quoted
 from tabselect.functions.draws import DEFAULT_SEED
 from tabselect.operators.cleaning import sanitize
-from tabselect.operators.models import VECTOR, LinearModel, Model, NaiveBayesModel, TreeModel, with_vector
+from tabselect.operators.models import VECTOR, LinearModel, Model, NaiveBayesModel, TreeModel, as_vector
 from tabselect.operators.roles import LabelledTable
-from tabselect.operators.sampling import class_weight, fold_number
-from tabselect.sources.scratch import materialize
+from tabselect.operators.sampling import fold_number
+from tabselect.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
 CLASSIFIERS = ("logistic", "tree", "forest", "gbt", "naive_bayes", "svm")
 FOLD = "_fold"
 TARGET = "_target"
+WEIGHT = "_weight"
 
 # Each MLlib learner with its standard settings.
 _LEARNERS = {
@@ -49,10 +50,17 @@ _LEARNERS = {
 _LINEAR = ("logistic", "svm")
 _SLOWEST_FIRST = ("gbt", "svm", "logistic", "forest", "tree", "naive_bayes")
 
-# Below the first size, a task's share of an iteration takes less time than scheduling it.
-_FEWEST_ROWS_PER_TASK = 50_000
+# With fewer rows than these, a task's share of an iteration takes less time than scheduling it.
+_FEWEST_ROWS_PER_TREE_TASK = 20_000
+_FEWEST_ROWS_PER_LINEAR_TASK = 250_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
+# Trees find their bin boundaries on a sample, in which no single row should carry much weight.
+_MOST_COPIES_PER_ROW = 32
+# These parameters make a learner draw or count rows, so that a weight no longer stands for copies.
+_ROW_WISE_PARAMS = {"subsamplingRate", "minInstancesPerNode"}
+_COPIES = "_copies"
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -73,6 +81,10 @@ class Candidate:
     def uses_weights(self) -> bool:
         return self.classifier == "logistic" if self.weighted is None else self.weighted
 
+    @property
+    def needs_every_copy(self) -> bool:
+        return self.classifier == "forest" or not _ROW_WISE_PARAMS.isdisjoint(self.params)
+
 
 def standard_candidates(classifiers: Iterable[str] = CLASSIFIERS) -> dict[str, Candidate]:
     """The classifiers with their standard settings, by name."""
@@ -89,75 +101,86 @@ def model_input(df: DataFrame, label: str, key: str | None = None, features: Ite
     return replace(narrowed, rows=sanitize(narrowed.rows, features), numbers=features)
 
 
+@dataclass(frozen=True)
+class _Summary:
+    """Per fold and class, the number of ``rows``; per fold, class and feature, the ``sums`` and the range."""
+
+    rows: np.ndarray
+    sums: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+
+    @classmethod
+    def of(cls, df: DataFrame, features: Sequence[str], label: str, folds: int) -> _Summary:
+        shape = (folds, 2, len(features))
+        rows, sums = np.zeros(shape[:2], np.int64), np.zeros(shape)
+        lowest, highest = np.full(shape, np.inf), np.full(shape, -np.inf)
+        values = df.select(FOLD, column(label).alias(TARGET), F.posexplode(array_of(features)))
+        cells = values.groupBy(FOLD, TARGET, "pos").agg(F.count("*"), F.sum("col"), F.min("col"), F.max("col"))
+        for fold, target, position, *measures in cells.collect():
+            cell = fold, target, position
+            rows[fold, target], sums[cell], lowest[cell], highest[cell] = measures
+        return cls(rows, sums, lowest, highest)
+
+    def without(self, fold: int | None) -> _Summary:
+        used = np.arange(len(self.rows)) != fold
+        return _Summary(self.rows[used], self.sums[used], self.lowest[used], self.highest[used])
+
+    @property
+    def class_sizes(self) -> np.ndarray:
+        return self.rows.sum(axis=0)
+
+    @property
+    def varies(self) -> np.ndarray:
+        return self.lowest.min(axis=(0, 1)) < self.highest.max(axis=(0, 1))
+
+
 class TrainingSet:
-    """The rows of a ``model_input``, prepared once for any number of fits. Use it in a ``with`` block.
+    """The rows of a ``model_input``, prepared once for any number of fits.
 
     One scan yields the class sizes and each feature's sum and range per fold. That is all that class weights
-    and naive Bayes need. The other learners share one cached table of vectors, built on first use.
+    and naive Bayes need. The other learners pass over their rows hundreds of times. They share one
+    checkpoint of vectors, built on first use, in which copies of a row are merged into a weight. After
+    oversampling, that halves every pass.
     """
 
     def __init__(self, table: LabelledTable, folds: int = 1, seed: int = DEFAULT_SEED):
+        fold = fold_number(table.rows, table.key, folds, seed) if folds > 1 else F.lit(0)
         self.table, self.folds, self.seed = table, folds, seed
-        self.rows = table.rows.withColumn(FOLD, fold_number(table.rows, table.key, folds, seed) if folds > 1 else F.lit(0))
+        self.rows = table.rows.withColumn(FOLD, fold)
+        self._summary = _Summary.of(self.rows, table.numbers, table.label, folds)
         self._lock = Lock()
-        self._cached: DataFrame | None = None
-
-        shape = (folds, 2, len(table.numbers))
-        self._sizes, self._sums = np.zeros(shape[:2], dtype=np.int64), np.zeros(shape)
-        self._lowest, self._highest = np.full(shape, np.inf), np.full(shape, -np.inf)
-        values = self.rows.select(FOLD, column(table.label).alias(TARGET), F.posexplode(array_of(table.numbers)))
-        summary = values.groupBy(FOLD, TARGET, "pos").agg(F.count("*"), F.sum("col"), F.min("col"), F.max("col"))
-        for *cell, size, total, lowest, highest in summary.collect():
-            cell = tuple(cell)
-            self._sizes[cell[:2]], self._sums[cell], self._lowest[cell], self._highest[cell] = size, total, lowest, highest
-
-    def __enter__(self) -> TrainingSet:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        if self._cached is not None:
-            self._cached.unpersist()
-
-    @cached_property
-    def size(self) -> int:
-        """The number of rows."""
-        return int(self._sizes.sum())
+        self._checkpoint: DataFrame | None = None
 
     def fit(self, candidate: Candidate, held_out: int | None = None) -> Model:
         """Fit a candidate on all rows, or on those outside the fold ``held_out``."""
-        used = np.arange(self.folds) != held_out
-        negatives, positives = self._sizes[used].sum(axis=0).tolist()
-        share = positives / max(positives + negatives, 1)
-        features, name = self.table.numbers, candidate.classifier
-
+        features, name, summary = self.table.numbers, candidate.classifier, self._summary.without(held_out)
+        sizes = summary.class_sizes
+        weights = sizes[::-1] / max(sizes.sum(), 1) if candidate.uses_weights else np.ones(2)
         if name == "naive_bayes":
-            weights = np.array([share, 1 - share] if candidate.uses_weights else [1, 1])
-            sums = self._sums[used].sum(axis=0) * weights[:, None]
-            return NaiveBayesModel.from_sums(features, weights * [negatives, positives], sums, **candidate.params)
-        if not (positives and negatives):
+            sums = summary.sums.sum(axis=0) * weights[:, None]
+            return NaiveBayesModel.from_sums(features, sizes * weights, sums, **candidate.params)
+        if not sizes.all():
             log.warning("the training rows lack a class, so %s gives every row the same score", name)
-            return LinearModel(features, [0.0] * len(features), math.log((positives + 1) / (negatives + 1)), name != "svm")
-
-        vectors = self.vectors() if held_out is None else self.vectors().where(F.col(FOLD) != held_out)
-        settings = {"featuresCol": VECTOR, "labelCol": TARGET, **candidate.params}
-        if candidate.uses_weights:
-            vectors = vectors.withColumn("_weight", class_weight(F.col(TARGET), share))
-            settings["weightCol"] = "_weight"
-        if name not in _LINEAR:
-            learner = _LEARNERS[name](**{"seed": self.seed, **settings})
-            learner.setRawPredictionCol("_raw").setProbabilityCol("_probability").setPredictionCol("_prediction")
-            return TreeModel(features, learner.fit(vectors))
-
-        varies = self._lowest[used].min(axis=(0, 1)) < self._highest[used].max(axis=(0, 1))
-        if not varies.all():
-            # MLlib divides by each feature's spread, and under weights a constant's is noise rather than 0.
-            mask = ElementwiseProduct(scalingVec=Vectors.dense(varies.astype(float)), inputCol=VECTOR, outputCol="_varying")
-            vectors, settings["featuresCol"] = mask.transform(vectors), "_varying"
-        fitted = _LEARNERS[name](**settings).fit(vectors)
-        return LinearModel(features, fitted.coefficients.toArray().tolist(), fitted.intercept, name == "logistic")
+            log_odds = math.log((sizes[1] + 1) / (sizes[0] + 1))
+            return LinearModel(features, [0.0] * len(features), log_odds, logistic=name != "svm")
+
+        vectors = self._vectors() if held_out is None else self._vectors().where(F.col(FOLD) != held_out)
+        if candidate.needs_every_copy:
+            vectors = vectors.withColumn(_COPIES, F.explode(F.array_repeat(F.lit(1), _COPIES)))
+        vectors = vectors.withColumn(WEIGHT, F.col(_COPIES) * F.lit(weights.tolist())[F.col(TARGET)])
+        settings = {"featuresCol": VECTOR, "labelCol": TARGET, "weightCol": WEIGHT, **candidate.params}
+        if name in _LINEAR:
+            return self._fit_linear(name, vectors, settings, summary.varies)
+        learner = _LEARNERS[name](**{"seed": self.seed, **settings})
+        learner.setRawPredictionCol("_raw").setProbabilityCol("_probability").setPredictionCol("_prediction")
+        return TreeModel(features, learner.fit(vectors))
 
     def fit_all(
-        self, candidates: Mapping[str, Candidate], held_out: Sequence[int | None], parallelism: int = DEFAULT_PARALLELISM
+        self,
+        candidates: Mapping[str, Candidate],
+        held_out: Sequence[int | None],
+        parallelism: int = DEFAULT_PARALLELISM,
     ) -> list[dict[str, Model]]:
         """For each entry of ``held_out``, a model of every candidate by name. All fits run side by side."""
         names = sorted(candidates, key=lambda name: by_duration(candidates[name].classifier))
@@ -165,21 +188,42 @@ class TrainingSet:
         models = dict(zip(fits, run_together(self.table.spark, fits.values(), parallelism)))
         return [{name: models[name, fold] for name in candidates} for fold in held_out]
 
-    def vectors(self) -> DataFrame:
-        """The cached vectors. They come from a stored table, so a lost executor's share is simply read again."""
-        with self._lock:
-            if self._cached is None:
-                self._cached = self._build_vectors().persist()
-                self._cached.count()
-            return self._cached
+    def _fit_linear(self, name: str, vectors: DataFrame, settings: dict, varies: np.ndarray) -> LinearModel:
+        if not varies.all():
+            # MLlib divides by each feature's spread, and under weights a constant's is noise rather than 0.
+            mask = ElementwiseProduct(scalingVec=Vectors.dense(varies * 1.0), inputCol=VECTOR, outputCol="_varying")
+            vectors, settings = mask.transform(vectors), {**settings, "featuresCol": "_varying"}
+        fitted = _LEARNERS[name](**settings).fit(vectors.coalesce(self._tasks(_FEWEST_ROWS_PER_LINEAR_TASK)))
+        weights = fitted.coefficients.toArray().tolist()
+        return LinearModel(self.table.numbers, weights, fitted.intercept, logistic=name == "logistic")
 
-    def _build_vectors(self) -> DataFrame:
-        cores = self.table.spark.sparkContext.defaultParallelism
-        tasks = max(min(self.size // _FEWEST_ROWS_PER_TASK, cores), math.ceil(self.size / _MOST_ROWS_PER_TASK), 1)
-        rows = self.rows.selectExpr(*map(quoted, self.table.numbers), f"{quoted(self.table.label)} AS {TARGET}", FOLD)
-        stored = materialize(rows.repartition(tasks)).coalesce(tasks)
-        binary = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        return with_vector(stored, self.table.numbers).select(VECTOR, F.col(TARGET).alias(TARGET, metadata=binary), FOLD)
+    def _tasks(self, fewest_rows: int) -> int:
+        rows, cores = int(self._summary.rows.sum()), self.table.spark.sparkContext.defaultParallelism
+        return max(min(math.ceil(rows / fewest_rows), cores), math.ceil(rows / _MOST_ROWS_PER_TASK), 1)
+
+    def _vectors(self) -> DataFrame:
+        with self._lock:
+            if self._checkpoint is None:
+                self._checkpoint = checkpoint(self._merge_copies())
+            return self._checkpoint
+
+    def _merge_copies(self) -> DataFrame:
+        """Only copies from one input partition are merged, so no task gets all copies of a dominant row."""
+        rows = self.rows.select(
+            array_of(self.table.numbers).alias("_values"),
+            column(self.table.label).alias(TARGET),
+            FOLD,
+            F.spark_partition_id().alias("_origin"),
+        )
+        spread = rows.repartition(self._tasks(_FEWEST_ROWS_PER_TREE_TASK), *rows.columns)
+        counted = spread.groupBy(*rows.columns).agg(F.count("*").alias("_rows"))
+        portions = counted.withColumn("_rest", F.expr(f"explode(sequence(_rows, 1, -{_MOST_COPIES_PER_ROW}))"))
+        return portions.select(
+            as_vector(F.col("_values"), len(self.table.numbers)),
+            F.col(TARGET).alias(TARGET, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+            FOLD,
+            F.expr(f"int(least(_rest, {_MOST_COPIES_PER_ROW})) AS {_COPIES}"),
+        )
 
 
 def by_duration(classifier: str) -> int:
@@ -187,10 +231,11 @@ def by_duration(classifier: str) -> int:
     return _SLOWEST_FIRST.index(classifier)
 
 
-def train(table: LabelledTable, classifier: str, seed: int = DEFAULT_SEED, weighted: bool | None = None, **params: Any) -> Model:
+def train(
+    table: LabelledTable, classifier: str, seed: int = DEFAULT_SEED, weighted: bool | None = None, **params: Any
+) -> Model:
     """Fit one classifier on all rows of a ``model_input``."""
-    with TrainingSet(table, seed=seed) as data:
-        return data.fit(Candidate(classifier, params, weighted))
+    return TrainingSet(table, seed=seed).fit(Candidate(classifier, params, weighted))
 
 
 def train_all(
@@ -200,5 +245,4 @@ def train_all(
     parallelism: int = DEFAULT_PARALLELISM,
 ) -> dict[str, Model]:
     """Fit several named candidates side by side on all rows of a ``model_input``."""
-    with TrainingSet(table, seed=seed) as data:
-        return data.fit_all(candidates, [None], parallelism)[0]
+    return TrainingSet(table, seed=seed).fit_all(candidates, [None], parallelism)[0]

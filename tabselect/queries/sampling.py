@@ -12,7 +12,7 @@ from tabselect.plans.splitting import split_job
 from tabselect.queries import sql_parts as sql
 from tabselect.queries.inputs import examples, labelled_flights, read_table
 from tabselect.sources.scratch import scratch_path
-from tabselect.sources.tables import write_parquet
+from tabselect.sources.tables import parquet_address, write_parquet
 
 BOOTSTRAP_FRACTION = 1.5
 
@@ -54,9 +54,10 @@ def prepare_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sample with replacement that is half again as large as the table. Shows each flight's copies."""
-    sample = sampling.Tally(read_table(spark, data_dir, "flights"), FLIGHT_KEY).resample(BOOTSTRAP_FRACTION)
-    write_parquet(sample.rows(), scratch_path(spark, "sample"))
-    return sample.summary().select(FLIGHT_KEY, "input_rows", "copies")
+    flights = read_table(spark, data_dir, "flights")
+    sample = sampling.resample_in_place(flights, F.struct(FLIGHT_KEY, parquet_address()), BOOTSTRAP_FRACTION)
+    stored = write_parquet(sample, scratch_path(spark, "sample"))
+    return sampling.count_copies([FLIGHT_KEY], input_rows=flights, copies=stored)
 
 
 def oversample_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once, as a Parquet table in shared storage, and return that table.
 
-    This cuts the lineage. Unlike an RDD checkpoint, later steps can prune columns and know the true size.
+    This cuts the lineage. Unlike with ``checkpoint``, later steps can prune columns and know the true size.
     """
     return write_parquet(df, scratch_path(df.sparkSession, "table"))
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute the rows once, in shared storage, keeping their partitions exactly as they are."""
+    context, folder = df.sparkSession.sparkContext, _shared_folder(df.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return df.checkpoint()

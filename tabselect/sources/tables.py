@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,6 +49,11 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(files.verbatim(path))
 
 
+def parquet_address() -> Column:
+    """For rows read straight from Parquet, their file and place in it, however the scan is cut into tasks."""
+    return F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+
+
 def write_feature_list(spark: SparkSession, names: Sequence[str], path: str) -> None:
     """Write feature names, one per line and in order, as a new folder with one text file."""
     lines = [("\n".join(names),)] if names else []

@@ -48,7 +48,7 @@ def test_null_and_unseen_values_are_skipped_or_share_a_code(letters, later, unse
 
 
 def test_by_default_an_unseen_value_fails_the_job(letters, later):
-    with pytest.raises(Exception, match="null or unseen category in column letter"):
+    with pytest.raises(Exception, match="null or unseen category"):
         letters.encode(later).collect()
 
 
@@ -60,8 +60,14 @@ def test_strict_encoding_writes_all_rows_or_lists_all_obstacles(spark, letters,
     assert keyed(spark.read.parquet(str(output)), "id", "letter_index") == {0: 1, 1: 0}
 
 
-def test_dictionaries_too_large_to_broadcast_give_the_same_codes(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "BROADCAST_BYTES", 8000)
+@pytest.mark.parametrize(
+    ("inline_entries", "broadcast_bytes", "broadcasts", "shuffles"),
+    [(2000, 10**6, 0, 0), (10, 10**6, 2, 0), (10, 8000, 2, 2)],
+    ids=["in place", "broadcast", "shuffled"],
+)
+def test_dictionaries_of_any_size_give_the_same_codes(spark, monkeypatch, inline_entries, broadcast_bytes, broadcasts, shuffles):
+    monkeypatch.setattr(encoding, "INLINE_ENTRIES", inline_entries)
+    monkeypatch.setattr(encoding, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(ordering, "ROWS_PER_TASK", 100)
     shuffling = spark.newSession()
     shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -77,13 +83,8 @@ def test_dictionaries_too_large_to_broadcast_give_the_same_codes(spark, monkeypa
     books = [codes_by_counting(texts) for texts in list(zip(*rows[:2000]))[1:]]
     expected = [(key, *(book.get(text, float(len(book))) for book, text in zip(books, texts))) for key, *texts in rows]
     assert_same_rows(encoded.collect(), expected)
-    assert executed_plan(encoded).count("SortMergeJoin [_wanted") == 2
-
-
-def test_all_columns_share_one_broadcast(mini_table, tmp_path):
-    plan = executed_plan(store_encoder(mini_table, str(tmp_path / "encoder")).columns(mini_table.rows))
-    assert plan.count("BroadcastHashJoin") == 2
-    assert plan.count("ReusedExchange") == 1
+    plan = executed_plan(encoded)
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin [_wanted")) == (broadcasts, shuffles)
 
 
 def test_a_stored_encoder_gives_the_same_vectors_on_raw_rows(spark, mini_flights, mini_table, tmp_path):

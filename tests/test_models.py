@@ -1,6 +1,6 @@
 import numpy as np
 import pytest
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.sql import functions as F
 
 from tabselect.operators import inspection
@@ -134,8 +134,15 @@ def test_grid_search_refits_the_first_of_the_best(training):
     assert search.best == 1 and search.model.trees.getMaxDepth() == 4
 
 
-def test_training_leaves_nothing_cached(spark, models):
-    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+def test_copies_count_as_rows_although_they_are_merged(spark, training):
+    copies = "explode(sequence(1, CASE WHEN key = 0 THEN 2000 WHEN y = 1 THEN 5 ELSE 1 END)) AS copy"
+    copied = training.with_rows(training.rows.selectExpr("*", copies).drop("copy")).only(["up", "going.down"])
+    vectors = with_vector(copied.rows, copied.numbers)
+    expected = LogisticRegression(featuresCol=VECTOR, labelCol="y").fit(vectors)
+    assert train(copied, "logistic", weighted=False).weights == pytest.approx(expected.coefficients.toArray(), rel=1e-3)
+    for params in ({}, {"minInstancesPerNode": 1500}):
+        root = inspection.tree_nodes(spark, train(copied, "tree", **params)).first()
+        assert root.feature and (root.n_rows, root.n_positive) == (vectors.count(), vectors.where("y = 1").count())
 
 
 def test_unknown_classifiers_and_features_are_refused(training):

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tabselect.operators import sampling
 from tabselect.operators.sampling import Tally
-from tests.comparison import assert_same_rows, keyed, values
+from tabselect.sources.tables import parquet_address
+from tests.comparison import assert_same_rows, executed_plan, keyed, values
 
 
 def near(count: int, expected: float) -> bool:
@@ -62,6 +63,18 @@ def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark, key):
     assert sample(df, 1) == sample(df.orderBy(F.desc("key")).repartition(3), 1) != sample(df, 2)
 
 
+def test_stored_rows_are_drawn_independently_in_place_however_the_scan_is_cut(spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.range(0, 20_000, 1, 2).selectExpr("id % 10000 AS key").write.option("parquet.block.size", 4096).parquet(path)
+    small_tasks = spark.newSession()
+    small_tasks.conf.set("spark.sql.files.maxPartitionBytes", 8192)
+    whole, cut = (sampling.resample_in_place(one.read.parquet(path), parquet_address(), 0.5) for one in (spark, small_tasks))
+    copies = Counter(values(whole, "key"))
+    assert copies == Counter(values(cut, "key"))
+    assert near(list(copies.values()).count(1), 10_000 / math.e)
+    assert "Exchange" not in executed_plan(whole)
+
+
 def test_a_record_that_dominates_the_table_is_drawn_in_full_and_spread_over_tasks(spark):
     df = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
     sample = Tally(df, "key").resample(2.0).split()

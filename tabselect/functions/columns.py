@@ -9,8 +9,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
-
 
 def quoted(name: str) -> str:
     """The column name as an SQL identifier, so that dots and spaces in it mean nothing special."""
@@ -22,6 +20,20 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def require_columns(df: DataFrame, names: Iterable[str]) -> None:
+    """Fail if any of the columns is absent."""
+    absent = set(names) - set(df.columns)
+    if absent:
+        raise ValueError(f"no such columns: {', '.join(sorted(absent))}")
+
+
+def require_unused(df: DataFrame, names: Iterable[str]) -> None:
+    """Fail if adding columns of these names would replace some of the table's own."""
+    taken = set(map(str.lower, names)) & set(map(str.lower, df.columns))
+    if taken:
+        raise ValueError(f"rename these columns, since the result needs their names: {', '.join(sorted(taken))}")
+
+
 def literal(value: str | float) -> str:
     """A string or finite number as an SQL literal. Floats keep every digit."""
     if isinstance(value, str):
@@ -35,6 +47,14 @@ def array_of(names: Iterable[str], element_type: str = "double") -> Column:
     return F.expr(f"cast(array({elements}) AS array<{element_type}>)")
 
 
+def each_value(names: Iterable[str], value_type: str = "double") -> Column:
+    """One row per named column, with its ``position``, counted from 0, and its ``value``.
+
+    Grouping these by position treats any number of columns with one small aggregate, in a single scan.
+    """
+    return F.posexplode(array_of(names, value_type)).alias("position", "value")
+
+
 def name_at(names: Sequence[str], position: str = "position") -> Column:
     """The name at the place, counted from 0, that the ``position`` column holds."""
     return F.expr(f"cast(array({', '.join(map(literal, names))})[{quoted(position)}] AS string)")
@@ -53,12 +73,3 @@ def linear(names: Sequence[str], weights: Sequence[float], intercept: float) ->
 def significant(value: Column, digits: int = 12) -> Column:
     """The value cut to some significant digits, so that summation order cannot break a true tie."""
     return F.when(value.isNotNull(), F.format_string(f"%.{digits - 1}e", value).cast("double"))
-
-
-def break_generated_code(df: DataFrame) -> DataFrame:
-    """The same rows in the same partitions, but what follows is compiled apart from what came before.
-
-    Spark fuses consecutive steps into one Java method. On a wide table that soon exceeds 8,000 bytes,
-    and the JVM then interprets it, several times slower, instead of compiling it.
-    """
-    return df.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)

@@ -1,0 +1,24 @@
+"""Ways to change how a plan is run without moving any data or changing its result."""
+
+from pyspark.sql import DataFrame
+
+_MOST_SUMMARIES = 20_000
+_MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
+
+
+def limit_summaries(df: DataFrame) -> DataFrame:
+    """Let tasks read several partitions each, if there are very many.
+
+    For scans in which every task emits a sketch or matrix of fixed size. Merging those then costs no more
+    for a million input files than for twenty thousand.
+    """
+    return df.coalesce(max(_MOST_SUMMARIES, 2 * df.sparkSession.sparkContext.defaultParallelism))
+
+
+def break_generated_code(df: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, but what follows is compiled apart from what came before.
+
+    Spark fuses consecutive steps into one Java method. On a wide table that soon exceeds 8,000 bytes,
+    and the JVM then interprets it, several times slower, instead of compiling it.
+    """
+    return df.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)

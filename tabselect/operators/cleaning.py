@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     StringType,
 )
 
-from tabselect.functions.columns import literal, quoted
+from tabselect.functions.columns import literal, quoted, require_columns
 
 UNKNOWN = "unknown"
 UNNAMED_PREFIX = "_c"
@@ -38,9 +38,7 @@ def is_finite(value: str) -> str:
 
 
 def _rewrite(df: DataFrame, types: Types, rule: Callable[[str], str], columns: Columns = None) -> DataFrame:
-    absent = set(columns or ()) - set(df.columns)
-    if absent:
-        raise ValueError(f"no such columns: {', '.join(sorted(absent))}")
+    require_columns(df, columns or ())
     expressions = []
     for field in df.schema:
         name = quoted(field.name)

@@ -4,10 +4,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabselect.functions.columns import array_of, column, name_at, quoted
+from tabselect.functions.partitions import limit_summaries
 from tabselect.operators.encoding import Encoder
 from tabselect.operators.moments import class_moments, merge_moments, moment_scores
 from tabselect.operators.roles import LabelledTable
@@ -38,7 +39,7 @@ def _centred_products(vectors: DataFrame, width: int) -> DataFrame:
             arrays = [a, b, np.full(len(a), n), means[a], means[b], products[a, b]]
             yield pa.record_batch(arrays, ["position_a", "position_b", "n", "mean_a", "mean_b", "products"])
 
-    return vectors.mapInArrow(reduce_partition, _PRODUCTS_SCHEMA)
+    return limit_summaries(vectors).mapInArrow(reduce_partition, _PRODUCTS_SCHEMA)
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,7 +51,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     parts = _centred_products(df.select(array_of(columns).alias("vector")), len(columns))
     pair = Window.partitionBy("position_a", "position_b")
 
-    def deviation(mean: str):
+    def deviation(mean: str) -> Column:
         offset = F.col(mean) - F.min(mean).over(pair)
         return offset - F.sum(offset * F.col("n")).over(pair) / F.sum("n").over(pair)
 
@@ -63,7 +64,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = upper.selectExpr(f"inline(array_distinct({both_ways})) AS (position_a, position_b)", "products")
     spread = F.max(F.expr("if(position_a = position_b AND products > 0, sqrt(products), NULL)"))
     spreads = spread.over(Window.partitionBy("position_a")) * spread.over(Window.partitionBy("position_b"))
-    bounded = "CASE WHEN r IS NULL THEN NULL WHEN position_a = position_b THEN 1D WHEN abs(r) > 1 THEN sign(r) ELSE r END"
+    bounded = "if(position_a = position_b OR abs(r) > 1, sign(r), r)"
     return cells.withColumn("r", F.try_divide("products", spreads)).select(
         "position_a",
         "position_b",

@@ -14,7 +14,8 @@ from typing import Literal, NamedTuple, get_args
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabselect.functions.columns import array_of, break_generated_code, column, name_at, quoted
+from tabselect.functions.columns import array_of, column, each_value, name_at, quoted
+from tabselect.functions.partitions import break_generated_code
 from tabselect.operators.cleaning import fill_non_finite, fill_strings
 from tabselect.operators.ordering import running_totals
 from tabselect.operators.roles import LabelledTable, code_name
@@ -40,8 +41,8 @@ class DictionarySize(NamedTuple):
 def category_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name``, ``category`` and ``frequency`` of every value of the columns, null too, from one scan."""
     return (
-        df.select(F.posexplode(array_of(columns, "string")).alias("position", "category"))
-        .groupBy("position", "category")
+        df.select(each_value(columns, "string"))
+        .groupBy("position", F.col("value").alias("category"))
         .agg(F.count("*").alias("frequency"))
         .select(name_at(columns).alias("column_name"), "category", "frequency")
     )
@@ -114,7 +115,8 @@ class Codebook:
         encoded = df.select(*others, *codes)
         if unseen == "skip":
             # A filter would be pushed below the lookups and so repeat every one of them.
-            return encoded.withColumn("_known", F.explode(F.when(self.unseen_count() == 0, F.lit([True])))).drop("_known")
+            once_if_known = F.explode(F.when(self.unseen_count() == 0, F.lit([True])))
+            return encoded.withColumn("_known", once_if_known).drop("_known")
         return encoded
 
     def unseen_count(self) -> Column:
@@ -222,4 +224,5 @@ def assemble(df: DataFrame, features: Sequence[str], output: str = "features") -
 
 def slice_features(vector: Column, features: Sequence[str], selected: Sequence[str]) -> Column:
     """From a vector of ``features``, the vector of the ``selected`` ones."""
-    return F.array(*(vector[features.index(name)] for name in selected))
+    places = F.lit([features.index(name) for name in selected]).cast("array<int>")
+    return F.transform(places, lambda place: vector[place])

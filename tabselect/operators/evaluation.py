@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabselect.functions.columns import column, literal, quoted
+from tabselect.functions.partitions import limit_summaries
 from tabselect.operators.ordering import running_totals
 
 OUTCOMES = ("tp", "fp", "fn", "tn")
@@ -89,7 +90,9 @@ def roc_auc(df: DataFrame, label: str, score: str = "score", by: Sequence[str] =
     return steps.groupBy(*map(column, by)).agg(*sizes, area_under_steps())
 
 
-def binned_roc_auc(df: DataFrame, label: str, score: str = "score", by: Sequence[str] = (), bins: int = 1000) -> DataFrame:
+def binned_roc_auc(
+    df: DataFrame, label: str, score: str = "score", by: Sequence[str] = (), bins: int = 1000
+) -> DataFrame:
     """Like ``roc_auc``, but from a curve of at most ``bins`` steps, in one scan that shuffles only sketches.
 
     Each class is replaced by ``bins / 2`` evenly spaced quantiles of its scores. Quantiles follow the data,
@@ -99,7 +102,7 @@ def binned_roc_auc(df: DataFrame, label: str, score: str = "score", by: Sequence
     shares = ", ".join(literal((point + 0.5) / points) for point in range(points))
     quantiles = f"percentile_approx(double({quoted(score)}), array({shares}), {2 * bins}) AS quantiles"
     classes = (
-        df.where(_binary(label) & _scored(score))
+        limit_summaries(df.where(_binary(label) & _scored(score)))
         .groupBy(*map(column, by), (column(label) == 1).alias("positive"))
         .agg(F.count("*").alias("class_rows"), F.expr(quantiles))
     )

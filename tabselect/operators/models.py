@@ -16,7 +16,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabselect.functions.columns import array_of, break_generated_code, linear, literal, quoted
+from tabselect.functions.columns import array_of, linear, literal, quoted
+from tabselect.functions.partitions import break_generated_code
 from tabselect.sources import files
 
 VECTOR = "_features"

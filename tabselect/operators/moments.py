@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabselect.functions.columns import array_of, column, name_at, quoted
+from tabselect.functions.columns import column, each_value, name_at, quoted
 from tabselect.operators.cleaning import is_finite
 from tabselect.operators.roles import LabelledTable
 
@@ -20,11 +20,8 @@ def class_moments(table: LabelledTable, by: Sequence[str] = ()) -> DataFrame:
     Columns: ``by``, ``position``, ``feature``, ``class``, ``n_values``, ``mean_value``, ``sample_variance``,
     ``lowest``, ``highest`` and ``label_distance``, the sum of each value's distance to its 0/1 label.
     """
-    values = table.rows.select(
-        *map(column, by),
-        column(table.label).alias("class"),
-        F.posexplode(array_of(table.numbers)).alias("position", "value"),
-    ).withColumn("value", F.expr(f"if({is_finite('value')}, value, NULL)"))
+    values = table.rows.select(*map(column, by), column(table.label).alias("class"), each_value(table.numbers))
+    values = values.withColumn("value", F.expr(f"if({is_finite('value')}, value, NULL)"))
     moments = values.groupBy(*map(column, by), "position", "class").agg(
         F.count("value").alias("n_values"),
         F.avg("value").alias("mean_value"),

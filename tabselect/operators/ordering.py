@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tabselect.functions.columns import column
@@ -35,40 +35,35 @@ def running_totals(
         largest_group = df.count()
     if largest_group > ROWS_PER_TASK:
         return _sliced_totals(df, by, order, amounts)
+    return _window_totals(df, by, order, amounts)
+
+
+def _so_far(by: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     group = Window.partitionBy(*map(column, by))
-    so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _window_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Sequence[str]) -> DataFrame:
     return df.select(
         "*",
-        *(F.sum(amount).over(so_far).alias(f"running_{amount}") for amount in amounts),
-        *(F.sum(amount).over(group).alias(f"total_{amount}") for amount in amounts),
+        *(F.sum(amount).over(_so_far(by, order)).alias(f"running_{amount}") for amount in amounts),
+        *(F.sum(amount).over(Window.partitionBy(*map(column, by))).alias(f"total_{amount}") for amount in amounts),
     )
 
 
 def _sliced_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Sequence[str]) -> DataFrame:
     """Sum within ranges of equal size, and add to each range the totals of those before it."""
-    slices = min(max(math.ceil(df.count() / ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism), _MOST_SLICES)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    slices = min(max(math.ceil(df.count() / ROWS_PER_TASK), cores), _MOST_SLICES)
+    ranges = df.repartitionByRange(slices, *map(column, by), *order)
     # Range bounds come from a sample. Storing the slice numbers keeps them fixed for both uses below.
-    sliced = materialize(
-        df.repartitionByRange(slices, *map(column, by), *order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     # As a struct, a group with null keys still equals itself in the join.
-    sliced = sliced.withColumn("_group", F.struct(F.lit(0), *map(column, by)))
-
-    group = Window.partitionBy("_group")
-    starts = (
-        sliced.groupBy("_group", "_slice")
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .select(
-            "_group",
-            "_slice",
-            *((F.sum(amount).over(group.orderBy("_slice")) - F.col(amount)).alias(f"running_{amount}") for amount in amounts),
-            *(F.sum(amount).over(group).alias(f"total_{amount}") for amount in amounts),
-        )
-    )
-    so_far = Window.partitionBy("_group", "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        sliced.repartition(2 * slices, "_group", "_slice")
-        .join(starts, ["_group", "_slice"])
-        .withColumns({f"running_{amount}": F.col(f"running_{amount}") + F.sum(amount).over(so_far) for amount in amounts})
-        .drop("_group", "_slice")
-    )
+    sliced, keys = sliced.withColumn("_group", F.struct(F.lit(0), *map(column, by))), ["_group", "_slice"]
+
+    sums = sliced.groupBy(*keys).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    starts = _window_totals(sums, ["_group"], [F.asc("_slice")], amounts)
+    starts = starts.withColumns({f"running_{name}": F.col(f"running_{name}") - F.col(name) for name in amounts})
+    joined = sliced.repartition(2 * slices, *keys).join(starts.drop(*amounts), keys)
+    running = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(_so_far(keys, order)) for name in amounts}
+    return joined.withColumns(running).drop(*keys)

@@ -5,8 +5,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabselect.functions.columns import array_of, column, literal, name_at, quoted
-from tabselect.operators.cleaning import FLOATING, is_finite
+from tabselect.functions.columns import column, each_value, literal, name_at, quoted
+from tabselect.functions.partitions import limit_summaries
+from tabselect.operators.cleaning import FLOATING, clamp_negative, fill_infinite, fill_invalid, is_finite
 from tabselect.operators.evaluation import area_under_steps, roc_steps
 from tabselect.operators.roles import LabelledTable, column_roles
 
@@ -35,7 +36,8 @@ def missing_by_class(table: LabelledTable) -> DataFrame:
     for name in table.sources:
         value = quoted(name)
         non_finite = f"count_if(NOT {is_finite(value)})" if isinstance(schema[name].dataType, FLOATING) else "0L"
-        counts.append(f"struct({literal(name)} AS name, count(*) - count({value}) AS nulls, {non_finite} AS non_finite)")
+        nulls = f"count(*) - count({value})"
+        counts.append(f"struct({literal(name)} AS name, {nulls} AS nulls, {non_finite} AS non_finite)")
     classes = table.rows.groupBy(column(table.label)).agg(
         F.count("*").alias("class_rows"), F.expr(f"array({', '.join(counts)}) AS columns")
     )
@@ -49,6 +51,29 @@ def missing_by_class(table: LabelledTable) -> DataFrame:
     )
 
 
+def sanitizing_changes(table: LabelledTable) -> DataFrame:
+    """Per numeric feature and class of an unfilled table, how many values each rule of sanitising turns into 0.
+
+    The rules apply in the order ``negative_rows``, ``missing_rows`` (null or NaN) and ``infinite_rows``.
+    A large ``changed_share`` means that the models lose information, as with delays that are negative when early.
+    """
+    rules = {"negative_rows": clamp_negative, "missing_rows": fill_invalid, "infinite_rows": fill_infinite}
+    values = table.rows.select(column(table.label).alias("class"), each_value(table.numbers))
+    for name, rule in rules.items():
+        values = rule(values.withColumn("before", F.col("value")), ["value"])
+        values = values.withColumn(name, F.expr("value IS DISTINCT FROM before"))
+    counts = values.groupBy("position", "class").agg(
+        F.count("*").alias("class_rows"), *(F.count_if(name).alias(name) for name in rules)
+    )
+    return counts.select(
+        name_at(table.numbers).alias("feature"),
+        F.col("class").alias(table.label),
+        "class_rows",
+        *rules,
+        F.expr(f"({' + '.join(rules)}) / class_rows AS changed_share"),
+    )
+
+
 def estimate_cardinality(table: LabelledTable, limit: int = CARDINALITY_LIMIT) -> DataFrame:
     """Each feature's number of ``distinct_values``, and whether that is ``over_limit``, as for an identifier.
 
@@ -57,7 +82,8 @@ def estimate_cardinality(table: LabelledTable, limit: int = CARDINALITY_LIMIT) -
     """
     hashes = ", ".join(f"xxhash64({quoted(name)})" for name in table.sources)
     return (
-        table.rows.selectExpr(f"posexplode(array({hashes})) AS (position, hash)")
+        limit_summaries(table.rows)
+        .selectExpr(f"posexplode(array({hashes})) AS (position, hash)")
         .groupBy("position")
         .agg(F.theta_sketch_estimate(F.theta_sketch_agg("hash", _SKETCH_BITS)).alias("distinct_values"))
         .select(
@@ -73,7 +99,8 @@ def quantile_cuts(df: DataFrame, features: Sequence[str], bins: int = 32) -> Dat
     """For each numeric feature, the values that cut it into equally filled bins, each within 0.1% of its rank."""
     shares = [cut / bins for cut in range(1, bins)]
     return (
-        df.select(F.posexplode(array_of(features)).alias("position", "value"))
+        limit_summaries(df)
+        .select(each_value(features))
         .groupBy("position")
         .agg(F.percentile_approx("value", shares, _QUANTILE_ACCURACY).alias("cuts"))
         .select(name_at(features).alias("feature"), F.posexplode("cuts").alias("cut_no", "cut_value"))
@@ -87,9 +114,7 @@ def scan_label_leaks(table: LabelledTable) -> DataFrame:
     ``auc`` takes the value as a score; near 0 is as telling as near 1. ``zero_precision`` and ``zero_recall``
     measure the rule "0 means positive", which is what filling leaves behind when only positives lack a value.
     """
-    values = table.rows.select(
-        column(table.label).alias("class"), F.posexplode(array_of(table.numbers)).alias("position", "value")
-    )
+    values = table.rows.select(column(table.label).alias("class"), each_value(table.numbers))
     zero_positives = "sum(if(threshold = 0, positives, 0))"
     return (
         roc_steps(values, "class", "value", ["position"])

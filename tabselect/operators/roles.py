@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from tabselect.functions.columns import column, quoted
+from tabselect.functions.columns import column, quoted, require_columns, require_unused
 from tabselect.operators.cleaning import UNNAMED_PREFIX, Types, encode_label, fill_non_finite, fill_strings
 
 
@@ -21,9 +21,7 @@ def column_roles(
     df: DataFrame, label: str, key: str | None = None, exclude: Collection[str] = (), types: Types = NumericType
 ) -> dict[str, str]:
     """Each column's role, in table order: ``key``, ``label``, ``stray``, ``category``, ``number`` or ``ignored``."""
-    absent = {label, key, *exclude} - {None, *df.columns}
-    if absent:
-        raise ValueError(f"no such columns: {', '.join(sorted(absent))}")
+    require_columns(df, {label, key, *exclude} - {None})
 
     def role(field: StructField) -> str:
         if field.name in (key, label):
@@ -64,9 +62,7 @@ class LabelledTable:
         roles = column_roles(df, label, key, exclude)
         categories = tuple(name for name, role in roles.items() if role == "category")
         numbers = tuple(name for name, role in roles.items() if role == "number")
-        taken = [code_name(name) for name in categories if code_name(name) in roles]
-        if taken:
-            raise ValueError(f"these names are needed for category codes: {', '.join(taken)}")
+        require_unused(df, map(code_name, categories))
         rows = encode_label(df, label)
         if fill:
             rows = fill_non_finite(fill_strings(rows, columns=categories), numbers)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabselect.functions import draws
-from tabselect.functions.columns import column, quoted
+from tabselect.functions.columns import column, quoted, require_unused
 from tabselect.functions.draws import DEFAULT_SEED
 from tabselect.operators.cleaning import encode_label
 from tabselect.operators.roles import class_rows
@@ -55,15 +55,10 @@ def balance_ratios(counts: DataFrame) -> DataFrame:
     )
 
 
-def class_weight(label: Column, positive_share: float) -> Column:
-    """The weight that gives both classes the same total: each class weighs the other's share."""
-    return F.when(label == 1, 1.0 - positive_share).otherwise(positive_share)
-
-
 def class_weights(df: DataFrame, label: str, output: str = "class_weight") -> DataFrame:
-    """Add each row's ``class_weight``."""
-    share = class_balance(df, label).first().positive_share
-    return df.withColumn(output, class_weight(column(label), share or 0.0))
+    """Add the weight that gives both classes of a 0/1 label the same total: each weighs the other's share."""
+    share = class_balance(df, label).first().positive_share or 0.0
+    return df.withColumn(output, F.when(column(label) == 1, 1.0 - share).otherwise(share))
 
 
 def _identity(df: DataFrame, key: str | None) -> Column:
@@ -138,6 +133,7 @@ class Tally:
     """
 
     def __init__(self, df: DataFrame, key: str | None = None):
+        require_unused(df, ["input_rows", "copies", "train_copies", "test_copies"])
         self._columns = tuple(df.columns)
         self._identity = _identity(df, key)
         self._groups = materialize(df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("input_rows")))
@@ -175,7 +171,8 @@ class Tally:
         )
         divided = largest * trials_per_row > _TRIALS_PER_PORTION
         if divided:
-            tasks = max(math.ceil(expected_rows / _COPIES_PER_TASK), portions.sparkSession.sparkContext.defaultParallelism)
+            cores = portions.sparkSession.sparkContext.defaultParallelism
+            tasks = max(math.ceil(expected_rows / _COPIES_PER_TASK), cores)
             needed = f"ceil(_trials / {_TRIALS_PER_PORTION})"
             heavy = F.col("_trials") > _TRIALS_PER_PORTION
             shards = _divide(portions.where(heavy), f"least({needed}, {_SHARDS_PER_GROUP})")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabselect.concurrency import DEFAULT_PARALLELISM, run_together
-from tabselect.functions.columns import array_of, column, quoted
+from tabselect.functions.columns import array_of, column, each_value
 from tabselect.functions.draws import DEFAULT_SEED
 from tabselect.operators.cleaning import sanitize
 from tabselect.operators.models import VECTOR, LinearModel, Model, NaiveBayesModel, TreeModel, as_vector
@@ -91,7 +91,9 @@ def standard_candidates(classifiers: Iterable[str] = CLASSIFIERS) -> dict[str, C
     return {name: Candidate(name) for name in classifiers}
 
 
-def model_input(df: DataFrame, label: str, key: str | None = None, features: Iterable[str] | None = None) -> LabelledTable:
+def model_input(
+    df: DataFrame, label: str, key: str | None = None, features: Iterable[str] | None = None
+) -> LabelledTable:
     """A table ready for every classifier: a 0/1 label and sanitised ``features``, by default all numeric columns."""
     table = LabelledTable.of(df, label, key, fill=False)
     features = table.numbers if features is None else tuple(features)
@@ -115,8 +117,10 @@ class _Summary:
         shape = (folds, 2, len(features))
         rows, sums = np.zeros(shape[:2], np.int64), np.zeros(shape)
         lowest, highest = np.full(shape, np.inf), np.full(shape, -np.inf)
-        values = df.select(FOLD, column(label).alias(TARGET), F.posexplode(array_of(features)))
-        cells = values.groupBy(FOLD, TARGET, "pos").agg(F.count("*"), F.sum("col"), F.min("col"), F.max("col"))
+        values = df.select(FOLD, column(label).alias(TARGET), each_value(features))
+        cells = values.groupBy(FOLD, TARGET, "position").agg(
+            F.count("*"), F.sum("value"), F.min("value"), F.max("value")
+        )
         for fold, target, position, *measures in cells.collect():
             cell = fold, target, position
             rows[fold, target], sums[cell], lowest[cell], highest[cell] = measures

@@ -1,9 +1,10 @@
 """Queries that turn categories into codes and flights into vectors."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabselect.flights import FLIGHT_KEY, LABEL, MESSAGE_KEY
-from tabselect.operators.encoding import Codebook
+from tabselect.operators.encoding import Codebook, Encoder, index_strings, slice_features
 from tabselect.operators.selection import SELECTOR_SIZES, choose_features
 from tabselect.plans.encoding import encode_strictly, store_encoder
 from tabselect.queries import sql_parts as sql
@@ -24,6 +25,18 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 CATEGORY_CODES_SQL = f"WITH {sql.FILLED}, {sql.CODES} SELECT * FROM codes"
 
 
+def indexed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight's categories as named code columns, for tools that take a table rather than vectors."""
+    flights = labelled_flights(spark, data_dir).categorical()
+    return index_strings(flights.rows, flights.categories)
+
+
+INDEXED_FLIGHTS_SQL = f"""
+WITH {sql.FILLED}, {sql.CODES}
+SELECT row_id, y AS cancelled, {sql.each("{0}_codes.code AS {0}_index", sql.CATEGORIES)}
+FROM {sql.code_joins("filled")}"""
+
+
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight as a vector of all its features and a 0/1 label, through a stored, reusable encoder."""
     flights = labelled_flights(spark, data_dir)
@@ -51,6 +64,23 @@ SELECT row_id, list_select(features, (SELECT list(position + 1 ORDER BY position
 FROM vectors"""
 
 
+def vectors_by_selector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight with one vector per selector, each in feature order and cut from a single encoding."""
+    flights = labelled_flights(spark, data_dir)
+    vectors = Encoder.fit(flights).vectors(flights.rows, keep=[FLIGHT_KEY, LABEL])
+    slices = [
+        slice_features(F.col("features"), flights.features, sorted(chosen, key=flights.features.index)).alias(name)
+        for name, chosen in choose_features(flights).items()
+    ]
+    return vectors.select(FLIGHT_KEY, *slices, LABEL)
+
+
+_SLICE = "list_select(features, (SELECT list(position + 1 ORDER BY position) FROM flags WHERE by_{0})) AS {0}"
+SELECTOR_VECTORS_SQL = f"""
+WITH {sql.FILLED}, {sql.VECTORS}, {sql.CHI_SQUARE}, {sql.P_VALUES}, {sql.FEATURE_SCORES}, {sql.SELECTOR_FLAGS}
+SELECT row_id, {sql.each(_SLICE, SELECTOR_SIZES)}, y AS cancelled FROM vectors"""
+
+
 def encode_feed_skip_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later flights under the codes of earlier ones, without the rows that have a null or unseen category."""
     codebook = _flight_codes(spark, data_dir, fill=False)

@@ -29,7 +29,8 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.metrics(_log(spark, data_dir), LABEL, by=RUN)
 
 
-RUN_METRICS_SQL = f"SELECT {_RUN}, {sql.OUTCOMES}, {sql.METRICS} FROM prediction_log WHERE {sql.PREDICTED} GROUP BY {_RUN}"
+RUN_METRICS_SQL = f"""
+SELECT {_RUN}, {sql.OUTCOMES}, {sql.METRICS} FROM prediction_log WHERE {sql.PREDICTED} GROUP BY {_RUN}"""
 
 
 def metrics_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,9 @@ def rank_logged_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MODEL_RANKING_SQL = f"""
 WITH {_SCORED},
-latest AS (SELECT * FROM scored WHERE {sql.PREDICTED} QUALIFY run_no = max(run_no) OVER (PARTITION BY feature_set, classifier)),
+latest AS (
+    SELECT * FROM scored WHERE {sql.PREDICTED}
+    QUALIFY run_no = max(run_no) OVER (PARTITION BY feature_set, classifier)),
 shares AS (
     SELECT {_RUN}, avg(CAST(prediction = cancelled AS INTEGER)) AS accuracy, avg(1 - cancelled) AS baseline_accuracy
     FROM latest GROUP BY {_RUN})

@@ -64,7 +64,8 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NAIVE_BAYES_WEIGHTS_SQL = f"""
 WITH {sql.EXAMPLES}, {sql.naive_bayes(sql.MODEL_FEATURES)}
-SELECT y AS cancelled, unnest({sql.MODEL_FEATURES}) AS feature, log_prior, unnest(log_weights) AS log_weight FROM bayes"""
+SELECT y AS cancelled, unnest({sql.MODEL_FEATURES}) AS feature, log_prior, unnest(log_weights) AS log_weight
+FROM bayes"""
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def tune_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the naive Bayes smoothing by five-fold cross-validation. All its fits come from one scan."""
     grid = [{"smoothing": smoothing} for smoothing in SMOOTHING_GRID]
     search = grid_search(examples(spark, data_dir, "train"), "naive_bayes", grid, decimals=AUC_DECIMALS)
-    rows = [(smoothing, search.mean_areas[place], place == search.best) for place, smoothing in enumerate(SMOOTHING_GRID)]
+    rows = [(value, search.mean_areas[place], place == search.best) for place, value in enumerate(SMOOTHING_GRID)]
     return small_table(spark, rows, "smoothing double, mean_auc double, best boolean")
 
 
@@ -114,7 +115,8 @@ contrasts AS (
 scored AS (
     SELECT smoothing, fold, y, list_dot_product([{", ".join(sql.MODEL_FEATURES)}], contrast) AS score
     FROM folded JOIN contrasts USING (fold))
-SELECT smoothing, avg(auc) AS mean_auc, row_number() OVER (ORDER BY round(avg(auc), 9) DESC NULLS LAST, smoothing) = 1 AS best
+SELECT smoothing, avg(auc) AS mean_auc,
+    row_number() OVER (ORDER BY round(avg(auc), 9) DESC NULLS LAST, smoothing) = 1 AS best
 FROM ({sql.areas("scored", "smoothing, fold", "y", "score")}) GROUP BY smoothing"""
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabselect.flights import EXAMPLE_KEY, EXPORT_SCHEMA, FLIGHT_KEY, LABEL
 from tabselect.operators import cleaning, profiling, sampling
+from tabselect.operators.roles import LabelledTable
 from tabselect.plans.cleaning import quarantine_faulty_lines
 from tabselect.queries import sql_parts as sql
 from tabselect.queries.inputs import examples, labelled_flights, read_table
@@ -56,7 +57,8 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLUMN_ROLES_SQL = f"""
-WITH nulls AS (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM flights) ON COLUMNS(*) INTO NAME column_name VALUE null_rows),
+WITH nulls AS (
+    UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM flights) ON COLUMNS(*) INTO NAME column_name VALUE null_rows),
 roles AS (
     SELECT *, CAST(list_position({[FLIGHT_KEY, *EXPORT_SCHEMA.names]}, column_name) - 1 AS INTEGER) AS column_position,
         CASE WHEN column_name = 'row_id' THEN 'key' WHEN column_name = 'cancelled' THEN 'label'
@@ -97,6 +99,21 @@ SELECT side, example_id, {sql.each(sql.SAFE_NUMBER, [*sql.MODEL_FEATURES, LABEL]
 FROM (SELECT 'train' AS side, * FROM train_rows UNION ALL SELECT 'test', * FROM test_rows)"""
 
 
+def sanitizing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many training values sanitising replaces, per feature, class and rule."""
+    raw = LabelledTable.of(read_table(spark, data_dir, "train_rows"), LABEL, EXAMPLE_KEY, fill=False)
+    return profiling.sanitizing_changes(raw)
+
+
+SANITIZING_CHANGES_SQL = f"""
+SELECT feature, y AS cancelled, count(*) AS class_rows, count(*) FILTER (value < 0) AS negative_rows,
+    count(*) FILTER (value IS NULL OR isnan(value)) AS missing_rows,
+    count(*) FILTER (isinf(value) AND value > 0) AS infinite_rows,
+    (negative_rows + missing_rows + infinite_rows) / class_rows AS changed_share
+FROM (SELECT {sql.EXAMPLE_CLASS} AS y, {sql.stacked(sql.MODEL_FEATURES, "feature", "value")} FROM train_rows)
+GROUP BY feature, y"""
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rare cancellations are, which sets the oversampling ratio and the class weights."""
     return sampling.class_balance(read_table(spark, data_dir, "flights"), LABEL)
@@ -119,7 +136,8 @@ WITH {sql.FILLED}
 SELECT feature, auc, zero_precision, zero_recall
 FROM ({sql.areas("number_values", "feature", "y", "value")})
 JOIN (
-    SELECT feature, avg(y) FILTER (value = 0) AS zero_precision, avg(CAST(value = 0 AS INTEGER)) FILTER (y = 1) AS zero_recall
+    SELECT feature, avg(y) FILTER (value = 0) AS zero_precision,
+        avg(CAST(value = 0 AS INTEGER)) FILTER (y = 1) AS zero_recall
     FROM number_values GROUP BY feature) USING (feature)"""
 
 

@@ -39,7 +39,10 @@ def split_ranked_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = labelled_flights(spark, data_dir)
     chosen = choose_features(flights, {name: SELECTOR_SIZES[name] for name in ("fisher", "mad")})
     summary = split_job(flights, chosen, scratch_path(spark, "split"), oversample_first=True)
-    sets = [F.struct(F.lit(name).alias("feature_set"), array_of(names).alias("features")) for name, names in chosen.items()]
+    sets = [
+        F.struct(F.lit(name).alias("feature_set"), array_of(features).alias("features"))
+        for name, features in chosen.items()
+    ]
     return summary.select("*", F.inline(F.array(*sets))).select(
         "feature_set", FLIGHT_KEY, "features", LABEL, "train_copies", "test_copies"
     )

@@ -15,7 +15,8 @@ _TESTS = f"{sql.FILLED}, {sql.VECTORS}, {sql.CHI_SQUARE}, {sql.P_VALUES}"
 _CORRELATION_RANKS = f"""{sql.FILLED}, {sql.VECTORS},
 ranks AS (
     SELECT feature, correlation, abs(correlation) AS abs_correlation,
-        CAST(row_number() OVER (ORDER BY round(abs(correlation), 9) DESC NULLS LAST, position) AS INTEGER) AS feature_rank
+        CAST(row_number() OVER (ORDER BY round(abs(correlation), 9) DESC NULLS LAST, position) AS INTEGER)
+        AS feature_rank
     FROM (SELECT position, feature, {sql.CORRELATION} AS correlation FROM feature_values GROUP BY position, feature))"""
 
 
@@ -86,7 +87,8 @@ gaps AS (
     SELECT position, feature, avg(value) FILTER (y = 1) AS mean_positive, avg(value) FILTER (y = 0) AS mean_negative,
         abs(mean_positive - mean_negative) AS mean_gap
     FROM number_values GROUP BY position, feature)
-SELECT * EXCLUDE (position), CAST(row_number() OVER (ORDER BY mean_gap DESC NULLS LAST, position) AS INTEGER) AS feature_rank
+SELECT * EXCLUDE (position),
+    CAST(row_number() OVER (ORDER BY mean_gap DESC NULLS LAST, position) AS INTEGER) AS feature_rank
 FROM gaps"""
 
 
@@ -102,7 +104,8 @@ SELECT feature, feature_rank, redundant_with IS NULL AS kept, redundant_with
 FROM (
     SELECT *, (
         SELECT arg_min(better.feature, better.feature_rank) FROM matrix JOIN ranks better ON better.feature = feature_b
-        WHERE feature_a = own.feature AND better.feature_rank < own.feature_rank AND round(abs(matrix.correlation), 9) >= 0.9
+        WHERE feature_a = own.feature AND better.feature_rank < own.feature_rank
+            AND round(abs(matrix.correlation), 9) >= 0.9
     ) AS redundant_with
     FROM ranks own)"""
 
@@ -113,11 +116,5 @@ def selector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SELECTOR_AGREEMENT_SQL = f"""
-WITH {_TESTS}, {sql.FEATURE_SCORES},
-flags AS (
-    SELECT feature, row_number() OVER (ORDER BY p_value, position) <= 30 AS by_chi_square,
-        row_number() OVER (ORDER BY round(abs(correlation), 9) DESC NULLS LAST, position) <= 30 AS by_correlation,
-        fisher_score IS NOT NULL AND row_number() OVER (ORDER BY fisher_score DESC NULLS LAST, position) <= 22 AS by_fisher,
-        row_number() OVER (ORDER BY mean_absolute_difference DESC NULLS LAST, position) <= 30 AS by_mad
-    FROM scores)
-SELECT *, {sql.each("CAST(by_{0} AS INTEGER)", selection.SELECTORS, " + ")} AS votes FROM flags"""
+WITH {_TESTS}, {sql.FEATURE_SCORES}, {sql.SELECTOR_FLAGS}
+SELECT * EXCLUDE (position), {sql.each("CAST(by_{0} AS INTEGER)", selection.SELECTORS, " + ")} AS votes FROM flags"""

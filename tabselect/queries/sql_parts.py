@@ -81,7 +81,8 @@ tests AS (
     SELECT *, CASE WHEN dof = 0 OR statistic = 0 THEN 1 ELSE round(
         coalesce(list_sum([exp((a - i) * ln(x) - x - lgamma(a - i + 1)) FOR i IN range(1, dof // 2 + 1)]), 0)
         + CASE WHEN dof % 2 = 0 OR x > 40 THEN 0
-            ELSE 1 - list_sum([exp((i + 0.5) * ln(x) - x - lgamma(i + 1.5)) FOR i IN range(200)]) END, 12) END AS p_value
+            ELSE 1 - list_sum([exp((i + 0.5) * ln(x) - x - lgamma(i + 1.5)) FOR i IN range(200)]) END,
+        12) END AS p_value
     FROM (SELECT *, dof / 2 AS a, statistic / 2 AS x FROM statistics))"""
 
 CORRELATION = "CASE WHEN min(value) < max(value) AND min(y) < max(y) THEN corr(value, y) END"
@@ -108,13 +109,25 @@ scores AS (
             CASE WHEN position >= {len(CATEGORIES)} THEN avg(abs(value - y)) END AS mean_absolute_difference
         FROM feature_values GROUP BY position) USING (position))"""
 
+SELECTOR_FLAGS = """
+flags AS (
+    SELECT position, feature, row_number() OVER (ORDER BY p_value, position) <= 30 AS by_chi_square,
+        row_number() OVER (ORDER BY round(abs(correlation), 9) DESC NULLS LAST, position) <= 30 AS by_correlation,
+        fisher_score IS NOT NULL
+            AND row_number() OVER (ORDER BY fisher_score DESC NULLS LAST, position) <= 22 AS by_fisher,
+        row_number() OVER (ORDER BY mean_absolute_difference DESC NULLS LAST, position) <= 30 AS by_mad
+    FROM scores)"""
+
 FISHER_RANKING = f"""
 SELECT feature, fisher_score, CAST(row_number() OVER (ORDER BY fisher_score DESC, position) AS INTEGER) AS feature_rank
 FROM (SELECT position, feature, {FISHER_SCORE} AS fisher_score FROM number_values GROUP BY position, feature)
 WHERE fisher_score IS NOT NULL"""
 
-OUTCOMES = """count(*) FILTER (cancelled = 1 AND prediction = 1) AS tp, count(*) FILTER (cancelled = 0 AND prediction = 1) AS fp,
-    count(*) FILTER (cancelled = 1 AND prediction = 0) AS fn, count(*) FILTER (cancelled = 0 AND prediction = 0) AS tn"""
+OUTCOMES = """
+    count(*) FILTER (cancelled = 1 AND prediction = 1) AS tp,
+    count(*) FILTER (cancelled = 0 AND prediction = 1) AS fp,
+    count(*) FILTER (cancelled = 1 AND prediction = 0) AS fn,
+    count(*) FILTER (cancelled = 0 AND prediction = 0) AS tn"""
 METRICS = """(tp + tn) / (tp + fp + fn + tn) AS accuracy, coalesce(tp / nullif(tp + fp, 0), 0) AS "precision",
     coalesce(tp / nullif(tp + fn, 0), 0) AS recall, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1_score"""
 PREDICTED = "cancelled IN (0, 1) AND prediction IN (0, 1)"

@@ -90,7 +90,9 @@ def label_correlations_by_month(spark: SparkSession, data_dir: str) -> DataFrame
 MONTHLY_CORRELATIONS_SQL = f"""
 WITH {sql.FILLED}
 SELECT month AS flight_month, feature, n_rows, correlation, overall_correlation
-FROM (SELECT month, feature, count(*) AS n_rows, {sql.CORRELATION} AS correlation FROM number_values GROUP BY month, feature)
+FROM (
+    SELECT month, feature, count(*) AS n_rows, {sql.CORRELATION} AS correlation
+    FROM number_values GROUP BY month, feature)
 JOIN (SELECT feature, {sql.CORRELATION} AS overall_correlation FROM number_values GROUP BY feature) USING (feature)"""
 
 _ORDER_LINE_FEATURES = ["l_linenumber", "l_quantity", "l_extendedprice", "l_discount", "l_tax"]

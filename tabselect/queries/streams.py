@@ -42,7 +42,9 @@ def stream_daily_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_BALANCE_SQL = """
 SELECT flight_date, count(*) FILTER (cancelled) AS positives, count(*) - positives AS negatives,
     positives / count(*) AS positive_share, negatives / nullif(positives, 0) AS imbalance_ratio
-FROM (SELECT * FROM flight_feed QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY sent_at DESC, message_id DESC) = 1)
+FROM (
+    SELECT * FROM flight_feed
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY sent_at DESC, message_id DESC) = 1)
 GROUP BY flight_date"""
 
 
@@ -71,7 +73,7 @@ SELECT feature, categories, statistic, dof FROM statistics"""
 
 
 def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each flight report's log-odds of cancellation, by naive Bayes on the features it shares with the training rows."""
+    """Each report's log-odds of cancellation, by naive Bayes on the features it shares with the training rows."""
     feed, training, output = _feed(spark, data_dir), examples(spark, data_dir, "train"), scratch_path(spark, "scores")
     score_messages(feed, training, "naive_bayes", output, MESSAGE_KEY, keep=[FLIGHT_KEY]).awaitTermination()
     schema = "message_id bigint, row_id bigint, score double, prediction double"

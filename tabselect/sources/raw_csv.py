@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tabselect.functions import parsing
-from tabselect.functions.columns import array_of, quoted
+from tabselect.functions.columns import each_value, quoted
 from tabselect.sources import files
+from tabselect.sources.scratch import materialize
 from tabselect.sources.tables import CSV_DIALECT, small_table
 
 _HEADER_LINE = 1
@@ -35,9 +36,9 @@ def infer_schema(spark: SparkSession, path: str) -> StructType:
     """
     text = spark.read.options(**_FILE_OPTIONS).csv(path)
     ranges = (
-        text.select(F.posexplode(array_of(text.columns, "string")).alias("position", "field"))
-        .where("field IS NOT NULL")
-        .select("position", F.expr(parsing.narrowest_type("field")).alias("narrowest"))
+        text.select(each_value(text.columns, "string"))
+        .where("value IS NOT NULL")
+        .select("position", F.expr(parsing.narrowest_type("value")).alias("narrowest"))
         .groupBy("position")
         .agg(F.min("narrowest"), F.max("narrowest"))
     )
@@ -78,8 +79,8 @@ def stream_raw_csv(
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files as ``file_name``, ``line_no`` (from 1 in each file) and ``line_text``.
 
-    Spark reads a large file as several blocks and gives the lines of a block consecutive ids. A first pass
-    counts the lines per block, which tells where each block starts, so no file goes through one task.
+    Spark reads a large file as several blocks and gives the lines of a block consecutive ids. Counting the
+    lines per block tells where each block starts, so no file goes through one task.
     """
     lines = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -87,10 +88,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("line_id"),
         F.col("value").alias("line_text"),
     )
+    # Blocks and ids depend on the size of the cluster, so they are fixed before being used twice.
+    lines = materialize(lines)
     blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_id")).alias("shift"))
-    return lines.join(shifts, ["file_name", "block"]).select(
+    return lines.join(materialize(shifts), ["file_name", "block"]).select(
         "line_id", "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), "line_text"
     )
 

@@ -27,7 +27,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     its types from ``schema``, or has them inferred in an extra pass.
     """
     schema_file = files.join(path, _SCHEMA_FILE)
-    if files.exists(spark, schema_file):
+    if files.is_folder(spark, path) and files.exists(spark, schema_file):
         schema = schema or StructType.fromJson(files.read_json(spark, schema_file))
         return spark.read.options(**WRITTEN_CSV).csv(files.verbatim(path), schema)
     return spark.read.options(**CSV_DIALECT).csv(path, schema, header=True, inferSchema=schema is None)

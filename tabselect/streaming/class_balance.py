@@ -81,5 +81,9 @@ def _count_changes(reports: DataFrame) -> DataFrame:
 
     blocks = reports.withColumn("block", F.shiftright("record", _BLOCK_BITS)).groupBy("block")
     return blocks.applyInPandasWithState(
-        update_block, "day int, positives bigint, negatives bigint", "reports binary", "append", GroupStateTimeout.NoTimeout
+        update_block,
+        outputStructType="day int, positives bigint, negatives bigint",
+        stateStructType="reports binary",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )

@@ -20,7 +20,8 @@ def track_fisher_scores(stream: LabelledTable, output: str, interval: str | None
 
     def publish_ranking(moments: DataFrame) -> None:
         ranking = select_fisher(moment_scores(moments), len(stream.numbers))
-        publish(ranking.select("feature", "fisher_score", "feature_rank"), runtime.result_folder(output), ["feature_rank"])
+        report = ranking.select("feature", "fisher_score", "feature_rank")
+        publish(report, runtime.result_folder(output), ["feature_rank"])
 
     return runtime.start(runtime.publishing(class_moments(stream), "complete", publish_ranking), output, interval)
 
@@ -34,4 +35,6 @@ def track_chi_square(stream: LabelledTable, output: str, interval: str | None =
         statistics = chi_square_statistics(counts).select(feature, "categories", "statistic", "dof")
         publish(statistics, runtime.result_folder(output), ["feature"])
 
-    return runtime.start(runtime.publishing(value_counts(categorical), "complete", publish_statistics), output, interval)
+    writer = runtime.publishing(value_counts(categorical), "complete", publish_statistics)
+    with runtime.state_on_disk(stream.spark):
+        return runtime.start(writer, output, interval)

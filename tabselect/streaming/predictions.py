@@ -40,8 +40,9 @@ def score_messages(
         train(model_input(training.rows, training.label, features=shared), classifier).save(spark, stored)
     model = load_model(spark, stored)
     scores = model.predict(sanitize(messages, model.features)).select(*map(quoted, (key, *keep)), "score", "prediction")
+    first_scores = runtime.thin_out(scores, key).dropDuplicates([key])
     with runtime.state_on_disk(spark):
-        return runtime.start(runtime.appending(runtime.thin_out(scores, key).dropDuplicates([key]), output), output, interval)
+        return runtime.start(runtime.appending(first_scores, output), output, interval)
 
 
 def track_daily_metrics(

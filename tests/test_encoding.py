@@ -54,7 +54,8 @@ def test_by_default_an_unseen_value_fails_the_job(letters, later):
 
 def test_strict_encoding_writes_all_rows_or_lists_all_obstacles(spark, letters, later, tmp_path):
     output = tmp_path / "encoded"
-    assert_same_rows(encode_strictly(letters, later, str(output)).collect(), [("letter", "new", 2), ("letter", None, 1)])
+    refused = encode_strictly(letters, later, str(output))
+    assert_same_rows(refused.collect(), [("letter", "new", 2), ("letter", None, 1)])
     assert not output.exists()
     assert encode_strictly(letters, later.where("id < 2"), str(output)).isEmpty()
     assert keyed(spark.read.parquet(str(output)), "id", "letter_index") == {0: 1, 1: 0}
@@ -65,7 +66,9 @@ def test_strict_encoding_writes_all_rows_or_lists_all_obstacles(spark, letters,
     [(2000, 10**6, 0, 0), (10, 10**6, 2, 0), (10, 8000, 2, 2)],
     ids=["in place", "broadcast", "shuffled"],
 )
-def test_dictionaries_of_any_size_give_the_same_codes(spark, monkeypatch, inline_entries, broadcast_bytes, broadcasts, shuffles):
+def test_dictionaries_of_any_size_give_the_same_codes(
+    spark, monkeypatch, inline_entries, broadcast_bytes, broadcasts, shuffles
+):
     monkeypatch.setattr(encoding, "INLINE_ENTRIES", inline_entries)
     monkeypatch.setattr(encoding, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(ordering, "ROWS_PER_TASK", 100)
@@ -74,7 +77,8 @@ def test_dictionaries_of_any_size_give_the_same_codes(spark, monkeypatch, inline
     generator = random.Random(2)
 
     def many() -> str | None:
-        return generator.choice(["hot", "long" * 100, None, str(generator.randrange(700)), f"={generator.randrange(9)}"])
+        rare = str(generator.randrange(700))
+        return generator.choice(["hot", "long" * 100, None, rare, f"={rare[0]}"])
 
     rows = [(number, generator.choice("xyz"), many(), many()) for number in range(3000)]
     df = small_table(shuffling, rows, "id int, few string, many string, more string")

@@ -26,12 +26,14 @@ def scored(spark, sound):
 
 
 def test_every_measure_of_a_small_case(scored):
-    assert tuple(evaluation.evaluate(scored, "y").first()) == pytest.approx((19 / 24, 0.7, 0.6, 0.75, 2 / 3, 3, 2, 1, 4))
+    expected = (19 / 24, 0.7, 0.6, 0.75, 2 / 3, 3, 2, 1, 4)
+    assert tuple(evaluation.evaluate(scored, "y").first()) == pytest.approx(expected)
 
 
 def test_metrics_equal_those_of_mllib(sound):
     names = ("accuracy", "precisionByLabel", "recallByLabel", "fMeasureByLabel")
-    expected = [MulticlassClassificationEvaluator(labelCol="y", metricName=name, metricLabel=1).evaluate(sound) for name in names]
+    evaluator = MulticlassClassificationEvaluator(labelCol="y", metricLabel=1)
+    expected = [evaluator.setMetricName(name).evaluate(sound) for name in names]
     assert list(evaluation.metrics(sound, "y").select(*METRICS).first()) == pytest.approx(expected)
 
 

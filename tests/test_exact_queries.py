@@ -11,12 +11,15 @@ STATEMENTS = {
     profiling.column_roles: profiling.COLUMN_ROLES_SQL,
     profiling.missing_values_by_class: profiling.MISSING_VALUES_SQL,
     profiling.sanitize_model_rows: profiling.SANITIZED_ROWS_SQL,
+    profiling.sanitizing_changes: profiling.SANITIZING_CHANGES_SQL,
     profiling.class_balance: profiling.CLASS_BALANCE_SQL,
     profiling.label_leak_scan: profiling.LABEL_LEAKS_SQL,
     profiling.train_test_overlap: profiling.OVERLAP_SQL,
     encoding.category_codes: encoding.CATEGORY_CODES_SQL,
+    encoding.indexed_flights: encoding.INDEXED_FLIGHTS_SQL,
     encoding.feature_vectors: encoding.FEATURE_VECTORS_SQL,
     encoding.selected_feature_vectors: encoding.SELECTED_VECTORS_SQL,
+    encoding.vectors_by_selector: encoding.SELECTOR_VECTORS_SQL,
     encoding.encode_feed_skip_unseen: encoding.KNOWN_FEED_CODES_SQL,
     encoding.encode_feed_keep_unseen: encoding.ALL_FEED_CODES_SQL,
     encoding.unseen_categories: encoding.UNSEEN_CATEGORIES_SQL,

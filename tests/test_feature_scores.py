@@ -57,7 +57,8 @@ def test_the_matrix_agrees_with_the_label_correlations(mini_table):
 
 
 def test_chi_square_equals_that_of_mllib(spark):
-    table = generated(spark, 900, "string(hash(id) % 5) AS a", "id % 7 / 2 AS b", "id % 4 AS c", "hash(id, 1) % 6 = 0 AS y")
+    columns = ("string(hash(id) % 5) AS a", "id % 7 / 2 AS b", "id % 4 AS c", "hash(id, 1) % 6 = 0 AS y")
+    table = generated(spark, 900, *columns)
     vectors = Encoder.fit(table).vectors(table.rows, keep=["y"]).withColumn("features", array_to_vector("features"))
     expected = ChiSquareTest.test(vectors, "features", "y", flatten=True)
     assert_same_rows(
@@ -112,7 +113,8 @@ def test_the_matrix_equals_numpy_at_any_offset_and_scale(spark):
     generator = np.random.default_rng(3)
     data = generator.normal(size=(25_000, 3)) @ generator.normal(size=(3, 3)) * [1, 1e-9, 1e3] + [1e9, 0, 0]
     data = data[np.argsort(data[:, 2])]
-    df = small_table(spark, data.tolist(), "`far.off` double, tiny double, sorted double").withColumn("flat", F.lit(0.1))
+    df = small_table(spark, data.tolist(), "`far.off` double, tiny double, sorted double")
+    df = df.withColumn("flat", F.lit(0.1))
     for partitioned in (df.coalesce(1), df.repartitionByRange(5, "sorted")):
         square = wide_matrix(correlation_matrix(partitioned, df.columns), df.columns).toPandas().set_index("feature")
         assert list(square.index) == list(square.columns) == df.columns
@@ -159,7 +161,8 @@ def test_a_feature_is_redundant_even_if_its_better_partner_is_too(spark):
         for a in "abcdy"
         for b in "abcdy"
     ]
-    matrix = small_table(spark, cells, "position_a int, position_b int, feature_a string, feature_b string, correlation double")
+    schema = "position_a int, position_b int, feature_a string, feature_b string, correlation double"
+    matrix = small_table(spark, cells, schema)
     assert_same_rows(
         selection.drop_redundant(matrix, "y", 4).collect(),
         [("a", 1, True, None), ("b", 2, False, "a"), ("c", 3, False, "b"), ("d", 4, True, None)],

@@ -60,7 +60,8 @@ def test_scoring_together_equals_scoring_one_by_one(models, held_out):
 
 def test_naive_bayes_equals_that_of_mllib(training):
     model = train(training, "naive_bayes", smoothing=2.5)
-    expected = NaiveBayes(featuresCol=VECTOR, labelCol="y", smoothing=2.5).fit(with_vector(training.rows, training.numbers))
+    vectors = with_vector(training.rows, training.numbers)
+    expected = NaiveBayes(featuresCol=VECTOR, labelCol="y", smoothing=2.5).fit(vectors)
     assert model.log_priors == pytest.approx(expected.pi.toArray(), rel=1e-12)
     assert np.array(model.log_weights) == pytest.approx(expected.theta.toArray(), rel=1e-10)
 
@@ -122,7 +123,8 @@ def test_cross_validation_equals_fitting_each_fold_by_hand(training):
 
 def test_folds_without_both_classes_have_no_area_and_do_not_count_in_the_mean(spark):
     # Keys 0 and 1 fall into fold 3, and key 2 into fold 2.
-    table = model_input(small_table(spark, [(0, 1.0, 0), (1, 2.0, 1), (2, 3.0, 0)], "key int, x double, y int"), "y", "key")
+    rows = small_table(spark, [(0, 1.0, 0), (1, 2.0, 1), (2, 3.0, 0)], "key int, x double, y int")
+    table = model_input(rows, "y", "key")
     found = cross_validate(table, standard_candidates(["tree"])).select("fold", "held_out_rows", "auc", "mean_auc")
     expected = [(0, 0, None, 0.5), (1, 0, None, 0.5), (2, 1, None, 0.5), (3, 2, 0.5, 0.5), (4, 0, None, 0.5)]
     assert_same_rows(found.collect(), expected)

@@ -107,4 +107,5 @@ def test_bin_boundaries_are_near_their_quantiles(spark, tables):
 
 def test_binned_areas_are_near_the_exact_ones(spark, tables):
     exact = {row[:-1]: row[-1] for row in connect(tables).sql(evaluation.ROC_AREAS_SQL).fetchall()}
-    assert {row[:-1]: row[-1] for row in evaluation.approx_roc_auc(spark, tables).collect()} == pytest.approx(exact, abs=0.004)
+    binned = {row[:-1]: row[-1] for row in evaluation.approx_roc_auc(spark, tables).collect()}
+    assert binned == pytest.approx(exact, abs=0.004)

@@ -30,7 +30,8 @@ def test_sides_and_folds_follow_from_the_key(mini_table):
     rows = mini_table.rows
     train, test = sampling.split(rows, "row_id")
     assert (values(train, "row_id"), values(test, "row_id")) == ([2, 3, 5, 7, 8], [0, 1, 4, 6, 9])
-    assert values(rows.select(sampling.fold_number(rows, "row_id").alias("fold")), "fold") == [3, 3, 2, 4, 1, 4, 0, 3, 1, 4]
+    folded = rows.withColumn("fold", sampling.fold_number(rows, "row_id"))
+    assert values(folded, "fold") == [3, 3, 2, 4, 1, 4, 0, 3, 1, 4]
 
 
 @pytest.mark.parametrize("key", ["key", None])
@@ -68,7 +69,8 @@ def test_stored_rows_are_drawn_independently_in_place_however_the_scan_is_cut(sp
     spark.range(0, 20_000, 1, 2).selectExpr("id % 10000 AS key").write.option("parquet.block.size", 4096).parquet(path)
     small_tasks = spark.newSession()
     small_tasks.conf.set("spark.sql.files.maxPartitionBytes", 8192)
-    whole, cut = (sampling.resample_in_place(one.read.parquet(path), parquet_address(), 0.5) for one in (spark, small_tasks))
+    scans = (session.read.parquet(path) for session in (spark, small_tasks))
+    whole, cut = (sampling.resample_in_place(scan, parquet_address(), 0.5) for scan in scans)
     copies = Counter(values(whole, "key"))
     assert copies == Counter(values(cut, "key"))
     assert near(list(copies.values()).count(1), 10_000 / math.e)

@@ -70,11 +70,11 @@ def test_each_landed_file_is_cleaned_once(spark, tmp_path, output):
 def test_the_balance_follows_the_newest_report_of_each_record(spark, inbox, output):
     generator = random.Random(5)
     days, start = [None, date(1969, 12, 31), date(2021, 1, 2)], datetime(2021, 1, 1)
-    reports = [
-        (number, generator.choice([7, generator.randrange(-300, 300)]), start + timedelta(microseconds=generator.randrange(4)))
-        + (generator.choice(days), generator.choice([True, False, None]))
-        for number in range(1500)
-    ]
+    reports = []
+    for number in range(1500):
+        record = generator.choice([7, generator.randrange(-300, 300)])
+        sent = start + timedelta(microseconds=generator.randrange(4))
+        reports.append((number, record, sent, generator.choice(days), generator.choice([True, False, None])))
     reports = generator.sample(reports + reports[:200], 1700)
     # The only record of one day is later moved to another.
     reports.insert(0, (9000, 2**62, start, date(2030, 1, 1), True))
@@ -89,7 +89,8 @@ def test_the_balance_follows_the_newest_report_of_each_record(spark, inbox, outp
         in_order = sorted(reports[:end], key=lambda report: (report[2], report[0]))
         counts = Counter({record: (day, bool(label)) for _, record, _, day, label in in_order}.values())
         expected = {(day, counts[day, True], counts[day, False]) for day, _ in counts}
-        assert_same_rows(read_csv(spark, result_folder(output)).select("day", "positives", "negatives").collect(), expected)
+        published = read_csv(spark, result_folder(output)).select("day", "positives", "negatives")
+        assert_same_rows(published.collect(), expected)
         if end == 1200:
             forget_last_commit(output)
 
@@ -98,21 +99,26 @@ def test_the_balance_follows_the_newest_report_of_each_record(spark, inbox, outp
     ("track", "in_batch", "columns"),
     [
         (feature_scores.track_fisher_scores, fisher_scores, ["feature", "fisher_score"]),
-        (feature_scores.track_chi_square, lambda table: chi_square(table.categorical()), ["feature", "statistic", "dof"]),
+        (feature_scores.track_chi_square, lambda rows: chi_square(rows.categorical()), ["feature", "statistic", "dof"]),
     ],
     ids=["fisher", "chi_square"],
 )
-def test_feature_scores_equal_the_batch_scores_after_every_delivery(spark, mini_flights, inbox, output, track, in_batch, columns):
+def test_feature_scores_equal_the_batch_scores_after_every_delivery(
+    spark, mini_flights, inbox, output, track, in_batch, columns
+):
     for condition in ("_c0 < 7", "_c0 >= 5"):
         deliver(mini_flights.where(condition), inbox)
         track(LabelledTable.of(stream_parquet(spark, inbox), "Cancelled"), output).awaitTermination()
         expected = in_batch(LabelledTable.of(spark.read.parquet(inbox), "Cancelled"))
-        assert_same_rows(read_csv(spark, result_folder(output)).select(*columns).collect(), expected.select(*columns).collect())
+        published = read_csv(spark, result_folder(output))
+        assert_same_rows(published.select(*columns).collect(), expected.select(*columns).collect())
         forget_last_commit(output)
 
 
 @pytest.mark.parametrize("classifier", ["naive_bayes", "tree"])
-def test_each_message_is_scored_once_by_the_model_of_the_first_start(spark, mini_flights, mini_table, inbox, output, classifier):
+def test_each_message_is_scored_once_by_the_model_of_the_first_start(
+    spark, mini_flights, mini_table, inbox, output, classifier
+):
     messages = mini_flights.selectExpr("_c0 AS message", "DepTime", "DepDelay")
     other_training = mini_table.where(F.col("Cancelled") == 0)
     for condition, training in (("message < 7", mini_table), ("message >= 5", other_training)):
@@ -138,7 +144,8 @@ def test_daily_metrics_rewrite_only_the_days_that_a_batch_touches(spark, inbox,
     forget_last_commit(output)
     catch_up(("b", 3, 0, 0.0))
 
-    stored = read_published(spark, result_folder(output), "model string, score_date date, tp long, fp long, fn long, tn long", "parquet")
+    schema = "model string, score_date date, tp long, fp long, fn long, tn long"
+    stored = read_published(spark, result_folder(output), schema, "parquet")
     assert_same_rows(
         stored.withColumn("score_date", F.day("score_date")).collect(),
         [("a", 1, 2, 0, 1, 0), ("b", 1, 0, 1, 0, 0), ("a", 2, 0, 0, 0, 1), ("b", 3, 0, 0, 0, 1)],

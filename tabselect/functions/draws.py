@@ -19,11 +19,6 @@ def portable_uniform(key: Column, purpose: str, seed: int) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / float(2**32)
 
 
-def fold_of(key: Column, folds: int, seed: int) -> Column:
-    """The key's cross-validation fold, counted from 0."""
-    return F.floor(portable_uniform(key, "fold", seed) * folds).cast("int")
-
-
 def uniform(*identity: Column) -> Column:
     """A fast draw from [0, 1) with the full precision of a double."""
     return F.shiftrightunsigned(F.xxhash64(*identity), 11) / float(2**53)

@@ -15,7 +15,8 @@ _MOST_SLICES = 50_000
 
 def top(df: DataFrame, order: Sequence[Column | str], count: int, rank: str = "feature_rank") -> DataFrame:
     """The first ``count`` rows in the given order, numbered from 1."""
-    return df.orderBy(*order).limit(count).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    best = df.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return best.withColumn(rank, (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def running_totals(

@@ -24,6 +24,7 @@ from tabselect.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+SIDES = ("train", "test")
 TRAIN_SHARE = 0.7
 FOLDS = 5
 
@@ -65,32 +66,46 @@ def _identity(df: DataFrame, key: str | None) -> Column:
     return column(key) if key else F.expr(f"xxhash64({', '.join(map(quoted, df.columns))})")
 
 
-def is_train(df: DataFrame, key: str | None, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED) -> Column:
-    """Whether a row of ``df`` falls on the training side. Copies of a record share their side."""
-    return draws.portable_uniform(_identity(df, key), "split", seed) < train_share
+def _assign(df: DataFrame, key: str | None, output: str, value: Column) -> DataFrame:
+    require_unused(df, [output])
+    # A generator keeps filters on the new column from being rewritten in terms of every hashed column,
+    # which takes the optimiser time and memory exponential in their number.
+    return df.withColumn(output, value if key else F.explode(F.array(value)))
 
 
-def fold_number(df: DataFrame, key: str | None, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> Column:
-    """The cross-validation fold of a row of ``df``, from 0. Copies of a record share their fold."""
-    return draws.fold_of(_identity(df, key), folds, seed)
+def with_side(df: DataFrame, key: str | None, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``side``, which is ``train`` or ``test``. Copies of a record share their side."""
+    draw = draws.portable_uniform(_identity(df, key), "split", seed)
+    return _assign(df, key, "side", F.when(draw < train_share, "train").otherwise("test"))
+
+
+def with_fold(
+    df: DataFrame, key: str | None, folds: int = FOLDS, seed: int = DEFAULT_SEED, output: str = "fold"
+) -> DataFrame:
+    """Add the cross-validation fold, counted from 0. Copies of a record share their fold."""
+    draw = draws.portable_uniform(_identity(df, key), "fold", seed)
+    return _assign(df, key, output, F.floor(draw * folds).cast("int"))
+
+
+def separate_sides(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training and the test rows of a table that has a ``side``, without that column."""
+    train, test = (df.where(F.col("side") == side).drop("side") for side in SIDES)
+    return train, test
 
 
 def split(
     df: DataFrame, key: str | None = None, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
 ) -> tuple[DataFrame, DataFrame]:
     """Training and test rows, by two filters. The split is not stratified and the shares are approximate."""
-    train = is_train(df, key, train_share, seed)
-    return df.where(train), df.where(~train)
+    return separate_sides(with_side(df, key, train_share, seed))
 
 
 def assign_sides(
     df: DataFrame, key: str | None, train_share: float = TRAIN_SHARE, folds: int = FOLDS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add ``side``, ``train`` or ``test``, and for training rows their ``fold``."""
-    train = is_train(df, key, train_share, seed)
-    return df.withColumns(
-        {"side": F.when(train, "train").otherwise("test"), "fold": F.when(train, fold_number(df, key, folds, seed))}
-    )
+    """Add ``side`` and, for training rows, their ``fold``."""
+    assigned = with_fold(with_side(df, key, train_share, seed), key, folds, seed)
+    return assigned.withColumn("fold", F.when(F.col("side") == "train", F.col("fold")))
 
 
 @dataclass(frozen=True)

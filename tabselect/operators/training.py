@@ -29,7 +29,7 @@ from tabselect.functions.draws import DEFAULT_SEED
 from tabselect.operators.cleaning import sanitize
 from tabselect.operators.models import VECTOR, LinearModel, Model, NaiveBayesModel, TreeModel, as_vector
 from tabselect.operators.roles import LabelledTable
-from tabselect.operators.sampling import fold_number
+from tabselect.operators.sampling import with_fold
 from tabselect.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -149,9 +149,11 @@ class TrainingSet:
     """
 
     def __init__(self, table: LabelledTable, folds: int = 1, seed: int = DEFAULT_SEED):
-        fold = fold_number(table.rows, table.key, folds, seed) if folds > 1 else F.lit(0)
         self.table, self.folds, self.seed = table, folds, seed
-        self.rows = table.rows.withColumn(FOLD, fold)
+        if folds > 1:
+            self.rows = with_fold(table.rows, table.key, folds, seed, FOLD)
+        else:
+            self.rows = table.rows.withColumn(FOLD, F.lit(0))
         self._summary = _Summary.of(self.rows, table.numbers, table.label, folds)
         self._lock = Lock()
         self._checkpoint: DataFrame | None = None

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabselect.operators import inspection
 from tabselect.operators.models import VECTOR, load_model, predict_all, with_vector
-from tabselect.operators.sampling import fold_number
+from tabselect.operators.sampling import with_fold
 from tabselect.operators.training import CLASSIFIERS, Candidate, model_input, standard_candidates, train, train_all
 from tabselect.operators.validation import cross_validate, grid_search
 from tabselect.sources.tables import small_table
@@ -111,11 +111,11 @@ def test_rows_of_one_class_give_models_that_predict_it(training, held_out, value
 def test_cross_validation_equals_fitting_each_fold_by_hand(training):
     doubled = training.with_rows(training.rows.union(training.rows))
     found = cross_validate(doubled, standard_candidates(["logistic", "naive_bayes"]), folds=3).toPandas()
-    fold = fold_number(doubled.rows, "key", 3)
+    folded = doubled.with_rows(with_fold(doubled.rows, "key", 3))
     assert len(found) == 6
     for result in found.itertuples():
-        model = train(doubled.where(fold != result.fold), result.classifier)
-        rows = model.predict(doubled.rows.where(fold == result.fold)).toPandas()
+        model = train(folded.where(F.col("fold") != result.fold), result.classifier)
+        rows = model.predict(folded.rows.where(F.col("fold") == result.fold)).toPandas()
         assert (result.held_out_rows, result.held_out_ids) == (len(rows), len(rows) // 2)
         assert result.auc == pytest.approx(pairwise_auc(rows.y, rows.score), abs=1e-4)
         assert result.mean_auc == pytest.approx(found.auc[found.classifier == result.classifier].mean())

@@ -31,4 +31,5 @@ def test_running_totals_equal_a_loop(spark, monkeypatch, rows_per_task, by):
 
 def test_top_numbers_the_first_rows_and_accepts_a_count_above_the_size(spark):
     assert [tuple(row) for row in ordering.top(spark.range(9), [F.desc("id")], 2).collect()] == [(8, 1), (7, 2)]
-    assert ordering.top(spark.range(3), ["id"], 30).count() == 3
+    everything = ordering.top(spark.range(3), [F.desc("id")], 30)
+    assert_same_rows(everything.union(everything).where("id < 2").collect(), [(1, 2), (0, 3)] * 2)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabselect.operators import sampling
+from tabselect.operators.cleaning import sanitize
 from tabselect.operators.sampling import Tally
 from tabselect.sources.tables import parquet_address
 from tests.comparison import assert_same_rows, executed_plan, keyed, values
@@ -30,8 +31,7 @@ def test_sides_and_folds_follow_from_the_key(mini_table):
     rows = mini_table.rows
     train, test = sampling.split(rows, "row_id")
     assert (values(train, "row_id"), values(test, "row_id")) == ([2, 3, 5, 7, 8], [0, 1, 4, 6, 9])
-    folded = rows.withColumn("fold", sampling.fold_number(rows, "row_id"))
-    assert values(folded, "fold") == [3, 3, 2, 4, 1, 4, 0, 3, 1, 4]
+    assert values(sampling.with_fold(rows, "row_id"), "fold") == [3, 3, 2, 4, 1, 4, 0, 3, 1, 4]
 
 
 @pytest.mark.parametrize("key", ["key", None])
@@ -43,6 +43,18 @@ def test_a_split_loses_no_row_and_keeps_copies_together(spark, key):
     assert abs(len(train) - 700) < 2.5 * math.sqrt(1000)
 
 
+def test_a_wide_table_without_a_key_can_be_split_after_cleaning(spark):
+    wide = sanitize(spark.range(100).selectExpr(*(f"rand({number}) AS x{number}" for number in range(40))))
+    assert sum(len(side.where("x0 >= 0").distinct().collect()) for side in sampling.split(wide)) == 100
+
+
+def test_a_column_that_the_result_would_replace_is_refused(spark):
+    with pytest.raises(ValueError, match="side"):
+        sampling.split(spark.range(1).toDF("Side"))
+    with pytest.raises(ValueError, match="copies"):
+        Tally(spark.range(1).toDF("copies"))
+
+
 def test_copies_follow_the_poisson_distribution_also_for_repeated_rows(spark):
     df = spark.range(30_000).selectExpr("id % 20000 AS key")
     summary = Tally(df, "key").resample(1.5).summary().toPandas()

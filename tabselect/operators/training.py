@@ -166,7 +166,7 @@ class TrainingSet:
         if name == "naive_bayes":
             sums = summary.sums.sum(axis=0) * weights[:, None]
             return NaiveBayesModel.from_sums(features, sizes * weights, sums, **candidate.params)
-        if not sizes.all():
+        if not (sizes.all() if name in _LINEAR else (sizes * weights).any()):
             log.warning("the training rows lack a class, so %s gives every row the same score", name)
             log_odds = math.log((sizes[1] + 1) / (sizes[0] + 1))
             return LinearModel(features, [0.0] * len(features), log_odds, logistic=name != "svm")

@@ -75,7 +75,7 @@ def vectors_by_selector(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.select(FLIGHT_KEY, *slices, LABEL)
 
 
-_SLICE = "list_select(features, (SELECT list(position + 1 ORDER BY position) FROM flags WHERE by_{0})) AS {0}"
+_SLICE = "list_select(features, (SELECT coalesce(list_sort(list(position + 1)), []) FROM flags WHERE by_{0})) AS {0}"
 SELECTOR_VECTORS_SQL = f"""
 WITH {sql.FILLED}, {sql.VECTORS}, {sql.CHI_SQUARE}, {sql.P_VALUES}, {sql.FEATURE_SCORES}, {sql.SELECTOR_FLAGS}
 SELECT row_id, {sql.each(_SLICE, SELECTOR_SIZES)}, y AS cancelled FROM vectors"""

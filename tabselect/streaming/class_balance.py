@@ -53,7 +53,7 @@ def track_daily_balance(
         days = counts.where("positives + negatives > 0").select(date, "positives", "negatives")
         publish(balance_ratios(days), runtime.result_folder(output), [column(day)])
 
-    with runtime.state_on_disk(messages.sparkSession):
+    with runtime.growing_state(messages.sparkSession):
         return runtime.start(runtime.publishing(totals, "complete", publish_days), output, interval)
 
 

@@ -23,7 +23,8 @@ def track_fisher_scores(stream: LabelledTable, output: str, interval: str | None
         report = ranking.select("feature", "fisher_score", "feature_rank")
         publish(report, runtime.result_folder(output), ["feature_rank"])
 
-    return runtime.start(runtime.publishing(class_moments(stream), "complete", publish_ranking), output, interval)
+    with runtime.small_state(stream.spark):
+        return runtime.start(runtime.publishing(class_moments(stream), "complete", publish_ranking), output, interval)
 
 
 def track_chi_square(stream: LabelledTable, output: str, interval: str | None = None) -> StreamingQuery:
@@ -36,5 +37,5 @@ def track_chi_square(stream: LabelledTable, output: str, interval: str | None =
         publish(statistics, runtime.result_folder(output), ["feature"])
 
     writer = runtime.publishing(value_counts(categorical), "complete", publish_statistics)
-    with runtime.state_on_disk(stream.spark):
+    with runtime.growing_state(stream.spark):
         return runtime.start(writer, output, interval)

@@ -41,7 +41,7 @@ def score_messages(
     model = load_model(spark, stored)
     scores = model.predict(sanitize(messages, model.features)).select(*map(quoted, (key, *keep)), "score", "prediction")
     first_scores = runtime.thin_out(scores, key).dropDuplicates([key])
-    with runtime.state_on_disk(spark):
+    with runtime.growing_state(spark):
         return runtime.start(runtime.appending(first_scores, output), output, interval)
 
 
@@ -61,4 +61,5 @@ def track_daily_metrics(
         same_row = [stored[quoted(name)].eqNullSafe(changed[quoted(name)]) for name in keys]
         publish_each(changed.union(stored.join(changed, same_row, "left_anti")), folder, [DAY], "parquet")
 
-    return runtime.start(runtime.publishing(totals, "update", update_days), output, interval)
+    with runtime.small_state(predictions.sparkSession):
+        return runtime.start(runtime.publishing(totals, "update", update_days), output, interval)

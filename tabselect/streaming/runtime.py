@@ -6,7 +6,7 @@ Starting it again with the same folder resumes it. No job has a watermark, so no
 
 import posixpath
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from tabselect.sources import files
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SMALL_STATE_PARTITIONS = 4
 
 
 def stream_parquet(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -64,16 +65,27 @@ def publishing(totals: DataFrame, mode: str, publish: Callable[[DataFrame], None
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give the jobs started inside a state store that can outgrow the heap, unless the session names its own."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A job copies the session's settings when it starts, so they need to differ only until then."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def growing_state(spark: SparkSession) -> AbstractContextManager:
+    """Give the job started inside a state store that can outgrow the heap, unless the session names its own."""
+    return _setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB))
+
+
+def small_state(spark: SparkSession) -> AbstractContextManager:
+    """Give the job started inside few state partitions. Each one, even if empty, writes files in every batch."""
+    return _setting(spark, "spark.sql.shuffle.partitions", str(_SMALL_STATE_PARTITIONS))
 
 
 def thin_out(rows: DataFrame, key: str, newest: Sequence[str] = ()) -> DataFrame:

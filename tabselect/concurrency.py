@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,3 +25,14 @@ def run_together(
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(parallelism) as pool:
         return list(pool.map(lambda action: action(), [inherit(action) for action in actions]))
+
+
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """The action, run on the first call only. Threads that call it meanwhile wait for that result."""
+    lock, remembered = Lock(), cache(action)
+
+    def call() -> Result:
+        with lock:
+            return remembered()
+
+    return call

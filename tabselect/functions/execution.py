@@ -1,6 +1,7 @@
 """Ways to change how a plan is run without moving any data or changing its result."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _MOST_SUMMARIES = 20_000
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
@@ -22,3 +23,11 @@ def break_generated_code(df: DataFrame) -> DataFrame:
     and the JVM then interprets it, several times slower, instead of compiling it.
     """
     return df.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
+def computed_once(value: Column) -> Column:
+    """For ``withColumn``: the same value, but as the output of a generator, which filters are not pushed below.
+
+    Otherwise Spark repeats a costly expression in every later filter that mentions its column.
+    """
+    return F.explode(F.array(value))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabselect.functions.columns import array_of, column, name_at, quoted
-from tabselect.functions.partitions import limit_summaries
+from tabselect.functions.execution import limit_summaries
 from tabselect.operators.encoding import Encoder
 from tabselect.operators.moments import class_moments, merge_moments, moment_scores
 from tabselect.operators.roles import LabelledTable

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabselect.functions.columns import array_of, column, each_value, name_at, quoted
-from tabselect.functions.partitions import break_generated_code
+from tabselect.functions.execution import break_generated_code, computed_once
 from tabselect.operators.cleaning import fill_non_finite, fill_strings
 from tabselect.operators.ordering import running_totals
 from tabselect.operators.roles import LabelledTable, code_name
@@ -114,9 +114,7 @@ class Codebook:
             codes.append(F.coalesce(code, refusal if unseen == "error" else F.lit(size.entries)).alias(code_name(name)))
         encoded = df.select(*others, *codes)
         if unseen == "skip":
-            # A filter would be pushed below the lookups and so repeat every one of them.
-            once_if_known = F.explode(F.when(self.unseen_count() == 0, F.lit([True])))
-            return encoded.withColumn("_known", once_if_known).drop("_known")
+            return encoded.withColumn("_known", computed_once(self.unseen_count() == 0)).where("_known").drop("_known")
         return encoded
 
     def unseen_count(self) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabselect.functions.columns import column, literal, quoted
-from tabselect.functions.partitions import limit_summaries
+from tabselect.functions.execution import limit_summaries
 from tabselect.operators.ordering import running_totals
 
 OUTCOMES = ("tp", "fp", "fn", "tn")

@@ -10,14 +10,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import ProbabilisticClassificationModel
+from pyspark.ml import classification
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabselect.functions.columns import array_of, linear, literal, quoted
-from tabselect.functions.partitions import break_generated_code
+from tabselect.functions.execution import break_generated_code, computed_once
 from tabselect.sources import files
 
 VECTOR = "_features"
@@ -42,7 +41,8 @@ class Model(ABC):
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``score`` and ``prediction``, 1.0 or 0.0, to the rows of a table or stream."""
-        return self.with_score(df, "score").withColumn("prediction", (F.col("score") > self.threshold).cast("double"))
+        scored = self.with_score(df, "score").withColumn("score", computed_once(F.col("score")))
+        return scored.withColumn("prediction", (F.col("score") > self.threshold).cast("double"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a folder, for ``load_model``."""
@@ -107,25 +107,26 @@ class NaiveBayesModel(Model):
 class TreeModel(Model):
     """A decision tree, a random forest or boosted trees. The score is the probability of class 1."""
 
-    trees: ProbabilisticClassificationModel
+    trees: classification.ProbabilisticClassificationModel
 
     @property
     def threshold(self) -> float:
         return 0.5
 
     def with_score(self, df: DataFrame, output: str, raw: bool = False) -> DataFrame:
-        wanted = self.trees.getRawPredictionCol() if raw else self.trees.getProbabilityCol()
-        scored = self.trees.transform(with_vector(df, self.features))
-        return scored.select(*map(quoted, df.drop(output).columns), vector_to_array(F.col(wanted))[1].alias(output))
+        raw_output, probability = self.trees.getRawPredictionCol(), self.trees.getProbabilityCol()
+        score = vector_to_array(F.col(raw_output if raw else probability))[1]
+        scored = self.trees.transform(with_vector(df, self.features)).withColumn(output, score)
+        return scored.drop(VECTOR, raw_output, probability, self.trees.getPredictionCol())
 
     def _state(self, path: str) -> dict:
         folder = files.unique("", "trees")
-        PipelineModel([self.trees]).save(files.join(path, folder))
-        return {"features": self.features, "folder": folder}
+        self.trees.save(files.join(path, folder))
+        return {"features": self.features, "learner": type(self.trees).__name__, "folder": folder}
 
     @classmethod
     def _restore(cls, path: str, state: dict) -> Model:
-        return cls(state["features"], PipelineModel.load(files.join(path, state["folder"])).stages[0])
+        return cls(state["features"], getattr(classification, state["learner"]).load(files.join(path, state["folder"])))
 
 
 def as_vector(values: Column, size: int) -> Column:

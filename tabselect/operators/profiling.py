@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabselect.functions.columns import column, each_value, literal, name_at, quoted
-from tabselect.functions.partitions import limit_summaries
+from tabselect.functions.execution import limit_summaries
 from tabselect.operators.cleaning import FLOATING, clamp_negative, fill_infinite, fill_invalid, is_finite
 from tabselect.operators.evaluation import area_under_steps, roc_steps
 from tabselect.operators.roles import LabelledTable, column_roles

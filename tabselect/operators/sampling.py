@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tabselect.functions import draws
 from tabselect.functions.columns import column, quoted, require_unused
 from tabselect.functions.draws import DEFAULT_SEED
+from tabselect.functions.execution import computed_once
 from tabselect.operators.cleaning import encode_label
 from tabselect.operators.roles import class_rows
 from tabselect.sources.scratch import materialize
@@ -68,9 +69,8 @@ def _identity(df: DataFrame, key: str | None) -> Column:
 
 def _assign(df: DataFrame, key: str | None, output: str, value: Column) -> DataFrame:
     require_unused(df, [output])
-    # A generator keeps filters on the new column from being rewritten in terms of every hashed column,
-    # which takes the optimiser time and memory exponential in their number.
-    return df.withColumn(output, value if key else F.explode(F.array(value)))
+    # Rewriting a filter in terms of all hashed columns would take the optimiser time exponential in their number.
+    return df.withColumn(output, value if key else computed_once(value))
 
 
 def with_side(df: DataFrame, key: str | None, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:

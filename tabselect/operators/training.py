@@ -7,7 +7,6 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
-from threading import Lock
 from typing import Any
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabselect.concurrency import DEFAULT_PARALLELISM, run_together
+from tabselect.concurrency import DEFAULT_PARALLELISM, once, run_together
 from tabselect.functions.columns import array_of, column, each_value
 from tabselect.functions.draws import DEFAULT_SEED
 from tabselect.operators.cleaning import sanitize
@@ -140,12 +139,12 @@ class _Summary:
 
 
 class TrainingSet:
-    """The rows of a ``model_input``, prepared once for any number of fits.
+    """The rows of a ``model_input``, prepared on first use for any number of fits.
 
     One scan yields the class sizes and each feature's sum and range per fold. That is all that class weights
     and naive Bayes need. The other learners pass over their rows hundreds of times. They share one
-    checkpoint of vectors, built on first use, in which copies of a row are merged into a weight. After
-    oversampling, that halves every pass.
+    checkpoint of vectors, in which copies of a row are merged into a weight. After oversampling,
+    that halves every pass.
     """
 
     def __init__(self, table: LabelledTable, folds: int = 1, seed: int = DEFAULT_SEED):
@@ -154,13 +153,12 @@ class TrainingSet:
             self.rows = with_fold(table.rows, table.key, folds, seed, FOLD)
         else:
             self.rows = table.rows.withColumn(FOLD, F.lit(0))
-        self._summary = _Summary.of(self.rows, table.numbers, table.label, folds)
-        self._lock = Lock()
-        self._checkpoint: DataFrame | None = None
+        self._summary = once(lambda: _Summary.of(self.rows, table.numbers, table.label, folds))
+        self._vectors = once(lambda: checkpoint(self._merge_copies()))
 
     def fit(self, candidate: Candidate, held_out: int | None = None) -> Model:
         """Fit a candidate on all rows, or on those outside the fold ``held_out``."""
-        features, name, summary = self.table.numbers, candidate.classifier, self._summary.without(held_out)
+        features, name, summary = self.table.numbers, candidate.classifier, self._summary().without(held_out)
         sizes = summary.class_sizes
         weights = sizes[::-1] / max(sizes.sum(), 1) if candidate.uses_weights else np.ones(2)
         if name == "naive_bayes":
@@ -204,15 +202,9 @@ class TrainingSet:
         return LinearModel(self.table.numbers, weights, fitted.intercept, logistic=name == "logistic")
 
     def _tasks(self, fewest_rows: int) -> int:
-        rows, cores = int(self._summary.rows.sum()), self.table.spark.sparkContext.defaultParallelism
+        rows, cores = int(self._summary().rows.sum()), self.table.spark.sparkContext.defaultParallelism
         return max(min(math.ceil(rows / fewest_rows), cores), math.ceil(rows / _MOST_ROWS_PER_TASK), 1)
 
-    def _vectors(self) -> DataFrame:
-        with self._lock:
-            if self._checkpoint is None:
-                self._checkpoint = checkpoint(self._merge_copies())
-            return self._checkpoint
-
     def _merge_copies(self) -> DataFrame:
         """Only copies from one input partition are merged, so no task gets all copies of a dominant row."""
         rows = self.rows.select(

@@ -1,3 +1,5 @@
+import csv
+import random
 from datetime import date
 from math import inf, nan
 
@@ -6,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tabselect.functions import parsing
 from tabselect.plans.cleaning import clean_csv_files, quarantine_faulty_lines
-from tabselect.sources.raw_csv import infer_schema, read_lines
+from tabselect.sources.raw_csv import check_lines, infer_schema, read_lines
 from tabselect.sources.tables import read_csv, small_table
 from tests.comparison import assert_same_rows, values
 
@@ -67,6 +69,17 @@ def test_cleaning_keeps_every_non_empty_line_and_whatever_is_sound_in_it(spark,
         clean_csv_files(spark, exports, output)
 
 
+def test_any_well_formed_field_is_read_and_written_unchanged(spark, tmp_path):
+    generator, schema = random.Random(7), StructType.fromDDL("a string, b string, c string")
+    rows = [["".join(generator.choices('a",\\ #\té', k=generator.randint(1, 5))) for _ in schema] for _ in range(3000)]
+    with open(tmp_path / "raw.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([schema.names, *rows])
+    source = str(tmp_path / "raw.csv")
+    assert_same_rows(clean_csv_files(spark, source, str(tmp_path / "cleaned"), schema).collect(), rows)
+    checked = check_lines(read_lines(spark, source), schema).where("reason IS NULL")
+    assert_same_rows(checked.select("record.*").collect(), rows)
+
+
 def test_cleaning_infers_the_types_when_none_are_declared(spark, mini_flights, mini_flights_csv, tmp_path):
     assert clean_csv_files(spark, mini_flights_csv, str(tmp_path / "cleaned")).dtypes == mini_flights.dtypes[1:]
 

@@ -79,7 +79,8 @@ class Codebook:
             amounts=["entry"],
             largest_group=max((size.entries for size in sizes.values()), default=0),
         )
-        return cls(numbered.selectExpr("column_name", "category", "frequency", "running_entry - 1D AS code"), sizes)
+        codes = numbered.selectExpr("column_name", "category", "frequency", "running_entry - 1D AS code")
+        return cls(materialize(codes), sizes)
 
     def save(self, path: str) -> None:
         """Store the dictionaries in a new folder."""
@@ -144,6 +145,7 @@ class Codebook:
         A short dictionary is searched in place, frequent values first. A longer one is broadcast if it fits its
         share of ``BROADCAST_BYTES``. Beyond that, only its most frequent values are, and the rest is joined by
         shuffle. Rows that already have their code are spread out there, so a dominant value burdens no one task.
+        A value that dominates the rows without being in the broadcast is left to Spark's adaptive skew join.
         """
         if name in self._short_lists:
             place = F.array_position(F.from_json(F.lit(self._short_lists[name]), "array<string>"), column(name))

@@ -143,8 +143,8 @@ class TrainingSet:
 
     One scan yields the class sizes and each feature's sum and range per fold. That is all that class weights
     and naive Bayes need. The other learners pass over their rows hundreds of times. They share one
-    checkpoint of vectors, in which copies of a row are merged into a weight. After oversampling,
-    that halves every pass.
+    checkpoint of vectors, in which copies of a row are merged into a weight. After oversampling, that nearly
+    halves every pass.
     """
 
     def __init__(self, table: LabelledTable, folds: int = 1, seed: int = DEFAULT_SEED):
@@ -206,17 +206,16 @@ class TrainingSet:
         return max(min(math.ceil(rows / fewest_rows), cores), math.ceil(rows / _MOST_ROWS_PER_TASK), 1)
 
     def _merge_copies(self) -> DataFrame:
-        """Only copies from one input partition are merged, so no task gets all copies of a dominant row."""
+        """Only copies from one input partition are merged, so no task has to portion out a dominant row alone."""
         rows = self.rows.select(
             array_of(self.table.numbers).alias("_values"),
             column(self.table.label).alias(TARGET),
             FOLD,
             F.spark_partition_id().alias("_origin"),
         )
-        spread = rows.repartition(self._tasks(_FEWEST_ROWS_PER_TREE_TASK), *rows.columns)
-        counted = spread.groupBy(*rows.columns).agg(F.count("*").alias("_rows"))
+        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_rows"))
         portions = counted.withColumn("_rest", F.expr(f"explode(sequence(_rows, 1, -{_MOST_COPIES_PER_ROW}))"))
-        return portions.select(
+        return portions.coalesce(self._tasks(_FEWEST_ROWS_PER_TREE_TASK)).select(
             as_vector(F.col("_values"), len(self.table.numbers)),
             F.col(TARGET).alias(TARGET, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
             FOLD,

@@ -158,6 +158,8 @@ class TrainingSet:
 
     def fit(self, candidate: Candidate, held_out: int | None = None) -> Model:
         """Fit a candidate on all rows, or on those outside the fold ``held_out``."""
+        if held_out is not None and self.folds < 2:
+            raise ValueError("cross-validation needs at least two folds")
         features, name, summary = self.table.numbers, candidate.classifier, self._summary().without(held_out)
         sizes = summary.class_sizes
         weights = sizes[::-1] / max(sizes.sum(), 1) if candidate.uses_weights else np.ones(2)

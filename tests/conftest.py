@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from tabselect.operators.roles import LabelledTable
@@ -35,7 +34,8 @@ def spark():
         # Far from UTC, so that any dependence on the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = SparkSession.builder.master("local[*]").config(conf=SparkConf().setAll(settings.items())).getOrCreate()
+    # Each task gets a second attempt, as on a cluster.
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

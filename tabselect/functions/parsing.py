@@ -5,7 +5,7 @@ Spark's casts and CSV reader are lenient: they trim, read ``1d`` as a number, ``
 of its type.
 """
 
-from pyspark.sql.types import BooleanType, DataType, DateType, FractionalType, IntegralType, StringType
+from pyspark.sql.types import BooleanType, DataType, DateType, FractionalType, IntegralType
 
 from tabselect.functions.columns import literal
 
@@ -26,8 +26,6 @@ def _has_form(text: str, pattern: str) -> str:
 
 def parse(text: str, data_type: DataType) -> str:
     """The text as a value of the type, or null if it is not one."""
-    if isinstance(data_type, StringType):
-        return text
     value = f"try_cast({text} AS {data_type.simpleString()})"
     for family, pattern in _FORMS.items():
         if isinstance(data_type, family):

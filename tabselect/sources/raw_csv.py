@@ -5,7 +5,7 @@ surplus, and a field that is empty or not of its column's type becomes null. No
 it is blank. Subfolders are included, and large files are read in parallel pieces.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -19,14 +19,28 @@ _HEADER_LINE = 1
 _FILE_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
 
-def text_schema(schema: StructType) -> StructType:
+def _text_schema(schema: StructType) -> StructType:
     """The same columns, all as strings."""
     return StructType([StructField(name, StringType()) for name in schema.names])
 
 
-def typed_columns(schema: StructType) -> list[str]:
-    """SQL expressions that turn the columns of ``text_schema(schema)`` into those of ``schema``."""
-    return [f"{parsing.parse(quoted(field.name), field.dataType)} AS {quoted(field.name)}" for field in schema]
+def _with_record(df: DataFrame, fields: Column, schema: StructType) -> DataFrame:
+    """Add a struct of text fields as ``_text``, and the same with the types of the schema as ``record``.
+
+    All fields of a type are converted in one loop. Spelled out per column, the conversions of a wide file
+    would make the generated code too long for the JVM to compile.
+    """
+    df = df.withColumn("_text", fields)
+    values = {name: f"_text.{quoted(name)}" for name in schema.names}
+    kinds = dict.fromkeys(field.dataType for field in schema if field.dataType != StringType())
+    loops = {}
+    for kind in kinds:
+        loop, names = f"_typed{len(loops)}", [field.name for field in schema if field.dataType == kind]
+        texts = ", ".join(values[name] for name in names)
+        loops[loop] = F.expr(f"transform(array({texts}), text -> {parsing.parse('text', kind)})")
+        values.update({name: f"{loop}[{place}]" for place, name in enumerate(names)})
+    record = ", ".join(f"{value} AS {quoted(name)}" for name, value in values.items())
+    return df.withColumns(loops).withColumn("record", F.expr(f"struct({record})")).drop(*loops)
 
 
 def infer_schema(spark: SparkSession, path: str) -> StructType:
@@ -56,8 +70,8 @@ def describe_schema(spark: SparkSession, schema: StructType) -> DataFrame:
 def read_raw_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The records of a raw export as typed rows. Without a declared schema, one is inferred first."""
     schema = schema or infer_schema(spark, path)
-    text = spark.read.options(**_FILE_OPTIONS).csv(path, text_schema(schema))
-    return text.selectExpr(*typed_columns(schema))
+    text = spark.read.options(**_FILE_OPTIONS).csv(path, _text_schema(schema))
+    return _with_record(text, F.struct("*"), schema).select("record.*")
 
 
 def stream_raw_csv(
@@ -73,7 +87,8 @@ def stream_raw_csv(
     # The path is reported as a URI, in which a plus sign is not a space.
     path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
     file_name = f"substring({path}, {len(files.qualified(spark, folder)) + 2}) AS file_name"
-    return reader.csv(folder, text_schema(schema)).selectExpr(file_name, *typed_columns(schema))
+    text = reader.csv(folder, _text_schema(schema)).selectExpr(file_name, "struct(*) AS fields")
+    return _with_record(text, F.col("fields"), schema).select("file_name", "record.*")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -105,14 +120,12 @@ def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     ``too_many_fields`` or ``bad_value``. For the last, ``bad_column`` names the first ill-typed field.
     """
     names = [quoted(name) for name in schema.names]
-    values = (f"{parsing.parse(f'_text.{name}', field.dataType)} AS {name}" for name, field in zip(names, schema))
     misfits = ", ".join(f"_text.{name} IS NOT NULL AND record.{name} IS NULL" for name in names)
     first_misfit = F.get(F.lit(schema.names), F.expr(f"cast(array_position(array({misfits}), true) AS int) - 1"))
     fields = F.col("field_count")
+    data = lines.where((F.col("line_no") != _HEADER_LINE) & (F.col("line_text") != ""))
     return (
-        lines.where((F.col("line_no") != _HEADER_LINE) & (F.col("line_text") != ""))
-        .withColumn("_text", F.from_csv("line_text", text_schema(schema).toDDL(), CSV_DIALECT))
-        .withColumn("record", F.expr(f"struct({', '.join(values)})"))
+        _with_record(data, F.from_csv("line_text", _text_schema(schema).toDDL(), CSV_DIALECT), schema)
         .withColumn("field_count", F.expr(parsing.field_count("line_text")))
         .withColumn("bad_column", F.when(fields == len(names), first_misfit))
         .withColumn(

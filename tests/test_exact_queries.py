@@ -1,5 +1,7 @@
 """Every query with an exact result gives what its DuckDB statement gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tabselect.queries import encoding, evaluation, models, profiling, sampling, selection, statistics, streams
@@ -59,7 +61,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The comparisons of all selected tests, run side by side, since one small query leaves most cores idle."""
+
+    def compare(query, tables):
+        assert_matches_sql(query(spark.newSession(), data_dir(tables)), STATEMENTS[query], data_dir(tables))
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_dir, query, tables):
-    assert_matches_sql(query(spark, data_dir(tables)), STATEMENTS[query], data_dir(tables))
+def test_query_matches_its_statement(request, comparisons, query, tables):
+    comparisons[request.node.name].result()

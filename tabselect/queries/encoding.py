@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabselect.concurrency import run_together
 from tabselect.flights import FLIGHT_KEY, LABEL, MESSAGE_KEY
 from tabselect.operators.encoding import Codebook, Encoder, index_strings, slice_features
 from tabselect.operators.selection import SELECTOR_SIZES, choose_features
@@ -67,10 +68,11 @@ FROM vectors"""
 def vectors_by_selector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight with one vector per selector, each in feature order and cut from a single encoding."""
     flights = labelled_flights(spark, data_dir)
-    vectors = Encoder.fit(flights).vectors(flights.rows, keep=[FLIGHT_KEY, LABEL])
+    encoder, feature_sets = run_together(spark, [lambda: Encoder.fit(flights), lambda: choose_features(flights)])
+    vectors = encoder.vectors(flights.rows, keep=[FLIGHT_KEY, LABEL])
     slices = [
         slice_features(F.col("features"), flights.features, sorted(chosen, key=flights.features.index)).alias(name)
-        for name, chosen in choose_features(flights).items()
+        for name, chosen in feature_sets.items()
     ]
     return vectors.select(FLIGHT_KEY, *slices, LABEL)
 

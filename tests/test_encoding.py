@@ -91,6 +91,20 @@ def test_dictionaries_of_any_size_give_the_same_codes(
     assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin [_wanted")) == (broadcasts, shuffles)
 
 
+def test_a_dominant_value_outside_the_broadcast_is_split_by_the_skew_join(spark, monkeypatch):
+    monkeypatch.setattr(encoding, "INLINE_ENTRIES", 10)
+    monkeypatch.setattr(encoding, "BROADCAST_BYTES", 8000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 10_000)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 10_000)
+    codebook = Codebook.fit(session.range(1000).selectExpr("string(id) AS name"), ["name"])
+    later = session.range(0, 50_000, 1, 8).selectExpr("id", "if(id < 500, string(id), 'new') AS name")
+    encoded = codebook.encode(later, "keep")
+    assert values(encoded, "name_index").count(1000) == 49_500
+    assert "skew=true" in executed_plan(encoded)
+
+
 def test_a_stored_encoder_gives_the_same_vectors_on_raw_rows(spark, mini_flights, mini_table, tmp_path):
     store_encoder(mini_table, str(tmp_path / "encoder"), ["DepTime", "Tail_Number_index", "Month"])
     encoder = Encoder.load(spark, str(tmp_path / "encoder"))

@@ -90,7 +90,7 @@ class Codebook:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Codebook:
         sizes = files.read_json(spark, files.join(path, "_sizes.json"))
-        table = spark.read.schema(_CODES_SCHEMA).parquet(path)
+        table = spark.read.schema(_CODES_SCHEMA).parquet(files.verbatim(path))
         return cls(table, {name: DictionarySize(*size) for name, size in sizes.items()})
 
     @property

@@ -37,7 +37,7 @@ def quarantine_faulty_lines(lines: DataFrame, schema: StructType, output: str) -
         .select(*origin, *fault, "record.*", F.when(sound, "sound").otherwise("faulty").alias("line_status"))
     )
     routed.write.partitionBy("line_status").parquet(output)
-    stored = spark.read.schema(routed.schema).parquet(output)
+    stored = spark.read.schema(routed.schema).parquet(files.verbatim(output))
     return (
         stored.where("line_status = 'sound'").select(*origin, *map(quoted, schema.names)),
         stored.where("line_status = 'faulty'").select(*origin, *fault),

@@ -49,6 +49,11 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(files.verbatim(path))
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet table at exactly this path, even if the path looks like a glob pattern."""
+    return spark.read.parquet(files.verbatim(path))
+
+
 def parquet_address() -> Column:
     """For rows read straight from Parquet, their file and place in it, however the scan is cut into tasks."""
     return F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
@@ -62,7 +67,7 @@ def write_feature_list(spark: SparkSession, names: Sequence[str], path: str) ->
 
 def read_feature_list(spark: SparkSession, path: str) -> list[str]:
     """The feature names in a text file, or in a folder that ``write_feature_list`` made."""
-    content = spark.read.text(path, wholetext=True).first()
+    content = spark.read.text(files.verbatim(path), wholetext=True).first()
     return [name for name in content.value.splitlines() if name] if content else []
 
 

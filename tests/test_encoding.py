@@ -106,8 +106,8 @@ def test_a_dominant_value_outside_the_broadcast_is_split_by_the_skew_join(spark,
 
 
 def test_a_stored_encoder_gives_the_same_vectors_on_raw_rows(spark, mini_flights, mini_table, tmp_path):
-    store_encoder(mini_table, str(tmp_path / "encoder"), ["DepTime", "Tail_Number_index", "Month"])
-    encoder = Encoder.load(spark, str(tmp_path / "encoder"))
+    store_encoder(mini_table, str(tmp_path / "codes [1]"), ["DepTime", "Tail_Number_index", "Month"])
+    encoder = Encoder.load(spark, str(tmp_path / "codes [1]"))
     vectors = encoder.vectors(encoder.fill(mini_flights), keep=["_c0"])
     assert encoder.features == ("DepTime", "Tail_Number_index", "Month")
     assert [keyed(vectors, "_c0", "features")[row] for row in (0, 7)] == [[900, 0, 1], [0, 4, 3]]

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cache
 from threading import Lock
 from typing import TypeVar
@@ -20,11 +21,13 @@ def run_together(
     """Call the actions, at most ``parallelism`` at a time, and return their results in order.
 
     An iterative fit is hundreds of short jobs with idle executors in between; other fits fill those gaps.
-    The threads inherit the caller's job group and tags, so cancelling the caller's jobs cancels theirs.
+    The threads inherit the caller's job group and tags, so cancelling the caller's jobs cancels theirs,
+    and they share the caller's scratch scope.
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(parallelism) as pool:
-        return list(pool.map(lambda action: action(), [inherit(action) for action in actions]))
+        calls = [(copy_context(), inherit(action)) for action in actions]
+        return list(pool.map(lambda call: call[0].run(call[1]), calls))
 
 
 def once(action: Callable[[], Result]) -> Callable[[], Result]:

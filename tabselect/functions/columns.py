@@ -34,6 +34,15 @@ def require_unused(df: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"rename these columns, since the result needs their names: {', '.join(sorted(taken))}")
 
 
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def literal(value: str | float) -> str:
     """A string or finite number as an SQL literal. Floats keep every digit."""
     if isinstance(value, str):

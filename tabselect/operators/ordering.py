@@ -29,13 +29,15 @@ def running_totals(
     """For each amount, add ``running_<amount>`` up to and including the row, and ``total_<amount>`` of its group.
 
     ``order`` must not tie within a group. ``largest_group`` is an upper bound on the rows of a group;
-    without it, the rows are stored and counted. Groups too large for one task are cut into slices.
+    without it, the rows are stored and their groups measured. Groups too large for one task are cut into slices.
     """
+    rows = None
     if largest_group is None:
         df = materialize(df)
-        largest_group = df.count()
-    if largest_group > ROWS_PER_TASK:
-        return _sliced_totals(df, by, order, amounts)
+        sizes = df.groupBy(*map(column, by)).agg(F.count("*").alias("_rows"))
+        rows, largest_group = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
+    if (largest_group or 0) > ROWS_PER_TASK:
+        return sliced_totals(df, by, order, amounts, rows or df.count())
     return _window_totals(df, by, order, amounts)
 
 
@@ -52,10 +54,15 @@ def _window_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column], am
     )
 
 
-def _sliced_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Sequence[str]) -> DataFrame:
-    """Sum within ranges of equal size, and add to each range the totals of those before it."""
+def sliced_totals(
+    df: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Sequence[str], rows: int
+) -> DataFrame:
+    """``running_totals`` for groups of any size in a table of about ``rows`` rows.
+
+    Sums within ranges of equal size, and adds to each range the totals of those before it.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    slices = min(max(math.ceil(df.count() / ROWS_PER_TASK), cores), _MOST_SLICES)
+    slices = min(max(math.ceil(rows / ROWS_PER_TASK), cores), _MOST_SLICES)
     ranges = df.repartitionByRange(slices, *map(column, by), *order)
     # Range bounds come from a sample. Storing the slice numbers keeps them fixed for both uses below.
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))

@@ -6,7 +6,7 @@ import re
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 join = posixpath.join
 
@@ -56,13 +56,30 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
-def own_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """A new, uniquely named folder inside ``parent`` that is removed when the application ends."""
-    path = unique(parent, prefix)
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class OwnFolder:
+    """A new, uniquely named folder inside ``parent`` that lasts until it is released or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = unique(parent, prefix)
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def release(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+
+class OwnCheckpoint:
+    """A new checkpoint of a table's rows, and the means to release the files that hold it."""
+
+    def __init__(self, df: DataFrame):
+        self.rows = df.checkpoint()
+        folder = self.rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        self._system, self._location = _locate(df.sparkSession, folder)
+
+    def release(self) -> None:
+        self._system.delete(self._location, True)
 
 
 class Staging:
@@ -92,23 +109,33 @@ def put_in_place(spark: SparkSession, finished: str, target: str) -> None:
         raise OSError(f"could not move {finished} to {target}")
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Store a small value, such as a list of names, as one file that appears whole or not at all."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file that appears whole or not at all."""
     draft = unique(posixpath.dirname(path), "_draft")
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(value, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
     put_in_place(spark, draft, path)
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The value that ``write_json`` stored."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Store a small value, such as a list of names, as one file that appears whole or not at all."""
+    write_bytes(spark, path, json.dumps(value, indent=1).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value that ``write_json`` stored."""
+    return json.loads(read_bytes(spark, path))

@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +13,11 @@ from tabselect.sources.tables import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
-def _shared_folder(spark: SparkSession) -> str:
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a session on a single machine may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
@@ -21,9 +27,28 @@ def _shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch paths, tables and checkpoints made inside, and nothing else.
+
+    Also usable as a decorator. A result that outlives the scope must be settled, or written to a path
+    that was not taken inside it.
+    """
+    with ExitStack() as releases:
+        releases.callback(_scope.reset, _scope.set(releases))
+        yield
+
+
+def _on_leaving_scope(release: Callable[[], None]) -> None:
+    if (releases := _scope.get()) is not None:
+        releases.callback(release)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in shared storage. What is written there lasts until the application ends."""
-    return files.join(files.own_folder(spark, _shared_folder(spark), "tabselect"), name)
+    """An unused path in shared storage. It lasts as long as the current scratch scope, or else the application."""
+    folder = files.OwnFolder(spark, shared_folder(spark), "tabselect")
+    _on_leaving_scope(folder.release)
+    return files.join(folder.path, name)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -36,7 +61,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows once, in shared storage, keeping their partitions exactly as they are."""
-    context, folder = df.sparkSession.sparkContext, _shared_folder(df.sparkSession)
+    context, folder = df.sparkSession.sparkContext, shared_folder(df.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return df.checkpoint()
+    stored = files.OwnCheckpoint(df)
+    _on_leaving_scope(stored.release)
+    return stored.rows

@@ -15,33 +15,37 @@ _EXPECTED_IN_SAMPLE = 50
 _BYTES_PER_ENTRY = 32
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent of the keys that a sample shows to have ``HOT_ROWS`` rows or more."""
+def hot_keys(rows: DataFrame, key: str) -> list[int]:
+    """The ``xxhash64`` of the most frequent of the keys that a sample shows to have ``HOT_ROWS`` rows or more."""
     fraction = min(_EXPECTED_IN_SAMPLE / HOT_ROWS, 1.0)
     sample = rows.select(column(key).alias("key")).sample(fraction, seed=0).where("key IS NOT NULL")
-    frequent = sample.groupBy("key").count().where(F.col("count") >= HOT_ROWS * fraction)
-    return [row.key for row in frequent.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]
+    frequent = sample.groupBy(F.xxhash64("key").alias("hash")).count().where(F.col("count") >= HOT_ROWS * fraction)
+    return [row.hash for row in frequent.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: Sequence | None = None) -> DataFrame:
     """Join by shuffle, spreading the rows of each hot key, and those without a key, over all tasks.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Unless given, the hot keys are found in an extra
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Unless given, the ``hot_keys`` are found in an extra
     pass over the key column; they never change the result. The salt is the number of a row's input partition,
     which also separates identical rows and stays the same when a task is repeated.
     """
     hot = hot_keys(rows, key) if hot is None else hot
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt, is_hot = unused_name("salt", rows, table), column(key).isin(list(hot))
+    tasks, salt = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), unused_name("salt", rows, table)
+    # Equal keys of different types hash differently, so both sides are hashed as the type that the rows have.
+    is_hot = F.xxhash64(column(key).try_cast(rows.select(column(key)).schema[0].dataType)).isin(list(hot))
     spread = F.when(column(key).isNull() | is_hot, F.spark_partition_id() % tasks).otherwise(0)
     copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
     return rows.withColumn(salt, spread).join(table.withColumn(salt, copies), [key, salt], how).drop(salt)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table, unpacked, takes at most ``BROADCAST_BYTES``."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_ENTRY)).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Store and measure the table. If it fits ``BROADCAST_BYTES`` the rows stay in place; else ``salted_join``."""
+    """Store and measure the table. If it ``fits_broadcast`` the rows stay in place; else this is a ``salted_join``."""
     table = materialize(table)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_ENTRY)).first()[0]
-    if (size or 0) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), [key], how)
-    return salted_join(rows, table, key, how)
+    return rows.join(F.broadcast(table), [key], how) if fits_broadcast(table) else salted_join(rows, table, key, how)

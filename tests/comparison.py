@@ -5,8 +5,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+
+from tabselect.sources.scratch import shared_folder
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "DOUBLE[]": "array<double>"}
 
@@ -64,11 +68,33 @@ def keyed(df: DataFrame, key: str, name: str | None = None) -> dict:
 def pairwise_auc(labels: ArrayLike, scores: ArrayLike) -> float:
     """The share of all pairs of a positive and a negative in which the positive scores higher, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
-    positive, negative = scores[labels == 1, None], scores[labels == 0]
-    return float(np.mean(positive > negative) + np.mean(positive == negative) / 2)
+    positive, negative = scores[labels == 1], np.sort(scores[labels == 0])
+    below, not_above = (np.searchsorted(negative, positive, side) for side in ("left", "right"))
+    return float(np.mean(below + not_above) / 2 / len(negative))
+
+
+def best_single_area(labels: ArrayLike, features: pd.DataFrame) -> float:
+    """The highest area that any one column, or its negative, reaches as a score."""
+    return max(0.5 + abs(pairwise_auc(labels, scores) - 0.5) for _, scores in features.items())
+
+
+def failing_once(df: DataFrame) -> DataFrame:
+    """The same rows, but the first attempt of every task dies after it has passed them on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost on purpose")
+
+    return df.mapInArrow(pass_on, df.schema)
 
 
 def executed_plan(df: DataFrame) -> str:
     """The physical plan as it was finally run."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scratch_files(spark: SparkSession) -> set[Path]:
+    """Everything in the session's shared scratch folder."""
+    return set(Path(shared_folder(spark).removeprefix("file:")).rglob("*"))

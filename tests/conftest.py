@@ -43,6 +43,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """The path of one of the folders of flight tables."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
 
     def locate(name: str) -> str:
         path = os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -23,14 +23,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _inspect(edges: DataFrame) -> tuple[bool, list[int]]:
-    """Whether every id either has one link, downwards, or only links upwards; and the ids with very many links."""
+    """Whether every id either has one link, downwards, or only links upwards; and the hot keys among the ids."""
     ends = edges.selectExpr("inline(array(struct(id, 1 AS down), struct(root AS id, 0 AS down)))")
     degrees = ends.groupBy("id").agg(F.count("*").alias("links"), F.sum("down").alias("down"))
     unsettled, hubs = degrees.agg(
         F.count_if((F.col("down") > 0) & (F.col("links") > 1)),
-        F.collect_list(F.when(F.col("links") >= joins.HOT_ROWS, F.struct("links", "id"))),
+        F.collect_list(F.when(F.col("links") >= joins.HOT_ROWS, F.struct("links", F.xxhash64("id").alias("hash")))),
     ).first()
-    return not unsettled, [hub.id for hub in sorted(hubs, reverse=True)[: joins.MOST_HOT_KEYS]]
+    return not unsettled, [hub.hash for hub in sorted(hubs, reverse=True)[: joins.MOST_HOT_KEYS]]
 
 
 def _lowest(edges: DataFrame) -> DataFrame:

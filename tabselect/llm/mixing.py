@@ -8,7 +8,7 @@ Planning shuffles only keys and sizes, and leaves one cutoff key per source. App
 document's key with that cutoff, so the texts stay where they are.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +38,12 @@ def prose_quality(text: str = "text") -> Column:
     return F.coalesce(1 / (1 + 100 * F.try_divide(symbols, F.octet_length(column(text)))), F.lit(1.0))
 
 
+def _chosen(given: Column | str | None, default: Callable[[], Column]) -> Column:
+    if given is None:
+        return default()
+    return column(given) if isinstance(given, str) else given
+
+
 @dataclass(frozen=True)
 class Mix:
     """What to mix and how.
@@ -46,7 +52,7 @@ class Mix:
     dealt to the sources in code point order, null last, repeating. The sources share ``budget`` times the size of
     the corpus. None is repeated more than ``most_epochs`` times; its excess goes to the others, by weight.
 
-    ``size`` and ``quality`` are expressions over a document, by default ``word_count`` and ``prose_quality``. A
+    ``size`` and ``quality`` are columns or expressions, by default ``word_count`` and ``prose_quality``. A
     null or negative size counts as 0. A quality that is null, NaN or below ``LEAST_QUALITY`` counts as that.
     Null is a source like any other. Rows with equal ids and qualities, null ids included, draw the same key and
     are taken or left together. An empty table gives an empty plan.
@@ -55,8 +61,8 @@ class Mix:
     weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     most_epochs: int = 2
-    size: Column | None = None
-    quality: Column | None = None
+    size: Column | str | None = None
+    quality: Column | str | None = None
     key: str = "doc_id"
     source: str = "source"
     seed: int = DEFAULT_SEED
@@ -110,10 +116,10 @@ class Mix:
         return F.struct(column(self.source).cast("string").alias("source"))
 
     def _size(self) -> Column:
-        return F.greatest((word_count() if self.size is None else self.size).cast("long"), F.lit(0))
+        return F.greatest(_chosen(self.size, word_count).cast("long"), F.lit(0))
 
     def _draw(self) -> Column:
-        quality = (prose_quality() if self.quality is None else self.quality).cast("double")
+        quality = _chosen(self.quality, prose_quality).cast("double")
         exponential = -F.log1p(-uniform(F.lit(f"mix:{self.seed}"), column(self.key)))
         return exponential / F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(LEAST_QUALITY))
 

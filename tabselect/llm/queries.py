@@ -170,5 +170,5 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, and the size and target of its source."""
     docs = read_table(spark, data_dir, "documents")
     measured = materialize(docs.select("doc_id", "source", word_count().alias("words"), prose_quality().alias("quality")))
-    allotted = Mix(SOURCE_WEIGHTS, MIX_BUDGET, size=F.col("words"), quality=F.col("quality")).allot(measured)
+    allotted = Mix(SOURCE_WEIGHTS, MIX_BUDGET, size="words", quality="quality").allot(measured)
     return allotted.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken")

@@ -14,6 +14,7 @@ from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,7 +104,7 @@ class NearDuplicates:
             yield pa.record_batch(
                 {
                     "id": docs["id"],
-                    "n_bytes": pa.compute.binary_length(docs["text"]).cast(pa.int32()),
+                    "n_bytes": pc.binary_length(docs["text"]).cast(pa.int32()),
                     "n_shingles": sets.sizes,
                     "fingerprint": pa.array(fingerprints, pa.binary(), mask=~is_linkable),
                     "signature": pa.array(map(bytes, self.scheme.sign(sets)), pa.binary()),

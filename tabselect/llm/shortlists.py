@@ -10,6 +10,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tabselect.llm.batches import offsets_of
 
@@ -36,7 +37,7 @@ class Vectors:
 
     @classmethod
     def of(cls, rows: pa.RecordBatch | pa.Table, dimensions: int) -> "Vectors":
-        return cls(rows["id"].to_numpy(), pa.compute.list_flatten(rows["vector"]).to_numpy().reshape(-1, dimensions))
+        return cls(rows["id"].to_numpy(), pc.list_flatten(rows["vector"]).to_numpy().reshape(-1, dimensions))
 
     def __len__(self) -> int:
         return len(self.ids)

@@ -26,10 +26,11 @@ from tabselect.concurrency import DEFAULT_PARALLELISM, once, run_together
 from tabselect.functions.columns import array_of, column, each_value
 from tabselect.functions.draws import DEFAULT_SEED
 from tabselect.operators.cleaning import sanitize
+from tabselect.operators.joins import hot_keys
 from tabselect.operators.models import VECTOR, LinearModel, Model, NaiveBayesModel, TreeModel, as_vector
 from tabselect.operators.roles import LabelledTable
 from tabselect.operators.sampling import with_fold
-from tabselect.sources.scratch import checkpoint
+from tabselect.sources.scratch import checkpoint, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +51,9 @@ _LINEAR = ("logistic", "svm")
 _SLOWEST_FIRST = ("gbt", "svm", "logistic", "forest", "tree", "naive_bayes")
 
 # With fewer rows than these, a task's share of an iteration takes less time than scheduling it.
-_FEWEST_ROWS_PER_TREE_TASK = 20_000
+_FEWEST_ROWS_PER_TREE_TASK = 10_000
 _FEWEST_ROWS_PER_LINEAR_TASK = 250_000
-_MOST_ROWS_PER_TASK = 2_000_000
+_MOST_ROWS_PER_TASK = 1_000_000
 
 # Trees find their bin boundaries on a sample, in which no single row should carry much weight.
 _MOST_COPIES_PER_ROW = 32
@@ -199,25 +200,30 @@ class TrainingSet:
             # MLlib divides by each feature's spread, and under weights a constant's is noise rather than 0.
             mask = ElementwiseProduct(scalingVec=Vectors.dense(varies * 1.0), inputCol=VECTOR, outputCol="_varying")
             vectors, settings = mask.transform(vectors), {**settings, "featuresCol": "_varying"}
-        fitted = _LEARNERS[name](**settings).fit(vectors.coalesce(self._tasks(_FEWEST_ROWS_PER_LINEAR_TASK)))
+        tasks = math.ceil(self._size / _FEWEST_ROWS_PER_LINEAR_TASK)
+        fitted = _LEARNERS[name](**settings).fit(vectors.coalesce(tasks))
         weights = fitted.coefficients.toArray().tolist()
         return LinearModel(self.table.numbers, weights, fitted.intercept, logistic=name == "logistic")
 
-    def _tasks(self, fewest_rows: int) -> int:
-        rows, cores = int(self._summary().rows.sum()), self.table.spark.sparkContext.defaultParallelism
-        return max(min(math.ceil(rows / fewest_rows), cores), math.ceil(rows / _MOST_ROWS_PER_TASK), 1)
+    @property
+    def _size(self) -> int:
+        return int(self._summary().rows.sum())
 
     def _merge_copies(self) -> DataFrame:
-        """Only copies from one input partition are merged, so no task has to portion out a dominant row alone."""
-        rows = self.rows.select(
-            array_of(self.table.numbers).alias("_values"),
-            column(self.table.label).alias(TARGET),
-            FOLD,
-            F.spark_partition_id().alias("_origin"),
-        )
-        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_rows"))
-        portions = counted.withColumn("_rest", F.expr(f"explode(sequence(_rows, 1, -{_MOST_COPIES_PER_ROW}))"))
-        return portions.coalesce(self._tasks(_FEWEST_ROWS_PER_TREE_TASK)).select(
+        """One shuffle deals the rows by their hash to a number of partitions that follows from their count.
+
+        Learners draw their samples partition by partition and in row order. Both depend here on the rows alone,
+        so neither the layout of the input nor the size of the cluster changes a model.
+        """
+        values, target = array_of(self.table.numbers).alias("_values"), column(self.table.label).alias(TARGET)
+        rows = self.rows.select(values, target, FOLD)
+        shares = _in_shares(rows.withColumn("_hash", F.xxhash64(*rows.columns)), self._size)
+        tasks = math.ceil(max(math.sqrt(self._size / _FEWEST_ROWS_PER_TREE_TASK), self._size / _MOST_ROWS_PER_TASK, 1))
+        share = ["_hash", "_share", *rows.columns]
+        counted = shares.repartition(tasks, "_hash", "_share").groupBy(*share).agg(F.sum("_rows").alias("_rows"))
+        rest = F.expr(f"explode(sequence(_rows, 1, -{_MOST_COPIES_PER_ROW}))")
+        portions = counted.sortWithinPartitions(*share).withColumn("_rest", rest)
+        return portions.select(
             as_vector(F.col("_values"), len(self.table.numbers)),
             F.col(TARGET).alias(TARGET, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
             FOLD,
@@ -225,11 +231,28 @@ class TrainingSet:
         )
 
 
+def _in_shares(rows: DataFrame, size: int) -> DataFrame:
+    """Add ``_share`` and ``_rows``, so that a row with more copies than a task should get comes in several shares.
+
+    Which rows look heavy depends on a sample. One that is counted here without need still makes a single share.
+    """
+    single = rows.withColumns({"_share": F.lit(0).cast("long"), "_rows": F.lit(1).cast("long")})
+    heavy = hot_keys(rows, "_hash") if size > _MOST_ROWS_PER_TASK else []
+    if not heavy:
+        return single
+    is_heavy = F.xxhash64("_hash").isin(heavy)
+    counted = rows.where(is_heavy).groupBy(*rows.columns).agg(F.count("*").alias("_rows"))
+    shares = counted.withColumn("_share", F.expr(f"explode(sequence(0L, _rows - 1, {_MOST_ROWS_PER_TASK}))"))
+    shares = shares.withColumn("_rows", F.expr(f"least(_rows - _share, {_MOST_ROWS_PER_TASK})"))
+    return single.where(~is_heavy).unionByName(shares)
+
+
 def by_duration(classifier: str) -> int:
     """A sort key that starts the slowest fits first, so that none of them is left to run alone at the end."""
     return _SLOWEST_FIRST.index(classifier)
 
 
+@scratch_scope()
 def train(
     table: LabelledTable, classifier: str, seed: int = DEFAULT_SEED, weighted: bool | None = None, **params: Any
 ) -> Model:
@@ -237,6 +260,7 @@ def train(
     return TrainingSet(table, seed=seed).fit(Candidate(classifier, params, weighted))
 
 
+@scratch_scope()
 def train_all(
     table: LabelledTable,
     candidates: Mapping[str, Candidate],

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
@@ -6,7 +8,15 @@ from pyspark.sql import functions as F
 from tabselect.operators import inspection
 from tabselect.operators.models import VECTOR, load_model, predict_all, with_vector
 from tabselect.operators.sampling import with_fold
-from tabselect.operators.training import CLASSIFIERS, Candidate, model_input, standard_candidates, train, train_all
+from tabselect.operators.training import (
+    CLASSIFIERS,
+    Candidate,
+    TrainingSet,
+    model_input,
+    standard_candidates,
+    train,
+    train_all,
+)
 from tabselect.operators.validation import cross_validate, grid_search
 from tabselect.sources.tables import small_table
 from tests.comparison import assert_same_rows, keyed, pairwise_auc, values
@@ -147,6 +157,41 @@ def test_copies_count_as_rows_although_they_are_merged(spark, training):
         assert root.feature and (root.n_rows, root.n_positive) == (vectors.count(), vectors.where("y = 1").count())
 
 
+def test_partitions_grow_with_the_rows_and_divide_a_dominant_row(spark, monkeypatch):
+    monkeypatch.setattr("tabselect.operators.training._MOST_ROWS_PER_TASK", 1000)
+    monkeypatch.setattr("tabselect.operators.joins.HOT_ROWS", 200)
+    rows = spark.range(0, 30_000, 1, 1).selectExpr("if(id % 3 = 0, 0, id) AS x", "id % 3 = 1 AS y")
+    vectors = TrainingSet(model_input(rows, "y"))._vectors()
+    per_task = values(vectors.groupBy(F.spark_partition_id()).agg(F.sum("_copies").alias("rows")), "rows")
+    assert len(per_task) == 30 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(per_task) == 30_000 and max(per_task) < 4000
+
+
+def test_trees_and_forests_are_the_same_from_one_file_and_from_four(spark, held_out, tmp_path):
+    rows, scores = noisy_rows(spark, 3, 30_000).rows, []
+    for files in (1, 4):
+        rows.union(rows.where("y = 1")).repartition(files).write.parquet(str(tmp_path / str(files)))
+        stored = model_input(spark.read.parquet(str(tmp_path / str(files))), "y", "key")
+        fitted = train_all(stored, standard_candidates(["tree", "forest"]))
+        scores.append(sorted(predict_all(fitted, held_out.rows, ["key"]).collect()))
+    assert scores[0] == scores[1]
+
+
+def test_importances_are_shares_of_the_impurity_that_the_splits_remove(spark, models):
+    nodes, removed = keyed(inspection.tree_nodes(spark, models["tree"]), "node_id"), Counter()
+
+    def impurity(number: int) -> float:
+        return nodes[number].n_positive * (1 - nodes[number].n_positive / nodes[number].n_rows)
+
+    for number in (number for number in nodes if nodes[number].feature):
+        removed[nodes[number].feature] += impurity(number) - impurity(2 * number) - impurity(2 * number + 1)
+    found = inspection.feature_importances(spark, {name: models[name] for name in ("tree", "forest", "gbt")})
+    expected = {name: removed[name] / removed.total() for name in models["tree"].features}
+    assert keyed(found.where("classifier = 'tree'"), "feature", "importance") == pytest.approx(expected)
+    for _, rows in found.toPandas().sort_values("feature_rank").groupby("classifier"):
+        assert rows.importance.sum() == pytest.approx(1) and list(rows.feature)[2:] == ["code", "year"]
+
+
 def test_unknown_classifiers_and_features_are_refused(training):
     with pytest.raises(ValueError, match="must be one of"):
         Candidate("coin_toss")

@@ -6,6 +6,7 @@ The dictionaries are a distributed table, so a column may have any number of dis
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tabselect.functions.columns import array_of, column, each_value, name_at, quoted
 from tabselect.functions.execution import break_generated_code, computed_once
 from tabselect.operators.cleaning import fill_non_finite, fill_strings
+from tabselect.operators.joins import hot_keys, salted_join
 from tabselect.operators.ordering import running_totals
 from tabselect.operators.roles import LabelledTable, code_name
 from tabselect.sources import files
@@ -29,6 +31,7 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 Unseen = Literal["error", "skip", "keep"]
 
 _CODES_SCHEMA = "column_name string, category string, frequency bigint, code double"
+_ENTRIES_PER_SLOT = 3
 _ENTRY_OVERHEAD_BYTES = 96
 _SHORT_TEXT_BYTES = 128
 
@@ -106,11 +109,11 @@ class Codebook:
         if unseen not in get_args(Unseen):
             raise ValueError(f"unseen must be one of {', '.join(get_args(Unseen))}, not {unseen}")
         others = [quoted(name) for name in df.columns if name not in self.sizes]
+        source, codes = df, []
         if self.sizes:
             df = break_generated_code(df)
-        codes = []
         for name, size in self.sizes.items():
-            df, code = self._look_up(df, name)
+            df, code = self._look_up(df, name, source)
             refusal = F.raise_error(f"null or unseen category in column {name}")
             codes.append(F.coalesce(code, refusal if unseen == "error" else F.lit(size.entries)).alias(code_name(name)))
         encoded = df.select(*others, *codes)
@@ -128,47 +131,59 @@ class Codebook:
         return category_frequencies(df, self.columns).join(self.table, ["column_name", "category"], "left_anti")
 
     @cached_property
-    def _short_lists(self) -> dict[str, str]:
-        """For each column with few values, those values in order of their codes, as a JSON array."""
-        short = [
-            name
+    def _short_lookups(self) -> dict[str, Column]:
+        """For each column with few values, an expression for its code that needs no join."""
+        entries = {
+            name: []
             for name, size in self.sizes.items()
             if size.entries <= INLINE_ENTRIES and size.text_bytes <= INLINE_ENTRIES * _SHORT_TEXT_BYTES
-        ]
-        lists = self.table.where(F.col("column_name").isin(short)).groupBy("column_name")
-        in_order = F.expr("to_json(sort_array(collect_list(struct(code, category))).category)")
-        return dict.fromkeys(short, "[]") | dict(lists.agg(in_order).collect() if short else ())
+        }
+        short = self.table.where(F.col("column_name").isin(list(entries)))
+        for name, *entry in short.select("column_name", "code", "category", F.hash("category")).collect():
+            entries[name].append(entry)
+        return {name: _hash_table_lookup(column(name), own) for name, own in entries.items()}
 
-    def _look_up(self, df: DataFrame, name: str) -> tuple[DataFrame, Column]:
+    def _look_up(self, df: DataFrame, name: str, source: DataFrame) -> tuple[DataFrame, Column]:
         """The rows with whatever must be joined to them, and the column's code, which is null for a miss.
 
-        A short dictionary is searched in place, frequent values first. A longer one is broadcast if it fits its
-        share of ``BROADCAST_BYTES``. Beyond that, only its most frequent values are, and the rest is joined by
-        shuffle. Rows that already have their code are spread out there, so a dominant value burdens no one task.
-        A value that dominates the rows without being in the broadcast is left to Spark's adaptive skew join.
+        A short dictionary is a hash table within the plan. A longer one is broadcast if it fits its share of
+        ``BROADCAST_BYTES``. Beyond that, only its most frequent values are, and the rest is joined by shuffle.
+        That spreads the rows that already have their code, and those of any value that is hot in ``source``.
         """
-        if name in self._short_lists:
-            place = F.array_position(F.from_json(F.lit(self._short_lists[name]), "array<string>"), column(name))
-            # A miss has place 0. Unlike a conditional, this form makes Spark search only once.
-            return df, F.try_divide(place - 1, F.sign(place))
+        if name in self._short_lookups:
+            return df, self._short_lookups[name]
 
-        def join(rows: DataFrame, key: Column, entries: DataFrame) -> tuple[DataFrame, Column]:
-            value, code = (f"_{part}{len(rows.columns)}" for part in ("value", "code"))
-            return rows.join(entries.toDF(value, code), key == F.col(value), "left"), F.col(code)
-
-        size, budget = self.sizes[name], BROADCAST_BYTES // (len(self.sizes) - len(self._short_lists))
+        value, code, rare_code = (f"_{part}{len(df.columns)}" for part in ("value", "code", "rare_code"))
+        size, budget = self.sizes[name], BROADCAST_BYTES // (len(self.sizes) - len(self._short_lookups))
         dictionary = self.table.where(F.col("column_name") == name).select("category", "code")
+
+        def with_broadcast(entries: DataFrame) -> DataFrame:
+            return df.join(F.broadcast(entries.toDF(value, code)), column(name) == F.col(value), "left")
+
         if size.entries * _ENTRY_OVERHEAD_BYTES + 2 * size.text_bytes <= budget:
-            return join(df, column(name), F.broadcast(dictionary))
+            return with_broadcast(dictionary), F.col(code)
 
         room = budget // (_ENTRY_OVERHEAD_BYTES + 2 * _SHORT_TEXT_BYTES)
         frequent = (F.col("code") < room) & (F.octet_length("category") <= _SHORT_TEXT_BYTES)
-        df, frequent_code = join(df, column(name), F.broadcast(dictionary.where(frequent)))
-        wanted = F.when(frequent_code.isNull(), F.concat(F.lit("="), column(name)))
-        df = df.withColumn("_wanted", F.coalesce(wanted, F.spark_partition_id().cast("string")))
-        rare = dictionary.where(~frequent).select(F.concat(F.lit("="), "category"), "code")
-        df, rare_code = join(df, F.col("_wanted"), rare)
-        return df, F.coalesce(frequent_code, rare_code)
+        wanted = with_broadcast(dictionary.where(frequent)).withColumn(value, F.when(F.isnull(code), column(name)))
+        hot = [] if source.isStreaming else hot_keys(source, name)
+        joined = salted_join(wanted, dictionary.where(~frequent).toDF(value, rare_code), value, "left", hot)
+        return joined, F.coalesce(code, rare_code)
+
+
+def _hash_table_lookup(value: Column, entries: Sequence[tuple[float, str, int]]) -> Column:
+    """The code of a value among entries of code, category and hash. Only the few with the same slot are compared."""
+    slots = len(entries) // _ENTRIES_PER_SLOT + 1
+    # A miss has place 0, where every slot's codes hold a null.
+    categories, codes = [[] for _ in range(slots)], [[None] for _ in range(slots)]
+    for code, category, digest in sorted(entries):
+        categories[digest % slots].append(category)
+        codes[digest % slots].append(code)
+
+    def in_slot(table: list, kind: str) -> Column:
+        return F.from_json(F.lit(json.dumps(table)), f"array<array<{kind}>>")[F.pmod(F.hash(value), F.lit(slots))]
+
+    return in_slot(codes, "double")[F.array_position(in_slot(categories, "string"), value)]
 
 
 @dataclass(frozen=True)
@@ -193,9 +208,10 @@ class Encoder:
     def load(cls, spark: SparkSession, path: str) -> Encoder:
         return cls(tuple(files.read_json(spark, files.join(path, "_features.json"))), Codebook.load(spark, path))
 
-    def fill(self, df: DataFrame) -> DataFrame:
-        """Fill the missing values of another table as ``LabelledTable`` filled those of the fitted one."""
-        return fill_non_finite(fill_strings(df, columns=self.codebook.columns), self._numbers)
+    def fill(self, df: DataFrame, categories: bool = True) -> DataFrame:
+        """Fill the missing numbers, and ``categories``, of another table as ``LabelledTable`` filled the fitted one."""
+        filled = fill_strings(df, columns=self.codebook.columns) if categories else df
+        return fill_non_finite(filled, self._numbers)
 
     def columns(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns, then one numeric column per feature. Unknown categories share an extra code."""

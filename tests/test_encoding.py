@@ -1,11 +1,12 @@
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
-from tabselect.operators import encoding, ordering
+from tabselect.operators import encoding, joins, ordering
 from tabselect.operators.encoding import Codebook, Encoder, index_strings, slice_features
 from tabselect.plans.encoding import encode_strictly, store_encoder
 from tabselect.sources.tables import small_table
@@ -88,21 +89,31 @@ def test_dictionaries_of_any_size_give_the_same_codes(
     expected = [(key, *(book.get(text, float(len(book))) for book, text in zip(books, texts))) for key, *texts in rows]
     assert_same_rows(encoded.collect(), expected)
     plan = executed_plan(encoded)
-    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin [_wanted")) == (broadcasts, shuffles)
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin [_value")) == (broadcasts, shuffles)
 
 
-def test_a_dominant_value_outside_the_broadcast_is_split_by_the_skew_join(spark, monkeypatch):
+@pytest.mark.parametrize("dominant", ["new", "999", "long" * 100], ids=["unseen", "rare in training", "long"])
+def test_a_dominant_value_outside_the_broadcast_is_spread_without_the_skew_join(spark, monkeypatch, dominant):
     monkeypatch.setattr(encoding, "INLINE_ENTRIES", 10)
     monkeypatch.setattr(encoding, "BROADCAST_BYTES", 8000)
+    monkeypatch.setattr(joins, "HOT_ROWS", 1000)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 10_000)
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 10_000)
-    codebook = Codebook.fit(session.range(1000).selectExpr("string(id) AS name"), ["name"])
-    later = session.range(0, 50_000, 1, 8).selectExpr("id", "if(id < 500, string(id), 'new') AS name")
-    encoded = codebook.encode(later, "keep")
-    assert values(encoded, "name_index").count(1000) == 49_500
-    assert "skew=true" in executed_plan(encoded)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    names = [*map(str, range(1000)), "long" * 100]
+    codebook = Codebook.fit(small_table(session, zip(names), "name string"), ["name"])
+    later = session.range(0, 50_000, 1, 8).selectExpr(f"if(id < 500, string(id), '{dominant}') AS name")
+    placed = codebook.encode(later, "keep").groupBy(F.spark_partition_id(), "name_index").count().collect()
+    per_task = [count for _, code, count in placed if code == codes_by_counting(names).get(dominant, len(names))]
+    assert sum(per_task) == 49_500 and max(per_task) <= 25_000
+
+
+def test_a_value_is_compared_with_only_a_few_entries_of_a_long_inline_dictionary(spark):
+    names = spark.range(encoding.INLINE_ENTRIES).selectExpr("concat('name', id) AS name")
+    encoded = Codebook.fit(names, ["name"]).encode(names)
+    assert sorted(values(encoded, "name_index")) == list(range(encoding.INLINE_ENTRIES))
+    slots = re.findall(r"\[name[^]]*\]", executed_plan(encoded))
+    assert len(slots) > 500 and max(slot.count("name") for slot in slots) < 16
 
 
 def test_a_stored_encoder_gives_the_same_vectors_on_raw_rows(spark, mini_flights, mini_table, tmp_path):

@@ -5,6 +5,8 @@ surplus, and a field that is empty or not of its column's type becomes null. No
 it is blank. Subfolders are included, and large files are read in parallel pieces.
 """
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -16,6 +18,7 @@ from tabselect.sources.scratch import materialize
 from tabselect.sources.tables import CSV_DIALECT, small_table
 
 _HEADER_LINE = 1
+_TITLE = "header"
 _FILE_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
 
@@ -47,8 +50,12 @@ def infer_schema(spark: SparkSession, path: str) -> StructType:
     """Column names from the header, ``_c<position>`` where it is blank, and types from every data line.
 
     A column gets the narrowest type that all its non-empty fields fit, so one misfit makes it a string.
+    A name that the header repeats is made unique by its position; the field's metadata keeps it as written.
     """
-    text = spark.read.options(**_FILE_OPTIONS).csv(path)
+    header = spark.read.options(**_FILE_OPTIONS).csv(path, header=False).first() or ()
+    titles = [title or f"_c{position}" for position, title in enumerate(header)]
+    by_position = StructType([StructField(f"_c{position}", StringType()) for position in range(len(titles))])
+    text = spark.read.options(**_FILE_OPTIONS).csv(path, by_position)
     ranges = (
         text.select(each_value(text.columns, "string"))
         .where("value IS NOT NULL")
@@ -57,13 +64,29 @@ def infer_schema(spark: SparkSession, path: str) -> StructType:
         .agg(F.min("narrowest"), F.max("narrowest"))
     )
     types = {position: parsing.common_type(lowest, highest) for position, lowest, highest in ranges.collect()}
-    fields = (f"{quoted(name)} {types.get(position, 'string')}" for position, name in enumerate(text.columns))
-    return StructType.fromDDL(", ".join(fields))
+    kinds = ", ".join(f"{name} {types.get(position, 'string')}" for position, name in enumerate(text.columns))
+    fields = zip(_distinct_names(titles), StructType.fromDDL(kinds), titles)
+    return StructType([StructField(name, kind.dataType, metadata={_TITLE: title}) for name, kind, title in fields])
+
+
+def _distinct_names(titles: list[str]) -> list[str]:
+    times = Counter(title.lower() for title in titles)
+    names, taken = [], set(times)
+    for position, name in enumerate(titles):
+        if times[name.lower()] > 1:
+            while name.lower() in taken:
+                name += str(position)
+            taken.add(name.lower())
+        names.append(name)
+    return names
 
 
 def describe_schema(spark: SparkSession, schema: StructType) -> DataFrame:
-    """The schema as a table with one row per column."""
-    rows = [(position, field.name, field.dataType.simpleString()) for position, field in enumerate(schema)]
+    """The schema as a table with one row per column, named as in the header that it was inferred from."""
+    rows = [
+        (position, field.metadata.get(_TITLE, field.name), field.dataType.simpleString())
+        for position, field in enumerate(schema)
+    ]
     return small_table(spark, rows, "column_position int, column_name string, column_type string")
 
 

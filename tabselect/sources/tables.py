@@ -3,8 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,17 +19,23 @@ WRITTEN_CSV = {**CSV_DIALECT, "header": "true", "multiLine": "true", "lineSep":
 _SCHEMA_FILE = "_schema.json"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read a CSV file or a folder of them, each with a header.
 
     A folder made by ``write_csv`` comes back with the types it was written with. Any other input takes
-    its types from ``schema``, or has them inferred in an extra pass.
+    its types from ``schema``, or has them inferred in an extra pass. There, a record with too few or too many
+    fields fails the read. So does a line break within quotes, unless ``multi_line`` allows it, at the price that
+    each file is read by a single task.
     """
     schema_file = files.join(path, _SCHEMA_FILE)
     if files.is_folder(spark, path) and files.exists(spark, schema_file):
         schema = schema or StructType.fromJson(files.read_json(spark, schema_file))
         return spark.read.options(**WRITTEN_CSV).csv(files.verbatim(path), schema)
-    return spark.read.options(**CSV_DIALECT).csv(path, schema, header=True, inferSchema=schema is None)
+    # A parser that skips unwanted columns does not count a record's fields.
+    reader = spark.read.options(**CSV_DIALECT, mode="FAILFAST", columnPruning=False, multiLine=multi_line)
+    return reader.csv(path, schema, header=True, inferSchema=schema is None)
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
@@ -54,11 +59,6 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(files.verbatim(path))
 
 
-def parquet_address() -> Column:
-    """For rows read straight from Parquet, their file and place in it, however the scan is cut into tasks."""
-    return F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
-
-
 def write_feature_list(spark: SparkSession, names: Sequence[str], path: str) -> None:
     """Write feature names, one per line and in order, as a new folder with one text file."""
     lines = [("\n".join(names),)] if names else []

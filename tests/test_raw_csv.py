@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tabselect.functions import parsing
 from tabselect.plans.cleaning import clean_csv_files, quarantine_faulty_lines
-from tabselect.sources.raw_csv import check_lines, infer_schema, read_lines
+from tabselect.sources.raw_csv import check_lines, describe_schema, infer_schema, read_lines, read_raw_csv
 from tabselect.sources.tables import read_csv, small_table
 from tests.comparison import assert_same_rows, values
 
@@ -94,6 +94,14 @@ def test_one_misfit_in_any_file_decides_a_type(spark, tmp_path):
     )
 
 
+def test_repeated_header_names_are_reported_as_written_and_read_under_distinct_ones(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,A,b,b,,a0\n1,x,2.5,true,3,4\n")
+    schema = infer_schema(spark, str(tmp_path))
+    assert values(describe_schema(spark, schema), "column_name") == ["a", "A", "b", "b", "_c4", "a0"]
+    expected = {"a00": 1, "A1": "x", "b2": 2.5, "b3": True, "_c4": 3, "a0": 4}
+    assert read_raw_csv(spark, str(tmp_path)).first().asDict() == expected
+
+
 def test_every_data_line_is_either_sound_or_quarantined(spark, exports, tmp_path):
     lines = read_lines(spark, f"{exports}/a.csv")
     sound, faulty = quarantine_faulty_lines(lines, StructType.fromDDL(SCHEMA), str(tmp_path / "checked"))

@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tabselect.concurrency import run_together
 from tabselect.plans.stages import Stages
 from tabselect.sources import scratch
 from tabselect.sources.results import publish, publish_each, read_published
 from tabselect.sources.tables import read_csv, read_feature_list, small_table, write_csv, write_feature_list
-from tests.comparison import assert_same_rows, keyed
+from tests.comparison import assert_same_rows, keyed, scratch_files
 
 AWKWARD_TEXTS = ["", None, " padded ", "007", 'a,"b"\\', "two\nlines", "carriage\r\nreturn", "#first", "é", "NA"]
 
@@ -31,6 +32,14 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, original.collect()))
 
 
+def test_a_quoted_line_break_in_a_foreign_file_is_read_whole_or_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,note,y\n1,"two\nlines",true\n2,plain,false\n')
+    whole = read_csv(spark, str(tmp_path), multi_line=True)
+    assert_same_rows(whole.collect(), [(1, "two\nlines", True), (2, "plain", False)])
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv(spark, str(tmp_path)).select("id").collect()
+
+
 def test_an_existing_csv_folder_is_not_overwritten(spark, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         write_csv(spark.range(1), str(tmp_path))
@@ -84,6 +93,16 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_what_it_and_its_threads_made_and_nothing_else_even_after_a_failure(spark):
+    kept = scratch.materialize(spark.range(5))
+    before = scratch_files(spark)
+    with pytest.raises(InterruptedError), scratch.scratch_scope():
+        run_together(spark, [lambda: scratch.materialize(spark.range(5)), lambda: scratch.checkpoint(kept)])
+        assert scratch_files(spark) > before
+        raise InterruptedError
+    assert scratch_files(spark) == before and kept.count() == 5
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

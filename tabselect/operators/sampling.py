@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabselect.functions import draws
-from tabselect.functions.columns import column, quoted, require_unused
+from tabselect.functions.columns import column, quoted, require_unused, unused_name
 from tabselect.functions.draws import DEFAULT_SEED
 from tabselect.functions.execution import computed_once
 from tabselect.operators.cleaning import encode_label
+from tabselect.operators.joins import fits_broadcast
 from tabselect.operators.roles import class_rows
 from tabselect.sources.scratch import materialize
 
@@ -141,31 +142,33 @@ class Sample:
 
 
 class Tally:
-    """The distinct rows of a table with their number of ``input_rows``, stored, ready to draw samples from.
+    """The distinct rows of a table with their number of ``input_rows``, ready to draw samples from.
 
     Equal rows hash alike, yet each must be drawn independently. Counting them settles that in one shuffle,
     which tasks shrink beforehand, so even a record that makes up most of the table arrives as a few rows.
+
+    Rows that meet ``in_place`` are spared that shuffle if their record occurs only once, which a count of the keys
+    alone tells. When too many records repeat to be broadcast, all rows are shuffled. The draws are the same.
     """
 
-    def __init__(self, df: DataFrame, key: str | None = None):
+    def __init__(self, df: DataFrame, key: str | None = None, in_place: Column | None = None):
         require_unused(df, ["input_rows", "copies", "train_copies", "test_copies"])
         self._columns = tuple(df.columns)
         self._identity = _identity(df, key)
-        self._groups = materialize(df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("input_rows")))
+        to_count, single = (df, None) if in_place is None else _apart_from_repeats(df, self._identity, in_place)
+        self._groups = materialize(to_count.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("input_rows")))
+        if single is not None:
+            self._groups = self._groups.unionByName(single.withColumn("input_rows", F.lit(1).cast("bigint")))
 
     def resample(self, fraction: float, seed: int = DEFAULT_SEED) -> Sample:
         """Draw each row a Poisson number of times with mean ``fraction``, which may exceed 1."""
         rows, largest = self._measure()
         return self._draw(F.lit(True), fraction, seed, largest, rows * max(fraction, 1))
 
-    def oversample(self, label: str, seed: int = DEFAULT_SEED, among: Column | None = None) -> Sample:
-        """Replace class 1 by a draw with replacement as large as class 0, and keep every other row once.
-
-        With ``among``, only the rows that meet this condition are counted and drawn.
-        """
-        among = F.lit(True) if among is None else among
-        positive = among & (column(label) == 1)
-        rows, largest, positives, negatives = self._measure(positive, among & (column(label) == 0))
+    def oversample(self, label: str, seed: int = DEFAULT_SEED) -> Sample:
+        """Replace class 1 by a draw with replacement as large as class 0, and keep every other row once."""
+        positive = column(label) == 1
+        rows, largest, positives, negatives = self._measure(positive, column(label) == 0)
         if not positives:
             _report_no_positives(label)
         return self._draw(positive, negatives / positives if positives else 1.0, seed, largest, rows + negatives)
@@ -198,6 +201,18 @@ class Tally:
         return Sample(portions.withColumn("copies", F.when(drawn, copies).otherwise(trials)), self._columns, divided)
 
 
+def _apart_from_repeats(df: DataFrame, identity: Column, wanted: Column) -> tuple[DataFrame, DataFrame | None]:
+    """The other rows, and those that are ``wanted`` and alone in their record, if these can be told in place."""
+    record, times = unused_name("record", df), unused_name("times", df)
+    identified = df.withColumn(record, computed_once(F.xxhash64(identity)))
+    repeats = materialize(identified.groupBy(record).agg(F.count("*").alias(times)).where(F.col(times) > 1))
+    if not fits_broadcast(repeats):
+        return df, None
+    marked = identified.join(F.broadcast(repeats), record, "left")
+    is_single = F.col(times).isNull() & wanted.eqNullSafe(True)
+    return marked.where(~is_single).drop(record, times), marked.where(is_single).drop(record, times)
+
+
 def _trials(fraction: float) -> tuple[int, float]:
     """How many trials make up a row's copies, and the mean of each."""
     if fraction < 0:
@@ -232,19 +247,11 @@ def _report_no_positives(label: str) -> None:
 
 
 def resample(df: DataFrame, fraction: float, key: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A sample with replacement, one row per copy, about ``fraction`` times as large as the table."""
-    return Tally(df, key).resample(fraction, seed).rows()
-
-
-def resample_in_place(df: DataFrame, address: Column, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Like ``resample``, but in one pass without a shuffle, given an ``address`` that differs even between equal rows.
+    """A sample with replacement, one row per copy, about ``fraction`` times as large as the table.
 
-    A unique key will do, or ``parquet_address``. Each task writes the copies of its own rows, so a fraction
-    in the thousands is better left to ``resample``.
+    Only the rows of repeated records are shuffled, or all rows if each has too many copies for its task to write.
     """
-    trials, mean = _trials(fraction)
-    copies = draws.poisson_total(_seeded(address, seed), F.lit(0), F.lit(trials), mean)
-    return _repeat(df, copies)
+    return Tally(df, key, in_place=F.lit(True)).resample(fraction, seed).rows()
 
 
 def oversample(df: DataFrame, label: str, key: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -257,7 +264,8 @@ def oversample(df: DataFrame, label: str, key: str | None = None, seed: int = DE
     if ratio is None:
         _report_no_positives(label)
         return labelled
-    return class_rows(labelled, label, 0).union(resample(class_rows(labelled, label, 1), ratio, key, seed))
+    drawn = Tally(class_rows(labelled, label, 1), key).resample(ratio, seed)
+    return class_rows(labelled, label, 0).union(drawn.rows())
 
 
 def count_copies(by: Sequence[str], **tables: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tabselect.plans.splitting import split_job
 from tabselect.queries import sql_parts as sql
 from tabselect.queries.inputs import examples, labelled_flights, read_table
 from tabselect.sources.scratch import scratch_path
-from tabselect.sources.tables import parquet_address, write_parquet
+from tabselect.sources.tables import write_parquet
 
 BOOTSTRAP_FRACTION = 1.5
 
@@ -20,7 +20,7 @@ BOOTSTRAP_FRACTION = 1.5
 def _split_fixed_set(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     features = FEATURE_SETS[name]
     flights = labelled_flights(spark, data_dir)
-    summary = split_job(flights, {name: features}, scratch_path(spark, "split"), oversample_first=True)
+    summary = split_job(flights, {name: features}, scratch_path(spark, "split"), oversample_first=True).summary()
     return summary.select(FLIGHT_KEY, *features, LABEL, "input_rows", "train_copies", "test_copies")
 
 
@@ -38,7 +38,7 @@ def split_ranked_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oversample and split the features that the Fisher and mean absolute difference rankings put first."""
     flights = labelled_flights(spark, data_dir)
     chosen = choose_features(flights, {name: SELECTOR_SIZES[name] for name in ("fisher", "mad")})
-    summary = split_job(flights, chosen, scratch_path(spark, "split"), oversample_first=True)
+    summary = split_job(flights, chosen, scratch_path(spark, "split"), oversample_first=True).summary()
     sets = [
         F.struct(F.lit(name).alias("feature_set"), array_of(features).alias("features"))
         for name, features in chosen.items()
@@ -51,14 +51,14 @@ def split_ranked_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split first, then learn the codes and oversample on the training side only."""
     flights = labelled_flights(spark, data_dir)
-    summary = split_job(flights, {"correlation": CORRELATION_FEATURES}, scratch_path(spark, "split"))
+    summary = split_job(flights, {"correlation": CORRELATION_FEATURES}, scratch_path(spark, "split")).summary()
     return summary.select(FLIGHT_KEY, "side", *CORRELATION_FEATURES, LABEL, "input_rows", "copies")
 
 
 def resample_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sample with replacement that is half again as large as the table. Shows each flight's copies."""
     flights = read_table(spark, data_dir, "flights")
-    sample = sampling.resample_in_place(flights, F.struct(FLIGHT_KEY, parquet_address()), BOOTSTRAP_FRACTION)
+    sample = sampling.resample(flights, BOOTSTRAP_FRACTION, FLIGHT_KEY)
     stored = write_parquet(sample, scratch_path(spark, "sample"))
     return sampling.count_copies([FLIGHT_KEY], input_rows=flights, copies=stored)
 

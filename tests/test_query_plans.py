@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from tabselect.flights import CORRELATION_FEATURES
+from tabselect.plans.splitting import oversample_then_split, split_then_oversample
 from tabselect.queries import encoding, evaluation, models, profiling, sampling, selection, statistics
+from tabselect.queries.inputs import labelled_flights
 from tests.comparison import executed_plan
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -62,6 +65,16 @@ def test_results_with_a_row_per_input_row_need_no_shuffle(plan_of, query):
     assert "Exchange" not in plan_of(query)
 
 
+@pytest.mark.parametrize("prepare", [oversample_then_split, split_then_oversample])
+def test_a_split_reads_the_majority_class_from_its_source_without_a_shuffle(plan_of, prepare):
+    def both_sides(spark, data_dir):
+        pair = prepare(labelled_flights(spark, data_dir), CORRELATION_FEATURES)
+        return pair.train.union(pair.test)
+
+    plan = plan_of(both_sides)
+    assert "flights.parquet" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_unusable_predictions_are_filtered_in_the_scan(plan_of):
     assert re.search(r"PushedFilters: \[In\(cancelled, .*In\(prediction, ", plan_of(evaluation.classification_metrics))
 

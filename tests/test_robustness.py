@@ -3,26 +3,12 @@
 import re
 from pathlib import Path
 
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
-
 from tabselect.operators.correlation import feature_correlations
 from tabselect.operators.roles import LabelledTable
 from tabselect.plans.splitting import split_job
 from tabselect.plans.study import Study, run_study
 from tabselect.sources.tables import read_csv
-from tests.comparison import assert_same_rows
-
-
-def failing_once(df: DataFrame) -> DataFrame:
-    """The same rows, but the first attempt of every task dies after it has passed them on."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("lost on purpose")
-
-    return df.mapInArrow(pass_on, df.schema)
+from tests.comparison import assert_same_rows, failing_once
 
 
 def test_retried_tasks_change_no_result(spark, tmp_path):
@@ -31,7 +17,7 @@ def test_retried_tasks_change_no_result(spark, tmp_path):
     outcomes = []
     for name, df in (("steady", rows), ("failing", failing_once(rows))):
         table, output = LabelledTable.of(df, "y", "key"), tmp_path / name
-        summary = split_job(table, {"all": table.features}, str(output), oversample_first=True)
+        summary = split_job(table, {"all": table.features}, str(output), oversample_first=True).summary()
         outcomes.append([summary, read_csv(spark, str(output / "all" / "train")), feature_correlations(table)])
     for steady, failing in zip(*outcomes):
         assert_same_rows(failing.collect(), steady.collect())
@@ -53,6 +39,6 @@ def test_a_study_of_a_wide_table_without_a_key_and_with_awkward_names(spark, tmp
 
 
 def test_the_example_in_the_readme_runs(spark, data_dir, capsys):
-    (example,) = re.findall(r"```python\n(.*?)```", (Path(__file__).parents[1] / "README.md").read_text(), re.DOTALL)
+    example, *_ = re.findall(r"```python\n(.*?)```", (Path(__file__).parents[1] / "README.md").read_text(), re.DOTALL)
     exec(example.replace("flights.parquet", f"{data_dir('sf0.001')}/flights.parquet"), {"spark": spark})
     assert "f1_score" in capsys.readouterr().out

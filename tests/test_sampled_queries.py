@@ -81,6 +81,13 @@ def test_the_bootstrap_sample_is_half_again_as_large(spark, tables):
     assert abs(result.copies.sum() - size) <= 5 * sqrt(size)
 
 
+def test_the_bootstrap_sample_is_the_same_from_rewritten_files(spark, data_dir, tmp_path):
+    flights = spark.read.parquet(f"{data_dir('sf0.001')}/flights.parquet")
+    flights.repartition(3).write.parquet(str(tmp_path / "flights.parquet"), compression="gzip")
+    samples = (sampling.resample_flights(spark, folder).collect() for folder in (data_dir("sf0.001"), str(tmp_path)))
+    assert_same_rows(*samples)
+
+
 def test_the_oversampled_table_is_balanced(spark, tables):
     result, exact = by_flight(sampling.oversample_cancelled(spark, tables)), ["cancelled", "input_rows"]
     assert (result[exact] == encoded_flights(tables)[exact]).all(axis=None)

@@ -4,11 +4,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tabselect.operators import sampling
+from tabselect.operators import joins, sampling
 from tabselect.operators.cleaning import sanitize
 from tabselect.operators.sampling import Tally
-from tabselect.sources.tables import parquet_address
-from tests.comparison import assert_same_rows, executed_plan, keyed, values
+from tests.comparison import assert_same_rows, keyed, values
 
 
 def near(count: int, expected: float) -> bool:
@@ -76,17 +75,18 @@ def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark, key):
     assert sample(df, 1) == sample(df.orderBy(F.desc("key")).repartition(3), 1) != sample(df, 2)
 
 
-def test_stored_rows_are_drawn_independently_in_place_however_the_scan_is_cut(spark, tmp_path):
-    path = str(tmp_path / "table")
-    spark.range(0, 20_000, 1, 2).selectExpr("id % 10000 AS key").write.option("parquet.block.size", 4096).parquet(path)
-    small_tasks = spark.newSession()
-    small_tasks.conf.set("spark.sql.files.maxPartitionBytes", 8192)
-    scans = (session.read.parquet(path) for session in (spark, small_tasks))
-    whole, cut = (sampling.resample_in_place(scan, parquet_address(), 0.5) for scan in scans)
-    copies = Counter(values(whole, "key"))
-    assert copies == Counter(values(cut, "key"))
-    assert near(list(copies.values()).count(1), 10_000 / math.e)
-    assert "Exchange" not in executed_plan(whole)
+@pytest.mark.parametrize("key", ["key", None])
+def test_only_repeats_and_drawn_rows_are_shuffled_and_the_draws_are_those_of_a_full_tally(spark, monkeypatch, key):
+    df = spark.range(3000).selectExpr("nullif(id % 2900, 5) AS key", "int(id % 2900 % 20 = 0) AS y")
+    expected = Tally(df, key).oversample("y").split().summary().collect()
+    stored, materialize = [], sampling.materialize
+    monkeypatch.setattr(sampling, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    for broadcast_bytes, shuffled in ((joins.BROADCAST_BYTES, 240), (0, 2900)):
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+        sample = Tally(df, key, in_place=F.col("y") == 0).oversample("y").split()
+        assert stored[-1].count() == shuffled
+        assert_same_rows(sample.summary().collect(), expected)
+    assert any(row.y == 0 and row.train_copies == row.test_copies == 1 for row in expected)
 
 
 def test_a_record_that_dominates_the_table_is_drawn_in_full_and_spread_over_tasks(spark):

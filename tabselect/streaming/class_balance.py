@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -13,11 +13,16 @@ from tabselect.functions.columns import column
 from tabselect.functions.times import epoch_micros
 from tabselect.operators.cleaning import encode_label
 from tabselect.operators.sampling import balance_ratios
+from tabselect.sources import files
 from tabselect.sources.results import publish
+from tabselect.sources.shipping import ship_library
 from tabselect.streaming import runtime
 
-# Records share a state entry with their neighbours, at most 2**8 of them, so that Python works on arrays.
-_BLOCK_BITS = 8
+STATE_BUCKETS = 256
+
+# Runs of 2**8 consecutive keys share a bucket, so that a batch of new records touches few buckets.
+_RUN_BITS = 8
+_BUCKETS_FILE = "_state_buckets.json"
 _NO_DAY = -(2**31)
 _REPORT = np.dtype([("record", "<i8"), ("sent", "<i8"), ("message", "<i8"), ("day", "<i4"), ("positive", "i1")])
 
@@ -32,12 +37,18 @@ def track_daily_balance(
     message_key: str,
     sent_at: str,
     interval: str | None = None,
+    buckets: int = STATE_BUCKETS,
 ) -> StreamingQuery:
     """After each batch, publish ``positives``, ``negatives`` and their ratios per ``day`` as CSV.
 
     Each record counts once, as its message with the latest ``sent_at``, then the highest ``message_key``,
-    states it. Both keys are integers. A batch costs in proportion to its own size, not to the history.
+    states it. Both keys are integers.
+
+    The newest reports are kept in ``buckets`` arrays, at 29 bytes a record. A batch makes one call into Python for
+    each bucket that it touches, however its keys are scattered. Allow one bucket per 50,000 records that the job
+    will ever see. Like the number of shuffle partitions, the value of the first start stays.
     """
+    buckets = _as_first_started(messages.sparkSession, output, buckets)
     reports = encode_label(messages, label).select(
         column(record_key).cast("bigint").alias("record"),
         epoch_micros(messages, sent_at).alias("sent"),
@@ -45,7 +56,7 @@ def track_daily_balance(
         F.coalesce(F.unix_date(column(day)), F.lit(_NO_DAY)).alias("day"),
         column(label).alias("positive"),
     )
-    changes = _count_changes(runtime.thin_out(reports, "record", newest=["sent", "message"]))
+    changes = _count_changes(runtime.thin_out(reports, "record", newest=["sent", "message"]), buckets)
     totals = changes.groupBy("day").agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
 
     def publish_days(counts: DataFrame) -> None:
@@ -57,20 +68,36 @@ def track_daily_balance(
         return runtime.start(runtime.publishing(totals, "complete", publish_days), output, interval)
 
 
-def _count_changes(reports: DataFrame) -> DataFrame:
+def _as_first_started(spark: SparkSession, output: str, buckets: int) -> int:
+    path = files.join(output, _BUCKETS_FILE)
+    if not files.exists(spark, path):
+        if files.exists(spark, runtime.checkpoint_folder(output)):
+            raise ValueError(f"{output} holds state in an unknown number of buckets; choose another output")
+        files.write_json(spark, path, buckets)
+    return files.read_json(spark, path)
+
+
+def _newest(*reports: np.ndarray) -> np.ndarray:
+    merged = np.concatenate(reports)
+    merged = merged[np.lexsort((merged["message"], merged["sent"], merged["record"]))]
+    return merged[np.append(merged["record"][1:] != merged["record"][:-1], True)]
+
+
+def _count_changes(reports: DataFrame, buckets: int) -> DataFrame:
     """For each report that becomes its record's newest: +1 on its day and class, and -1 for the one it displaces."""
+    ship_library(reports.sparkSession)
 
-    def update_block(_block: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = np.frombuffer(state.get[0] if state.exists else b"", _REPORT)
-        after = before
+    def update_bucket(_bucket: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = np.frombuffer(state.get[0] if state.exists else b"", _REPORT)
+        arrived = known[:0]
         for chunk in chunks:
-            arrived = np.rec.fromarrays([chunk[name].to_numpy() for name in _REPORT.names], dtype=_REPORT)
-            merged = np.concatenate([after, arrived])
-            merged = merged[np.lexsort((merged["message"], merged["sent"], merged["record"]))]
-            after = merged[np.append(merged["record"][1:] != merged["record"][:-1], True)]
-        state.update((after.tobytes(),))
+            arrived = _newest(arrived, np.rec.fromarrays([chunk[name].to_numpy() for name in _REPORT.names], _REPORT))
+        is_restated = np.isin(known["record"], arrived["record"])
+        before = known[is_restated]
+        after = _newest(before, arrived)
+        state.update((known[~is_restated].tobytes() + after.tobytes(),))
 
-        # Everything is counted anew and everything old withdrawn; unchanged records cancel out.
+        # A record whose newest report stays the same is counted anew and withdrawn, which cancels out.
         both = np.concatenate([after, before])
         signs = np.repeat([1, -1], [len(after), len(before)])
         days, places = np.unique(both["day"], return_inverse=True)
@@ -79,9 +106,9 @@ def _count_changes(reports: DataFrame) -> DataFrame:
         changed = counts.any(axis=1)
         yield pd.DataFrame({"day": days[changed], "positives": counts[changed, 1], "negatives": counts[changed, 0]})
 
-    blocks = reports.withColumn("block", F.shiftright("record", _BLOCK_BITS)).groupBy("block")
-    return blocks.applyInPandasWithState(
-        update_block,
+    bucketed = reports.withColumn("bucket", F.pmod(F.xxhash64(F.shiftright("record", _RUN_BITS)), F.lit(buckets)))
+    return bucketed.groupBy("bucket").applyInPandasWithState(
+        update_bucket,
         outputStructType="day int, positives bigint, negatives bigint",
         stateStructType="reports binary",
         outputMode="append",

@@ -37,10 +37,15 @@ def result_folder(output: str) -> str:
     return files.join(output, "result")
 
 
+def checkpoint_folder(output: str) -> str:
+    """Where a job with this output folder keeps its progress."""
+    return files.join(output, "checkpoint")
+
+
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start a job that runs every ``interval``, such as "1 minute", or else stops when it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", files.join(output, "checkpoint")).trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint_folder(output)).trigger(**trigger).start()
 
 
 def appending(rows: DataFrame, output: str) -> DataStreamWriter:

@@ -17,7 +17,7 @@ from tabselect.operators.training import model_input, train
 from tabselect.sources.results import read_published
 from tabselect.sources.tables import read_csv, small_table
 from tabselect.streaming import feature_scores
-from tabselect.streaming.class_balance import track_daily_balance
+from tabselect.streaming.class_balance import STATE_BUCKETS, track_daily_balance
 from tabselect.streaming.cleaning import clean_landing_files
 from tabselect.streaming.predictions import score_messages, track_daily_metrics
 from tabselect.streaming.runtime import result_folder, stream_parquet
@@ -84,7 +84,7 @@ def test_the_balance_follows_the_newest_report_of_each_record(spark, inbox, outp
         schema = "message bigint, record bigint, sent timestamp_ntz, day date, y boolean"
         deliver(small_table(spark, reports[end - 600 : end], schema), inbox)
         columns = {"label": "y", "day": "day", "record_key": "record", "message_key": "message", "sent_at": "sent"}
-        track_daily_balance(stream_parquet(spark, inbox), output, **columns).awaitTermination()
+        track_daily_balance(stream_parquet(spark, inbox), output, **columns, buckets=end // 300).awaitTermination()
 
         in_order = sorted(reports[:end], key=lambda report: (report[2], report[0]))
         counts = Counter({record: (day, bool(label)) for _, record, _, day, label in in_order}.values())
@@ -95,6 +95,16 @@ def test_the_balance_follows_the_newest_report_of_each_record(spark, inbox, outp
             forget_last_commit(output)
 
 
+def test_scattered_keys_cost_no_more_calls_into_python_than_there_are_buckets(spark, inbox, output):
+    columns = "id * 1000 AS record", "timestamp_seconds(id) AS sent", "date'2021-01-01' AS day", "id % 4 = 0 AS y"
+    deliver(spark.range(20_000).selectExpr(*columns), inbox)
+    names = {"label": "y", "day": "day", "record_key": "record", "message_key": "record", "sent_at": "sent"}
+    job = track_daily_balance(stream_parquet(spark, inbox), output, **names)
+    job.awaitTermination()
+    assert max(state.numRowsUpdated for state in job.lastProgress.stateOperators) == STATE_BUCKETS
+    assert read_csv(spark, result_folder(output)).first()[1:3] == (5_000, 15_000)
+
+
 @pytest.mark.parametrize(
     ("track", "in_batch", "columns"),
     [

@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     DecimalType,
     DoubleType,
     FloatType,
+    IntegerType,
     IntegralType,
     NumericType,
     StringType,
@@ -27,6 +28,9 @@ UNNAMED_PREFIX = "_c"
 Types = type[DataType] | tuple[type[DataType], ...]
 Columns = Collection[str] | None
 
+# Which column types count as numbers. The narrow rule leaves out 64-bit integers, which are often identifiers.
+NUMBER_TYPES = {"all": NumericType, "narrow": (IntegerType, DoubleType)}
+
 FLOATING = (FloatType, DoubleType)
 _EXACT = (IntegralType, DecimalType)
 _INFINITY = "double('Infinity')"
@@ -62,9 +66,9 @@ def fill_numbers(df: DataFrame, value: float = 0, types: Types = NumericType, co
     return _rewrite(df, types, lambda name: f"coalesce({name}, {literal(value)})", columns)
 
 
-def clean(df: DataFrame) -> DataFrame:
-    """Drop unnamed columns, then make null strings ``unknown`` and null numbers 0."""
-    return fill_numbers(fill_strings(drop_unnamed(df)))
+def clean(df: DataFrame, types: Types = NumericType) -> DataFrame:
+    """Drop unnamed columns, then make null strings ``unknown`` and null numbers of the given ``types`` 0."""
+    return fill_numbers(fill_strings(drop_unnamed(df)), types=types)
 
 
 def clamp_negative(df: DataFrame, columns: Columns = None) -> DataFrame:

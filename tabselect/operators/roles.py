@@ -52,14 +52,20 @@ class LabelledTable:
 
     @classmethod
     def of(
-        cls, df: DataFrame, label: str, key: str | None = None, exclude: Collection[str] = (), fill: bool = True
+        cls,
+        df: DataFrame,
+        label: str,
+        key: str | None = None,
+        exclude: Collection[str] = (),
+        fill: bool = True,
+        types: Types = NumericType,
     ) -> LabelledTable:
         """Encode the label and find the features of a raw or cleaned table, batch or streaming.
 
         With ``fill``, null categories become ``unknown`` and null or non-finite numbers become 0, because
-        a single NaN would make every statistic of its column NaN.
+        a single NaN would make every statistic of its column NaN. Only columns of the given ``types`` are numbers.
         """
-        roles = column_roles(df, label, key, exclude)
+        roles = column_roles(df, label, key, exclude, types)
         categories = tuple(name for name, role in roles.items() if role == "category")
         numbers = tuple(name for name, role in roles.items() if role == "number")
         require_unused(df, map(code_name, categories))

@@ -2,22 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from tabselect.functions.columns import quoted
-from tabselect.operators.cleaning import clean
+from tabselect.operators.cleaning import Types, clean
 from tabselect.sources import files
 from tabselect.sources.raw_csv import check_lines, read_raw_csv
 from tabselect.sources.tables import write_csv
 
 
-def clean_csv_files(spark: SparkSession, source: str, output: str, schema: StructType | None = None) -> DataFrame:
+def clean_csv_files(
+    spark: SparkSession, source: str, output: str, schema: StructType | None = None, types: Types = NumericType
+) -> DataFrame:
     """Parse raw CSV files, drop their unnamed columns, fill missing values and write a new CSV folder.
 
     With a declared schema this is one pass without a shuffle. Returns the stored table.
     """
     files.require_absent(spark, output)
-    return write_csv(clean(read_raw_csv(spark, source, schema)), output)
+    return write_csv(clean(read_raw_csv(spark, source, schema), types), output)
 
 
 def quarantine_faulty_lines(lines: DataFrame, schema: StructType, output: str) -> tuple[DataFrame, DataFrame]:

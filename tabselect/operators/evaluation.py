@@ -26,6 +26,11 @@ def _scored(name: str) -> Column:
     return column(name).isNotNull() & ~F.isnan(column(name))
 
 
+def scored_rows(df: DataFrame, label: str, score: str = "score") -> DataFrame:
+    """The rows that count wherever scores are measured."""
+    return df.where(_binary(label) & _scored(score))
+
+
 def _outcome_counts(label: str, prediction: str) -> list[Column]:
     cases = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
     return [
@@ -66,7 +71,7 @@ def roc_steps(df: DataFrame, label: str, score: str, by: Sequence[str], *more: C
     """
     classes = (F.count_if(column(label) == 1).alias("positives"), F.count_if(column(label) == 0).alias("negatives"))
     counts = (
-        df.where(_binary(label) & _scored(score))
+        scored_rows(df, label, score)
         .groupBy(*map(column, by), column(score).cast("double").alias("threshold"))
         .agg(*classes, *more)
     )
@@ -102,7 +107,7 @@ def binned_roc_auc(
     shares = ", ".join(literal((point + 0.5) / points) for point in range(points))
     quantiles = f"percentile_approx(double({quoted(score)}), array({shares}), {2 * bins}) AS quantiles"
     classes = (
-        limit_summaries(df.where(_binary(label) & _scored(score)))
+        limit_summaries(scored_rows(df, label, score))
         .groupBy(*map(column, by), (column(label) == 1).alias("positive"))
         .agg(F.count("*").alias("class_rows"), F.expr(quantiles))
     )

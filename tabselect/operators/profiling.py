@@ -29,6 +29,12 @@ def describe_columns(df: DataFrame, label: str, key: str | None = None, exclude:
     return df.selectExpr(f"array({', '.join(rows)}) AS columns").selectExpr("inline(columns)")
 
 
+def null_counts(df: DataFrame) -> DataFrame:
+    """``column_name`` and ``null_rows`` for every column, from one scan."""
+    counts = ", ".join(f"{literal(name)}, count(*) - count({quoted(name)})" for name in df.columns)
+    return df.selectExpr(f"map({counts}) AS counts").selectExpr("explode(counts) AS (column_name, null_rows)")
+
+
 def missing_by_class(table: LabelledTable) -> DataFrame:
     """Per feature column and class of an unfilled table: how often it is null, and how often NaN or infinite."""
     schema = table.rows.schema

@@ -18,7 +18,7 @@ from tabselect.operators.encoding import Codebook
 from tabselect.operators.moments import moment_scores, moments_of_counts, numeric_scores
 from tabselect.operators.ordering import top
 from tabselect.operators.roles import LabelledTable
-from tabselect.sources.scratch import materialize
+from tabselect.sources.scratch import materialize, scratch_scope
 from tabselect.sources.tables import settled, small_table
 
 # How many features each selector keeps unless told otherwise.
@@ -67,6 +67,7 @@ SELECTORS = {
 }
 
 
+@scratch_scope()
 def feature_scores(table: LabelledTable) -> DataFrame:
     """The scores of all four selectors for every feature, reading each column once.
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from tabselect.operators.encoding import Codebook, Encoder
 from tabselect.operators.roles import LabelledTable
 from tabselect.sources import files
-from tabselect.sources.scratch import materialize
+from tabselect.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def store_encoder(table: LabelledTable, output: str, features: Sequence[str] | None = None) -> Encoder:
     """Fit the encoding of some or all features and store it in a new folder. Returns the stored copy."""
     files.require_absent(table.spark, output)

@@ -12,7 +12,7 @@ from tabselect.operators.moments import numeric_scores
 from tabselect.operators.roles import LabelledTable
 from tabselect.operators.selection import SELECTOR_SIZES
 from tabselect.sources import files
-from tabselect.sources.scratch import materialize
+from tabselect.sources.scratch import materialize, scratch_scope
 from tabselect.sources.tables import write_csv, write_feature_list
 
 
@@ -26,6 +26,7 @@ def chi_square_job(
     return ranking
 
 
+@scratch_scope()
 def correlation_job(table: LabelledTable, output: str, k: int = SELECTOR_SIZES["correlation"]) -> DataFrame:
     """Write the Pearson matrix to ``matrix`` and the ``k`` features closest to the label to ``top``, as CSV."""
     files.require_absent(table.spark, output)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabselect.flights import LABEL, MODEL, RUN
 from tabselect.operators import evaluation
 from tabselect.operators.cleaning import fill_strings
-from tabselect.plans.modelling import publish_runs
+from tabselect.plans.modelling import calibration_job, publish_runs
 from tabselect.queries import sql_parts as sql
 from tabselect.queries.inputs import read_table
 from tabselect.sources.scratch import scratch_path
@@ -90,6 +90,11 @@ FROM thresholds WHERE positives > 0
 QUALIFY row_number() OVER (PARTITION BY {_RUN} ORDER BY f1_score DESC, threshold DESC) = 1"""
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every scored row with the probability that its run's scores really stand for, and show the steps."""
+    return calibration_job(_log(spark, data_dir), LABEL, RUN, scratch_path(spark, "calibrated"))
+
+
 def rank_logged_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's latest run, ranked within its feature set, and whether it beats never predicting a cancellation."""
     results = evaluation.evaluate(_log(spark, data_dir), LABEL, by=RUN)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabselect.flights import EXAMPLE_KEY, LABEL
 from tabselect.operators import inspection
 from tabselect.operators.evaluation import AUC_DECIMALS, roc_auc
-from tabselect.operators.training import standard_candidates, train
+from tabselect.operators.training import standard_candidates, train, train_all
 from tabselect.operators.validation import cross_validate, grid_search
 from tabselect.queries import sql_parts as sql
 from tabselect.queries.inputs import examples
@@ -78,6 +78,12 @@ def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.tree_nodes(spark, train(examples(spark, data_dir, "train"), "tree"))
 
 
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features the tree, the forest and the boosted trees rely on, to hold against the selectors' choices."""
+    fitted = train_all(examples(spark, data_dir, "train"), standard_candidates(["tree", "forest", "gbt"]))
+    return inspection.feature_importances(spark, fitted)
+
+
 def boosting_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test loss as boosting adds trees, to see where more stop helping."""
     training = examples(spark, data_dir, "train")

@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabselect.flights import LABEL
+from tabselect.flights import FLIGHT_KEY, LABEL
+from tabselect.functions.columns import name_at
 from tabselect.operators import chi_square, moments
+from tabselect.operators.cleaning import NUMBER_TYPES, clean
 from tabselect.operators.correlation import label_correlations_by
+from tabselect.operators.drift import population_stability
+from tabselect.operators.profiling import null_counts
 from tabselect.operators.roles import LabelledTable
 from tabselect.operators.selection import feature_scores
 from tabselect.plans.selection import matrix_job
 from tabselect.queries import sql_parts as sql
 from tabselect.queries.inputs import labelled_flights, read_table
 from tabselect.sources.scratch import scratch_path
+from tabselect.sources.tables import write_parquet
 
 
 def class_moments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +121,64 @@ FROM statistics JOIN (
     SELECT feature, {sql.CORRELATION} AS correlation, {sql.FISHER_SCORE} AS fisher_score,
         avg(abs(value - y)) AS mean_absolute_difference
     FROM feature_values GROUP BY feature) USING (feature)"""
+
+
+def clean_and_score_narrow_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and score the order lines when only int and double columns are numbers. Shows every column's fate."""
+    lines, types = read_table(spark, data_dir, "lineitem"), NUMBER_TYPES["narrow"]
+    cleaned = write_parquet(clean(lines, types), scratch_path(spark, "cleaned"))
+    table = LabelledTable.of(cleaned.withColumn("l_returnflag", F.col("l_returnflag") == "R"), "l_returnflag", types=types)
+    scores = feature_scores(table).withColumn("column_name", name_at(table.sources))
+    before = null_counts(lines.drop(table.label)).withColumnRenamed("null_rows", "nulls_before")
+    columns = before.join(null_counts(cleaned), "column_name").join(scores, "column_name", "left")
+    filled = "nulls_before - null_rows AS filled_rows"
+    return columns.selectExpr("column_name", filled, "null_rows", "correlation", "fisher_score", "mean_absolute_difference")
+
+
+NARROW_TYPE_SCORES_SQL = f"""
+WITH lines AS (
+    SELECT {sql.each(sql.FINITE_NUMBER, _ORDER_LINE_FEATURES)}, {sql.FILLED_STRING.format("l_linestatus")},
+        CASE WHEN l_returnflag = 'R' THEN 1 ELSE 0 END AS y
+    FROM lineitem),
+codes AS (SELECT l_linestatus, row_number() OVER (ORDER BY count(*) DESC, l_linestatus) - 1 AS value FROM lines GROUP BY 1),
+scores AS (
+    SELECT column_name, {sql.CORRELATION} AS correlation, {sql.FISHER_SCORE} AS fisher_score,
+        avg(abs(value - y)) AS mean_absolute_difference
+    FROM (SELECT y, {sql.stacked(_ORDER_LINE_FEATURES, "column_name", "value")} FROM lines) GROUP BY column_name
+    UNION ALL SELECT 'l_linestatus', {sql.CORRELATION}, NULL, NULL FROM lines JOIN codes USING (l_linestatus)),
+nulls AS (
+    UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE (l_returnflag))) FROM lineitem)
+    ON COLUMNS(*) INTO NAME column_name VALUE found)
+SELECT column_name, if(scores.column_name IS NULL, 0, found) AS filled_rows, found - filled_rows AS null_rows,
+    correlation, fisher_score, mean_absolute_difference
+FROM nulls LEFT JOIN scores USING (column_name)"""
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the later flight reports has moved from the flights that the models learned on."""
+    feed = LabelledTable.of(read_table(spark, data_dir, "flight_feed"), LABEL, FLIGHT_KEY)
+    return population_stability(labelled_flights(spark, data_dir), feed)
+
+
+_DECILES = ", ".join(f"min(value) FILTER (10 * at_most >= {tenths} * total)" for tenths in range(1, 10))
+STABILITY_INDEXES_SQL = f"""
+WITH both_tables AS (
+    SELECT * REPLACE (false AS cancelled) FROM flights UNION ALL BY NAME SELECT * REPLACE (true AS cancelled) FROM flight_feed),
+{sql.filled("both_tables")},
+deciles AS (
+    SELECT feature, [{_DECILES}] AS cuts
+    FROM (
+        SELECT feature, value, count(*) OVER (PARTITION BY feature ORDER BY value) AS at_most,
+            count(*) OVER (PARTITION BY feature) AS total
+        FROM number_values WHERE y = 0)
+    GROUP BY feature),
+placed AS (
+    SELECT feature, y, CAST(len([cut FOR cut IN cuts IF cut < value]) AS VARCHAR) AS bucket
+    FROM number_values JOIN deciles USING (feature)
+    UNION ALL
+    SELECT column_name, y, if(min(y) OVER (PARTITION BY column_name, category) = 0, category, NULL) FROM category_values),
+shares AS (
+    SELECT feature, (sum(1 - y) + 0.5) / sum(sum(1 - y) + 0.5) OVER (PARTITION BY feature) AS p,
+        (sum(y) + 0.5) / sum(sum(y) + 0.5) OVER (PARTITION BY feature) AS q
+    FROM placed GROUP BY feature, bucket)
+SELECT feature, count(*) AS buckets, sum((q - p) * ln(q / p)) AS stability_index FROM shares GROUP BY feature"""

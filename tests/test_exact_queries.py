@@ -33,6 +33,8 @@ STATEMENTS = {
     statistics.fisher_scores_by_origin: statistics.FISHER_SCORES_BY_ORIGIN_SQL,
     statistics.label_correlations_by_month: statistics.MONTHLY_CORRELATIONS_SQL,
     statistics.score_features_of_any_table: statistics.ORDER_LINE_SCORES_SQL,
+    statistics.clean_and_score_narrow_types: statistics.NARROW_TYPE_SCORES_SQL,
+    statistics.feature_drift: statistics.STABILITY_INDEXES_SQL,
     selection.select_by_chi_square: selection.CHI_SQUARE_SELECTION_SQL,
     selection.chi_square_by_strength: selection.STRONGEST_FEATURES_SQL,
     selection.select_by_correlation: selection.CORRELATION_SELECTION_SQL,

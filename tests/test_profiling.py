@@ -56,3 +56,10 @@ def test_overlap_counts_test_rows_once_by_key_and_by_values(spark):
     test = small_table(spark, [(1, 1.0, 1), (1, 1.0, 1), (3, 3.0, 1), (8, 2.0, 0), (9, 9.0, 0)], schema)
     overlap = profiling.measure_overlap(train, test, ["x"], "y", "key")
     assert_same_rows(overlap.collect(), [(1, 3, 2, 3, 2, 2 / 3), (0, 2, 2, 0, 1, 0.5)])
+
+
+def test_sanitizing_changes_worked_by_hand(spark):
+    sizes = [-1.0, float("-inf"), float("inf"), float("nan"), None, 0.0, 2.5, 2.5]
+    rows = small_table(spark, [*((size, 1) for size in sizes), (-3.0, None)], "size double, y int")
+    changes = profiling.sanitizing_changes(LabelledTable.of(rows, "y", fill=False))
+    assert_same_rows(changes.collect(), [("size", 1, 8, 2, 2, 1, 5 / 8), ("size", 0, 1, 1, 0, 0, 1.0)])

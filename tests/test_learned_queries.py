@@ -1,14 +1,18 @@
 """The queries that train models: every row is accounted for, and held-out quality is near the best single feature's."""
 
+from collections import Counter
 from math import sqrt
 
 import numpy as np
 import pytest
 
-from tabselect.operators.training import CLASSIFIERS
-from tabselect.queries import experiments, models, selection
+from tabselect.flights import PRE_DEPARTURE_FEATURES
+from tabselect.operators.training import CLASSIFIERS, TrainingSet
+from tabselect.queries import experiments, models, sampling, selection
 from tabselect.queries import sql_parts as sql
-from tests.comparison import assert_same_rows, connect, keyed, pairwise_auc
+from tests.comparison import assert_same_rows, best_single_area, connect, keyed, pairwise_auc
+
+PRE_DEPARTURE = list(PRE_DEPARTURE_FEATURES)
 
 
 @pytest.fixture(scope="module")
@@ -24,8 +28,7 @@ def pair(tables):
 @pytest.fixture(scope="module")
 def good_area(pair):
     """Slightly below the area of the best single feature on the test rows."""
-    areas = [pairwise_auc(pair["test"].y, pair["test"][name]) for name in sql.MODEL_FEATURES]
-    return max(max(areas), 1 - min(areas)) - 0.05
+    return best_single_area(pair["test"].y, pair["test"][sql.MODEL_FEATURES]) - 0.05
 
 
 def assert_metrics_follow_from_counts(board) -> None:
@@ -77,6 +80,11 @@ def test_the_tree_and_the_boosting_losses_cover_all_rows(spark, tables, pair):
     assert len(losses) == 20 and losses.train_loss.is_monotonic_decreasing
 
 
+def test_the_three_tree_models_rank_all_features(spark, tables):
+    for _, rows in models.feature_importances(spark, tables).toPandas().groupby("classifier"):
+        assert sorted(rows.feature) == sorted(sql.MODEL_FEATURES) and rows.importance.sum() == pytest.approx(1)
+
+
 def test_folds_partition_the_training_rows_for_every_classifier(spark, tables, pair, good_area):
     folds = models.cross_validate_classifiers(spark, tables).toPandas()
     totals = folds.groupby("classifier")[["held_out_ids", "held_out_rows"]].sum()
@@ -104,10 +112,23 @@ def test_binning_raw_margins_hardly_changes_the_area(spark, tables):
         assert areas[name].raw_output_auc == pytest.approx(areas[name].exact_auc, abs=0.002)
 
 
+def coded(tables: str, name: str):
+    """The rows of a flight table with their class ``y`` and every feature, filled and in the codes of ``flights``."""
+    connection = connect(tables)
+    codes = connection.sql(f"WITH {sql.FILLED}, {sql.CODES} SELECT * FROM codes").df()
+    filled = f"{sql.each(sql.FILLED_STRING, sql.CATEGORIES)}, {sql.each(sql.FINITE_NUMBER, sql.NUMBERS)}"
+    rows = connection.sql(f"SELECT * REPLACE ({filled}), {sql.FLIGHT_CLASS} AS y FROM {name}").df()
+    for column, book in codes.groupby("column_name"):
+        rows[f"{column}_index"] = rows[column].map(dict(zip(book.category, book.code))).fillna(len(book))
+    return rows
+
+
 @pytest.mark.parametrize("query", [experiments.cancellation_study, experiments.compare_selectors])
-def test_a_study_models_the_chosen_features_on_a_balanced_test_set(spark, data_dir, query):
-    tables = data_dir("sf0.001")
-    board = query(spark, tables).toPandas()
+def test_a_study_cross_validates_and_tests_the_chosen_features(spark, monkeypatch, data_dir, query):
+    tables, fit, held_out = data_dir("sf0.001"), TrainingSet.fit, []
+    monkeypatch.setattr(TrainingSet, "fit", lambda *arguments: held_out.append(arguments[2]) or fit(*arguments))
+    board, flights = query(spark, tables).toPandas(), coded(tables, "flights")
+    assert Counter(held_out) == dict.fromkeys([None, *range(5)], len(board)) and "cv_auc" not in board
     chosen = connect(tables).sql(selection.SELECTOR_AGREEMENT_SQL).df()
     ((negatives,),) = connect(tables).sql("SELECT count(*) FROM flights WHERE cancelled IS NOT true").fetchall()
     assert len(board) == len(CLASSIFIERS) * (4 if "feature_set" in board else 1)
@@ -115,32 +136,75 @@ def test_a_study_models_the_chosen_features_on_a_balanced_test_set(spark, data_d
     for row in board.itertuples():
         assert sorted(row.features) == sorted(chosen.feature[chosen[f"by_{getattr(row, 'feature_set', 'chi_square')}"]])
         assert [row.tp + row.fn, row.fp + row.tn] == pytest.approx([0.3 * negatives] * 2, abs=3 * sqrt(negatives))
-        assert row.auc > 0.9 or row.classifier == "naive_bayes"
+        floor = best_single_area(flights.y, flights[list(row.features)]) - 0.1
+        assert row.auc >= floor or row.classifier == "naive_bayes"
+
+
+@pytest.fixture(scope="module")
+def large_tables(data_dir):
+    """With fewer than 5,000 cancelled flights, chance decides whether a model beats its best feature."""
+    return data_dir("sf0.1")
 
 
 @pytest.fixture(scope="module")
-def held_out_flights(tables):
+def held_out_flights(large_tables):
     statement = f"SELECT row_id, {sql.FLIGHT_CLASS} AS y FROM flights WHERE {sql.draw('split', 'row_id')} >= 0.7"
-    return connect(tables).sql(statement).df()
+    return connect(large_tables).sql(statement).df()
 
 
-def test_without_leaks_the_classifiers_are_useful_but_far_from_perfect(spark, tables, held_out_flights):
-    board = experiments.leak_free_leaderboard(spark, tables).toPandas()
+def test_without_leaks_the_trees_beat_every_feature_but_are_far_from_perfect(spark, large_tables, held_out_flights):
+    board, flights = experiments.leak_free_leaderboard(spark, large_tables).toPandas(), coded(large_tables, "flights")
     sizes = (held_out_flights.row_id.nunique(), (held_out_flights.y == 1).sum(), (held_out_flights.y == 0).sum())
     assert list(zip(board.test_ids, board.tp + board.fn, board.fp + board.tn)) == [sizes] * len(CLASSIFIERS)
-    assert board.auc.between(0.55, 0.9).all()
+    slack = 0.1 * board.classifier.isin(["logistic", "naive_bayes", "svm"])
+    assert board.auc.between(best_single_area(flights.y, flights[PRE_DEPARTURE]) - slack, 0.9).all()
     assert_metrics_follow_from_counts(board)
 
 
-def test_both_remedies_buy_recall_without_changing_the_ranking(spark, tables, held_out_flights):
-    board = experiments.compare_rebalancing(spark, tables).toPandas().set_index("remedy")
+def test_both_remedies_buy_recall_without_changing_the_ranking(spark, large_tables, held_out_flights):
+    board = experiments.compare_rebalancing(spark, large_tables).toPandas().set_index("remedy")
     assert set(board.tp + board.fp + board.fn + board.tn) == {len(held_out_flights)}
     assert board.auc.max() - board.auc.min() < 0.03
     assert board.recall[["weights", "oversample"]].min() > board.recall["none"] + 0.3
 
 
-def test_the_saved_model_scores_each_message_once(spark, tables):
-    scored = experiments.score_feed_with_saved_model(spark, tables).collect()
-    expected = connect(tables).sql("SELECT DISTINCT message_id, row_id FROM flight_feed").fetchall()
-    assert_same_rows([row[:2] for row in scored], expected)
-    assert all(0 <= row.score <= 1 and row.prediction == (row.score > 0.5) for row in scored)
+def test_the_saved_model_scores_each_message_once_and_about_as_well_as_the_best_feature(spark, large_tables):
+    scored = experiments.score_feed_with_saved_model(spark, large_tables).toPandas()
+    feed = coded(large_tables, "flight_feed").drop_duplicates("message_id")
+    assert sorted(zip(scored.message_id, scored.row_id)) == sorted(zip(feed.message_id, feed.row_id))
+    assert scored.score.between(0, 1).all() and (scored.prediction == (scored.score > 0.5)).all()
+    feed = feed.merge(scored)
+    assert pairwise_auc(feed.y, feed.score) >= best_single_area(feed.y, feed[PRE_DEPARTURE]) - 0.03 > 0.5
+
+
+def test_every_fold_ranks_the_features_on_the_other_folds_alone(spark, tables):
+    trials = experiments.tune_feature_count(spark, tables).toPandas()
+    flights = coded(tables, "flights").merge(connect(tables).sql(sampling.SIDES_AND_FOLDS_SQL).distinct().df())
+    for fold, rows in trials.groupby("fold"):
+        connection = connect(tables)
+        learning = f"row_id IN (SELECT row_id FROM ({sampling.SIDES_AND_FOLDS_SQL}) WHERE fold <> {fold})"
+        connection.execute(f"CREATE TABLE learning AS FROM flights WHERE {learning}")
+        connection.execute("CREATE OR REPLACE VIEW flights AS FROM learning")
+        ranking = list(connection.sql(selection.CORRELATION_SELECTION_SQL).df().sort_values("feature_rank").feature)
+        held_out = flights[flights.fold == fold]
+        for row in rows.itertuples():
+            assert (list(row.features), row.held_out_rows) == (ranking[: row.n_features], len(held_out))
+            assert row.auc >= best_single_area(held_out.y, held_out[list(row.features)]) - 0.05
+    means = trials.groupby("n_features").auc.mean()
+    assert len(trials) == 20 and np.allclose(trials.mean_auc, means[trials.n_features])
+    assert list(trials.best) == list(trials.test_auc.notna()) == list(trials.n_features == means.idxmax())
+    test = flights[flights.side == "test"]
+    assert trials.test_auc.min() >= best_single_area(test.y, test[sql.FEATURES]) - 0.05
+
+
+def test_each_month_is_tested_once_on_a_model_of_all_earlier_flights(spark, large_tables):
+    months = experiments.backtest_by_month(spark, large_tables).collect()
+    flights = coded(large_tables, "flights").dropna(subset="flight_date")
+    expected, areas = [], []
+    for month, own in list(flights.groupby(flights.flight_date.dt.to_period("M")))[1:]:
+        earlier = flights.y[flights.flight_date < month.start_time]
+        expected.append((month.start_time.date(), len(earlier), int(earlier.sum()), len(own), int(own.y.sum())))
+        areas.append([pairwise_auc(own.y, own[name]) for name in PRE_DEPARTURE])
+    assert_same_rows([row[:5] for row in months], expected)
+    assert all((sum(row[-4:]), row.tp + row.fn) == (row.n_test, row.test_positives) for row in months)
+    assert np.mean([row.auc for row in months]) >= 0.5 + np.abs(np.mean(areas, axis=0) - 0.5).max() - 0.05

@@ -54,7 +54,9 @@ class DimensionScan:
     def rotated(self, vectors: Vectors) -> list[np.ndarray]:
         return [vectors.reals @ block for block in self.blocks]
 
-    def estimates(self, queries: Vectors, turned: list[np.ndarray], candidates: Vectors, floors: np.ndarray) -> np.ndarray:
+    def estimates(
+        self, queries: Vectors, turned: list[np.ndarray], candidates: Vectors, floors: np.ndarray
+    ) -> np.ndarray:
         """The inner product of each query, already ``turned``, with each candidate; minus infinity where abandoned."""
         lengths = queries.lengths[:, None] ** 2 + candidates.lengths**2
         # A pair reaches the floor exactly if its squared distance is within this.
@@ -81,7 +83,7 @@ def _read_before(directory: Directory, queries: np.ndarray) -> np.ndarray:
 class _Probing:
     """Probes the lists that begin between the ``start``-th and the ``stop``-th vector of a query's order.
 
-    Without a ``scan`` of dimensions, they are read in full.
+    Without a ``dimension_scan``, they are read in full.
     """
 
     start: float

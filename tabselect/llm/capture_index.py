@@ -27,7 +27,11 @@ MOST_SHARDS = 200_000
 
 _CAPTURE_COLUMNS = "page_id url fetched_at record_type payload_digest payload_bytes refers_to archive offset length"
 _SAMPLES_PER_SHARD = 64
-_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*+://)?(?:[^/?#@]*+@)?(?:www[0-9]*\.)?([^/?#:]*)(?::(?:80|443)\b)?([^/?#]*)([^?#]*)\??([^#]*)"
+# After the scheme, the user and a leading "www", the groups are host, unusual port, path and query.
+_URL = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*+://)?(?:[^/?#@]*+@)?(?:www[0-9]*\.)?"
+    r"([^/?#:]*)(?::(?:80|443)\b)?([^/?#]*)([^?#]*)\??([^#]*)"
+)
 
 
 def url_key(url: Column) -> Column:
@@ -89,7 +93,7 @@ def write_capture_index(captures: DataFrame, path: str, shard_rows: int = 200_00
 
         piece = StructType.fromDDL("shard int, size long, continuing long").add("captures", ArrayType(keyed.schema))
         sorted_runs = keyed.sortWithinPartitions("sort_key")
-        pieces = materialize(sorted_runs.mapInArrow(lambda batches: (_cut(run, shared.value) for run in batches), piece))
+        pieces = materialize(sorted_runs.mapInArrow(lambda local: (_cut(run, shared.value) for run in local), piece))
         starts = spark.sparkContext.broadcast(_shard_starts(pieces, boundaries))
 
         row = keyed.drop("sort_key").schema.add("position", "long").add("capture_no", "long")
@@ -166,4 +170,5 @@ def _merge(batches: Iterator[pa.RecordBatch], starts: list[tuple[int, int]]) ->
     urls, places = merged["url_key"].to_numpy(), np.arange(len(merged))
     url_starts = np.concatenate([[-earlier], np.where(urls[1:] != urls[:-1], places[1:], -earlier)])
     capture_no = places - np.maximum.accumulate(url_starts) + 1
-    yield from merged.append_column("position", [position + places]).append_column("capture_no", [capture_no]).to_batches()
+    numbered = merged.append_column("position", [position + places]).append_column("capture_no", [capture_no])
+    yield from numbered.to_batches()

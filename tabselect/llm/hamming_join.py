@@ -74,7 +74,8 @@ def remaining_tiles(members: DataFrame, profiles: DataFrame, components: DataFra
     placed = members.join(components, "id", "left").selectExpr("key", "id", "coalesce(root, id) AS component")
     placed = materialize(placed)
     shares = placed.groupBy("key", "component").count()
-    buckets = shares.groupBy("key").agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main"))
+    main = F.max(F.struct("count", "component")).alias("main")
+    buckets = shares.groupBy("key").agg(F.sum("count").alias("size"), main)
     divided = buckets.where("size > main.count")
     rows = salted_join(placed, divided, "key", "inner", hot_keys).join(profiles, "id")
 

@@ -148,7 +148,7 @@ class PiiModel:
         return docs.withColumn("pii_spans", named)
 
     def redact(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Replace each span by its kind, as in ``<EMAIL>``. All rows stay, and a text without spans, or null, as it is."""
+        """Replace each span by its kind, as in ``<EMAIL>``. All rows stay, and so do null texts and clean ones."""
         tags = F.lit([f"<{kind.upper()}>" for kind in KINDS])
         spans = F.transform(
             self._spans(text), lambda span: F.struct(*(span[name].alias(name) for name in ("start", "end", "kind")))

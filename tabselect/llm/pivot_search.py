@@ -19,7 +19,12 @@ ANNULUS_ROWS = 128
 
 
 def score_bound(
-    length: np.ndarray, distance: np.ndarray, along: np.ndarray, inner: np.ndarray, outer: np.ndarray, longest: np.ndarray
+    length: np.ndarray,
+    distance: np.ndarray,
+    along: np.ndarray,
+    inner: np.ndarray,
+    outer: np.ndarray,
+    longest: np.ndarray,
 ) -> np.ndarray:
     """More than any inner product of a query with a vector, at most ``longest``, in an annulus of two radii.
 

@@ -42,7 +42,8 @@ def _is_held_out_for_toxicity() -> Column:
 
 def _decisions(scored: DataFrame, score: str, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col(score) >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted"))
+    figures = held_out.alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted")
+    return scored.select("doc_id", *figures)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -114,7 +115,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("pii_spans", lambda span: span["kind"].isin(*names))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     docs, ruled = read_table(spark, data_dir, "documents"), [kind.name for kind in RULED_KINDS]
     found = PiiModel.fit(docs).find(docs)
@@ -169,6 +171,7 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, and the size and target of its source."""
     docs = read_table(spark, data_dir, "documents")
-    measured = materialize(docs.select("doc_id", "source", word_count().alias("words"), prose_quality().alias("quality")))
+    measures = word_count().alias("words"), prose_quality().alias("quality")
+    measured = materialize(docs.select("doc_id", "source", *measures))
     allotted = Mix(SOURCE_WEIGHTS, MIX_BUDGET, size="words", quality="quality").allot(measured)
     return allotted.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken")

@@ -101,7 +101,8 @@ class Shortlists:
         touched, added = np.unique(queries, return_counts=True)
         held = np.arange(self._k) < self._counts[touched, None]
         queries = np.concatenate([queries, np.repeat(touched, self._counts[touched])])
-        ids, scores = np.concatenate([ids, self._ids[touched][held]]), np.concatenate([scores, self._scores[touched][held]])
+        ids = np.concatenate([ids, self._ids[touched][held]])
+        scores = np.concatenate([scores, self._scores[touched][held]])
 
         totals = self._counts[touched] + added
         ranks = np.arange(len(queries)) - np.repeat(offsets_of(totals)[:-1], totals)

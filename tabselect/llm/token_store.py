@@ -86,7 +86,8 @@ class TokenStore:
         texts = docs.select(column(key).cast("long").alias("doc_id"), text_of(text).alias("text"))
         # The input partition comes last in the order, so that even identical rows can be divided among shards.
         texts = texts.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
-        ordered = texts.repartitionByRange(shards, "doc_id", "digest", "origin").sortWithinPartitions("doc_id", "digest")
+        order = ["doc_id", "digest"]
+        ordered = texts.repartitionByRange(shards, *order, "origin").sortWithinPartitions(*order)
         rows = ordered.select("doc_id", "text").mapInArrow(lambda batches: _encode_shard(batches, shared.value), _ROWS)
         rows.write.options(**layout.options()).orc(files.join(path, "tokens"))
 

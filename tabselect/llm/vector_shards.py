@@ -7,7 +7,7 @@ shards whose cells it probes, where one task holds the shard and streams the que
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from typing import Protocol
@@ -76,8 +76,7 @@ def usable_vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
     is_whole = isinstance(df.select(column(vector)).schema[0].dataType.elementType, IntegralType)
     kind, limit = ("long", 2.0**62) if is_whole else ("double", math.inf)
     rows = df.select(column(key).cast("long").alias("id"), column(vector).cast(f"array<{kind}>").alias("vector"))
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, part: total + part.cast("double") * part)
-    usable = rows.where(F.col("id").isNotNull() & (F.size("vector") > 0) & (squared < limit))
+    usable = rows.where(F.col("id").isNotNull() & (F.size("vector") > 0) & (_squared_length() < limit))
     return usable.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
@@ -117,7 +116,7 @@ class VectorShards:
                     points = Vectors.of(batch, dimensions).reals
                     nearest = _nearest(points, shared.value)
                     distance = np.linalg.norm(points - shared.value[nearest], axis=1)
-                    yield batch.append_column("centre", pa.array(nearest, pa.int32())).append_column("distance", distance)
+                    yield batch.append_column("centre", nearest.astype(np.int32)).append_column("distance", distance)
 
             for_cores = min(spark.sparkContext.defaultParallelism, total // _LEAST_SHARD_ROWS)
             shards = min(max(math.ceil(8 * total * dimensions / layout.shard_bytes), for_cores, 1), MOST_SHARDS)
@@ -132,7 +131,7 @@ class VectorShards:
         return int(self.directory.size.sum())
 
     def search(self, queries: DataFrame, passes: list[Strategy], k: int, exclude_own: bool) -> DataFrame:
-        """The ``k`` best hits that the passes find for some ``usable_vectors``: ``query_id``, ``rank``, ``id``, ``score``.
+        """The ``k`` best hits for some ``usable_vectors``, as ``query_id``, ``rank``, ``id`` and ``score``.
 
         Each pass starts from the floors that those before it have reached.
         """
@@ -142,7 +141,8 @@ class VectorShards:
         if queries.schema["vector"].dataType.elementType.simpleString() != number:
             raise ValueError("queries and index must both hold integers, or both hold floating-point numbers")
         hits = f"array<struct<cost: {number}, id: bigint>>"
-        state = queries.where(F.size("vector") == self.directory.centres.shape[1]).withColumn("hits", F.array().cast(hits))
+        fitting = queries.where(F.size("vector") == self.directory.centres.shape[1])
+        state = fitting.withColumn("hits", F.array().cast(hits))
         for strategy in passes:
             state = materialize(state)
             found = self._probe(state, strategy, k, exclude_own, hits)
@@ -156,17 +156,22 @@ class VectorShards:
         shared = state.sparkSession.sparkContext.broadcast(self.directory)
         floor = F.coalesce(-F.get("hits", k - 1)["cost"].cast("double"), F.lit(-math.inf))
         asking = state.select("id", "vector", floor.alias("floor"))
-        routed = f"id long, vector {state.schema['vector'].dataType.simpleString()}, floor double, shard int, centres array<int>"
+        routed = f"{asking.schema.toDDL()}, shard int, centres array<int>"
         probes = asking.mapInArrow(lambda batches: _route(batches, shared.value, strategy), routed)
 
         stored = self.rows.select("shard", "id", "vector", F.array("centre").alias("centres"))
         both = stored.unionByName(probes, allowMissingColumns=True).withColumn("is_query", F.col("floor").isNotNull())
-        met = both.repartitionById(int(self.directory.shard.max(initial=0)) + 1, "shard").sortWithinPartitions("is_query")
+        shards = int(self.directory.shard.max(initial=0)) + 1
+        met = both.repartitionById(shards, "shard").sortWithinPartitions("is_query")
         return met.mapInArrow(
             lambda batches: _scan(batches, shared.value.centres, strategy, k, exclude_own), f"id long, hits {hits}"
         )
 
 
+def _squared_length() -> Column:
+    return F.aggregate("vector", F.lit(0.0), lambda total, part: total + part.cast("double") * part)
+
+
 def _best(hits: Column, k: int) -> Column:
     return F.slice(F.sort_array(hits), 1, k)
 
@@ -190,21 +195,26 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
 
 def _directory(rows: DataFrame, centres: np.ndarray) -> Directory:
     """Rows are sorted by centre, so there are fewer cells than shards and centres together."""
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, part: total + part.cast("double") * part))
+    length = F.sqrt(_squared_length())
     cells = rows.groupBy("shard", "centre").agg(F.count("*"), F.min("distance"), F.max("distance"), F.max(length))
     table = cells.toArrow().sort_by([("shard", "ascending"), ("centre", "ascending")])
     return Directory(centres, *(values.to_numpy() for values in table.columns))
 
 
+def _at_most(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def _route(batches: Iterator[pa.RecordBatch], directory: Directory, strategy: Strategy) -> Iterator[pa.RecordBatch]:
     """One row for each query and shard that it probes, with the centres that it probes there."""
     if not len(directory.shard):
         return
     step = max(_NUMBERS_AT_ONCE // (len(directory.shard) + (directory.shard[-1] + 1) * directory.centres.shape[1]), 1)
-    for queries in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+    for queries in _at_most(batches, step):
         vectors = Vectors.of(queries, directory.centres.shape[1])
         query, cell = np.nonzero(strategy.route(directory, vectors, queries["floor"].to_numpy()))
-        _, firsts, counts = np.unique(query * MOST_SHARDS + directory.shard[cell], return_index=True, return_counts=True)
+        visits = query * MOST_SHARDS + directory.shard[cell]
+        _, firsts, counts = np.unique(visits, return_index=True, return_counts=True)
         probes = queries.take(query[firsts]).append_column("shard", directory.shard[cell[firsts]])
         yield probes.append_column("centres", pa.ListArray.from_arrays(offsets_of(counts), directory.centre[cell]))
 
@@ -229,7 +239,7 @@ def _scan(
             vectors = Vectors.of(stored, centres.shape[1])
             cells = {centre: vectors[places] for centre, places in _by_centre(stored)}
             continue
-        for queries in (part.slice(at, _QUERIES_AT_ONCE) for part in parts for at in range(0, len(part), _QUERIES_AT_ONCE)):
+        for queries in _at_most(parts, _QUERIES_AT_ONCE):
             found = Shortlists(Vectors.of(queries, centres.shape[1]), queries["floor"].to_numpy(), k, exclude_own)
             for centre, asking in _by_centre(queries):
                 strategy.scan(centres[centre], cells[centre], found, asking)

@@ -90,12 +90,14 @@ def write_archives(
     ).withColumn("digest", F.sha1("payload"))
 
     large = records.where((F.length("payload") >= least_revisit_bytes) & F.col("id").isNotNull())
-    shared = large.groupBy("digest").agg(F.max(F.struct("id", "micros", "url")).alias("original"), F.min("id").alias("id"))
+    original = F.max(F.struct("id", "micros", "url")).alias("original")
+    shared = large.groupBy("digest").agg(original, F.min("id").alias("id"))
     records = lookup(records, shared.where("id < original.id").drop("id"), "digest")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (batch[stretch] for batch in batches for stretch in size_slices(batch["payload"]))
-        members = (zlib.compress(_page_record(**row), compression_level, _GZIP) for piece in pieces for row in piece.to_pylist())
+        rows = (row for piece in pieces for row in piece.to_pylist())
+        members = (zlib.compress(_page_record(**row), compression_level, _GZIP) for row in rows)
         for number, first in enumerate(members):
             stem = f"part-{TaskContext.get().partitionId():05d}-{number:04d}"
             yield pa.RecordBatch.from_pylist([_write_archive(chain([first], members), folder, stem, archive_bytes)])

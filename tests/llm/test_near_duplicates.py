@@ -34,7 +34,8 @@ def test_shingle_sets_have_the_sizes_and_overlaps_of_plain_sets(length):
 
 def test_signatures_differ_as_often_as_theory_says():
     scheme = SignatureScheme()
-    texts = [" ".join(f"{pair}-{place}" for place in range(first, first + 9)) for pair in range(2_000) for first in (0, 1)]
+    windows = [(pair, range(first, first + 9)) for pair in range(2_000) for first in (0, 1)]
+    texts = [" ".join(f"{pair}-{place}" for place in places) for pair, places in windows]
     signatures = scheme.sign(ShingleSets.of(pa.array(texts), 1))
     distances = (signatures[::2] != signatures[1::2]).sum(axis=1)
     assert distances.mean() == pytest.approx(0.2 * scheme.length, rel=0.02)
@@ -49,11 +50,13 @@ def test_the_join_reports_exactly_the_pairs_within_the_radius_once(spark, monkey
     scheme = SignatureScheme(chunks=3, chunk_length=4, errors=errors, bits=2)
     signatures = np.random.default_rng(errors).integers(0, 2 + errors, (150, scheme.length), np.uint8)
     rows = [(key, 1, bytes(signature), key % 7) for key, signature in enumerate(signatures)]
-    profiles = materialize(small_table(spark, rows, "id long, n_shingles long, signature binary, block long").repartition(3))
+    schema = "id long, n_shingles long, signature binary, block long"
+    profiles = materialize(small_table(spark, rows, schema).repartition(3))
 
     members = materialize(hamming_join.bucket_members(profiles, scheme))
     tiles = hamming_join.remaining_tiles(members, profiles, small_table(spark, [], "id long, root long"), [])
-    found = [sorted(pair) for pairs in values(hamming_join.close_pairs(tiles, scheme, 80), "pairs") for pair in batched(pairs, 2)]
+    cells = values(hamming_join.close_pairs(tiles, scheme, 80), "pairs")
+    found = [sorted(pair) for pairs in cells for pair in batched(pairs, 2)]
     is_close = (signatures[:, None] != signatures).sum(axis=2) <= scheme.radius
     assert sorted(found) == np.argwhere(np.triu(is_close, 1)).tolist() != []
 
@@ -90,7 +93,7 @@ def test_groups_equal_brute_force_in_small_tiles_with_hot_keys_and_lost_tasks(sp
     monkeypatch.setattr(joins, "HOT_ROWS", 50)
     texts = hard_corpus()
     found = NearDuplicates(length).groups(failing_once(documents(spark, list(texts.items()))))
-    assert found.dtypes == [("doc_id", "bigint"), ("n_shingles", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert found.schema.simpleString() == "struct<doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean>"
     assert_same_rows(found.collect(), brute_force.duplicate_groups(texts, length))
 
 

@@ -13,7 +13,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose
 
 
 def test_statistics_of_a_text_worked_by_hand():
-    found = {name: numbers[1] for name, numbers in text_statistics(pa.array(["x y", "The cat.\nthe cat | 7\nThe cat."])).items()}
+    texts = pa.array(["x y", "The cat.\nthe cat | 7\nThe cat."])
+    found = {name: numbers[1] for name, numbers in text_statistics(texts).items()}
     expected = {
         "bytes": 29,
         "upper_case_share": 2 / 29,
@@ -59,7 +60,11 @@ def test_one_stump_takes_the_newton_step_at_the_best_threshold():
 def labelled_corpus(seed: int, size: int) -> list[tuple[str, int]]:
     """Prose, and junk made from it on purpose: menus, shouting and one line over and over."""
     generator = random.Random(seed)
-    spoilers = [lambda text: " | ".join(text.split()), lambda text: text.upper() + "!!!", lambda text: f"{text[:40]}\n" * 20]
+    spoilers = [
+        lambda text: " | ".join(text.split()),
+        lambda text: text.upper() + "!!!",
+        lambda text: f"{text[:40]}\n" * 20,
+    ]
     texts = (prose(generator, generator.randint(40, 200)) for _ in range(size))
     return [(spoilers[number % 6](text), 0) if number % 6 < 3 else (text, 1) for number, text in enumerate(texts)]
 

@@ -40,7 +40,7 @@ def test_exact_neighbours(spark, tables):
 def test_classifiers_are_right_on_held_out_documents(spark, data_dir, query, label, fold, folds, threshold):
     tables = data_dir("sf0.1")
     scored = query(spark, tables).toPandas()
-    assert sorted(scored.doc_id) == [key for (key,) in connect(tables).sql("SELECT doc_id FROM documents ORDER BY 1").fetchall()]
+    assert sorted(scored.doc_id) == sorted(connect(tables).sql("SELECT doc_id FROM documents").df().doc_id)
     assert list(scored.held_out) == [zlib.crc32(str(key).encode()) % folds == fold for key in scored.doc_id]
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= threshold)).all()
     held_out = scored[scored.held_out].merge(connect(tables).table("labels").df())
@@ -65,7 +65,8 @@ def test_personal_data_spans(spark, tables, texts):
         assert counts == [sum(span[0] == kind for span in ruled) for kind in brute_force.RULES]
         assert digest == brute_force.sha256(listed.encode()) and spans.startswith(listed)
         added.update(span.split(":")[0] for span in spans.removeprefix(listed).split(",") if span)
-    assert added == {"secret": sum(text.count(sign) for text in texts.values() for sign in ("token =", "password=", "AKIA"))}
+    secrets = sum(text.count(sign) for text in texts.values() for sign in ("token =", "password=", "AKIA"))
+    assert added == {"secret": secrets}
 
 
 def test_near_duplicate_groups(spark, tables, texts):
@@ -79,7 +80,8 @@ def test_archived_pages(spark, tables):
 
 def test_approximate_neighbours(spark, tables):
     vectors = dict(connect(tables).sql("SELECT vec_id, embedding::DOUBLE[] FROM embeddings").fetchall())
-    truth = {(row[0], row[2]): row[3] for row in brute_force.neighbours(vectors, [key for key in vectors if key % 20 == 0], 20)}
+    asked = [key for key in vectors if key % 20 == 0]
+    truth = {(query, key): score for query, _, key, score in brute_force.neighbours(vectors, asked, 20)}
     found = {(row.query_id, row.vec_id): row.score for row in queries.approximate_neighbours(spark, tables).collect()}
     assert len(found) == len(truth) and len(found.items() & truth.items()) >= 0.9 * len(truth)
 

@@ -30,7 +30,8 @@ def texts():
 def store(spark, tokenizer, texts, tmp_path_factory):
     layout = OrcLayout(stripe_bytes=1 << 16, rows_per_group=1_000, compression="none")
     path = str(tmp_path_factory.mktemp("tokens") / "store [1]")
-    return TokenStore.write(failing_once(documents(spark, list(texts.items()))), path, tokenizer, shards=2, layout=layout)
+    docs = failing_once(documents(spark, list(texts.items())))
+    return TokenStore.write(docs, path, tokenizer, shards=2, layout=layout)
 
 
 def expected_rows(texts: dict) -> list[tuple]:

@@ -96,7 +96,8 @@ def test_the_adaptive_search_reaches_its_recall_with_exact_scores_and_a_depth_th
 def test_the_tests_abandon_far_candidates_early_and_hardly_any_near_one():
     generator = np.random.default_rng(4)
     directions = generator.normal(size=(200_000, 64)) ** 2
-    assert np.mean(directions[:, :16].sum(1) / directions.sum(1) > critical_share(16, 64, 0.01)) == pytest.approx(0.01, rel=0.1)
+    shares = directions[:, :16].sum(axis=1) / directions.sum(axis=1)
+    assert np.mean(shares > critical_share(16, 64, 0.01)) == pytest.approx(0.01, rel=0.1)
 
     everything, scan = Vectors(np.arange(3_000), clustered(5, 3_000, 64)), DimensionScan.of(64, 16, 0.002)
     queries = everything[:100]

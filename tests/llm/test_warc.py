@@ -24,7 +24,8 @@ IMITATION = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 0\r\n\r\
 
 
 def pages_table(spark, rows):
-    return with_clashing_columns(small_table(spark, rows, "page_id long, url string, html string, at timestamp").repartition(3))
+    schema = "page_id long, url string, html string, at timestamp"
+    return with_clashing_columns(small_table(spark, rows, schema).repartition(3))
 
 
 @pytest.fixture(scope="module")
@@ -32,9 +33,9 @@ def pages():
     generator = random.Random(1)
     payloads = [*ODD_TEXTS, IMITATION, prose(generator, 300_000), *["é" * 500, "x" * 999] * 3, *["y" * 5_000] * 200]
     payloads += [prose(generator, 200) for _ in range(200)]
-    urls = ["https://www.example.org/hot", "http://example.org/hot/#top", "https://a.example.net/?b=1", None, "x y\r\nz"]
+    urls = ["https://www.example.org/hot", "http://example.org/hot/#top", "http://a.example.net/?b", None, "x y\r\nz"]
     return [
-        (key - 50, generator.choice([*urls, f"http://example.com/{key}"]), html, START + timedelta(generator.randrange(9)))
+        (key - 50, generator.choice([*urls, f"http://example.com/{key}"]), html, START + timedelta(key % 9))
         for key, html in enumerate(generator.sample(payloads, len(payloads)))
     ]
 
@@ -58,7 +59,8 @@ def expected_records(pages) -> list[tuple]:
 
 
 def records(captures):
-    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload").collect()
+    names = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"
+    return captures.select(*names).collect()
 
 
 def test_pages_come_back_as_responses_and_revisits(spark, crawl, pages):
@@ -93,7 +95,7 @@ def test_each_record_is_a_gzip_member_in_warc_form_and_a_revisit_names_its_respo
 def test_the_index_is_sorted_across_its_files_and_numbers_each_history(spark, crawl, pages, tmp_path):
     captures = read_archives(spark, crawl, payloads=False)
     index = write_capture_index(with_clashing_columns(captures), str(tmp_path / "index"), 30)
-    stored = [row for part in sorted(index.inputFiles()) for row in pq.read_table(part.removeprefix("file:")).to_pylist()]
+    stored = [row for part in sorted((tmp_path / "index").glob("part-*")) for row in pq.read_table(part).to_pylist()]
     assert stored == sorted(stored, key=lambda row: (row["url_key"], row["fetched_at"], row["page_id"]))
     assert [row["position"] for row in stored] == list(range(len(pages)))
     seen = Counter()
@@ -105,7 +107,8 @@ def test_the_index_is_sorted_across_its_files_and_numbers_each_history(spark, cr
     assert history.count() == seen["org,example)/hot"] > 100
     assert max(pq.read_metadata(part.removeprefix("file:")).num_rows for part in index.inputFiles()) < 60
     wanted = set(values(history, "page_id"))
-    assert_same_rows(records(fetch_records(history, crawl)), [row for row in expected_records(pages) if row[0] in wanted])
+    expected = [row for row in expected_records(pages) if row[0] in wanted]
+    assert_same_rows(records(fetch_records(history, crawl)), expected)
 
 
 def test_repeated_rows_and_rows_without_an_id_each_get_a_record(spark, tmp_path):

@@ -56,7 +56,8 @@ def with_probability(df: DataFrame, steps: DataFrame, score: str = "score", by:
     require_unused(df, ["probability"])
     group, table, place = (unused_name(stem, df) for stem in ("group", "steps", "place"))
     ordered = F.sort_array(F.collect_list(F.struct("lowest_score", "probability")))
-    rows = lookup(df.withColumn(group, _group(by)), steps.groupBy(_group(by).alias(group)).agg(ordered.alias(table)), group)
+    tables = steps.groupBy(_group(by).alias(group)).agg(ordered.alias(table))
+    rows = lookup(df.withColumn(group, _group(by)), tables, group)
 
     rows = rows.withColumn(place, F.when(~F.isnan(column(score)) & column(score).isNotNull(), 0))
     for bit in reversed(range((steps.agg(F.max("step_no")).first()[0] or 0).bit_length())):
@@ -86,7 +87,8 @@ def _pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     lowest, _, earlier_rows, earlier_positives = stack.pop()
                     rows, positives = rows + earlier_rows, positives + earlier_positives
                 stack.append((lowest, highest, rows, positives))
-        yield pa.record_batch([pa.repeat(piece["group"][0], len(stack)), *map(pa.array, zip(*stack))], ["group", *_STEP])
+        columns = [pa.repeat(piece["group"][0], len(stack)), *map(pa.array, zip(*stack))]
+        yield pa.record_batch(columns, ["group", *_STEP])
 
 
 def _pieces_of_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +97,9 @@ def _pieces_of_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield from (batch[start:stop] for start, stop in pairwise([0, *ends]))
 
 
-def _pool_plain_cases(lowest: np.ndarray, highest: np.ndarray, rows: np.ndarray, positives: np.ndarray) -> Iterator[tuple]:
+def _pool_plain_cases(
+    lowest: np.ndarray, highest: np.ndarray, rows: np.ndarray, positives: np.ndarray
+) -> Iterator[tuple]:
     """Pool whole arrays at once while that shrinks them, wherever rounding cannot have decided the comparison."""
     while True:
         shares = positives / rows

@@ -127,12 +127,13 @@ def clean_and_score_narrow_types(spark: SparkSession, data_dir: str) -> DataFram
     """Clean and score the order lines when only int and double columns are numbers. Shows every column's fate."""
     lines, types = read_table(spark, data_dir, "lineitem"), NUMBER_TYPES["narrow"]
     cleaned = write_parquet(clean(lines, types), scratch_path(spark, "cleaned"))
-    table = LabelledTable.of(cleaned.withColumn("l_returnflag", F.col("l_returnflag") == "R"), "l_returnflag", types=types)
+    label = "l_returnflag"
+    table = LabelledTable.of(cleaned.withColumn(label, F.col(label) == "R"), label, types=types)
     scores = feature_scores(table).withColumn("column_name", name_at(table.sources))
     before = null_counts(lines.drop(table.label)).withColumnRenamed("null_rows", "nulls_before")
     columns = before.join(null_counts(cleaned), "column_name").join(scores, "column_name", "left")
-    filled = "nulls_before - null_rows AS filled_rows"
-    return columns.selectExpr("column_name", filled, "null_rows", "correlation", "fisher_score", "mean_absolute_difference")
+    measures = "correlation", "fisher_score", "mean_absolute_difference"
+    return columns.selectExpr("column_name", "nulls_before - null_rows AS filled_rows", "null_rows", *measures)
 
 
 NARROW_TYPE_SCORES_SQL = f"""
@@ -140,7 +141,8 @@ WITH lines AS (
     SELECT {sql.each(sql.FINITE_NUMBER, _ORDER_LINE_FEATURES)}, {sql.FILLED_STRING.format("l_linestatus")},
         CASE WHEN l_returnflag = 'R' THEN 1 ELSE 0 END AS y
     FROM lineitem),
-codes AS (SELECT l_linestatus, row_number() OVER (ORDER BY count(*) DESC, l_linestatus) - 1 AS value FROM lines GROUP BY 1),
+codes AS (
+    SELECT l_linestatus, row_number() OVER (ORDER BY count(*) DESC, l_linestatus) - 1 AS value FROM lines GROUP BY 1),
 scores AS (
     SELECT column_name, {sql.CORRELATION} AS correlation, {sql.FISHER_SCORE} AS fisher_score,
         avg(abs(value - y)) AS mean_absolute_difference
@@ -163,7 +165,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 _DECILES = ", ".join(f"min(value) FILTER (10 * at_most >= {tenths} * total)" for tenths in range(1, 10))
 STABILITY_INDEXES_SQL = f"""
 WITH both_tables AS (
-    SELECT * REPLACE (false AS cancelled) FROM flights UNION ALL BY NAME SELECT * REPLACE (true AS cancelled) FROM flight_feed),
+    SELECT * REPLACE (false AS cancelled) FROM flights
+    UNION ALL BY NAME SELECT * REPLACE (true AS cancelled) FROM flight_feed),
 {sql.filled("both_tables")},
 deciles AS (
     SELECT feature, [{_DECILES}] AS cuts
@@ -176,7 +179,8 @@ placed AS (
     SELECT feature, y, CAST(len([cut FOR cut IN cuts IF cut < value]) AS VARCHAR) AS bucket
     FROM number_values JOIN deciles USING (feature)
     UNION ALL
-    SELECT column_name, y, if(min(y) OVER (PARTITION BY column_name, category) = 0, category, NULL) FROM category_values),
+    SELECT column_name, y, if(min(y) OVER (PARTITION BY column_name, category) = 0, category, NULL)
+    FROM category_values),
 shares AS (
     SELECT feature, (sum(1 - y) + 0.5) / sum(sum(1 - y) + 0.5) OVER (PARTITION BY feature) AS p,
         (sum(y) + 0.5) / sum(sum(y) + 0.5) OVER (PARTITION BY feature) AS q

@@ -24,7 +24,7 @@ def skewed(session):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 @pytest.mark.parametrize(("broadcast_bytes", "strategy"), [(10**6, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
-def test_a_lookup_equals_a_plain_join_whether_or_not_the_table_fits(session, monkeypatch, how, broadcast_bytes, strategy):
+def test_a_lookup_equals_a_plain_join_at_any_size(session, monkeypatch, how, broadcast_bytes, strategy):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     rows, table = skewed(session)
     found = joins.lookup(rows, table, "key", how)

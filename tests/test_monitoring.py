@@ -21,7 +21,7 @@ from tests.comparison import assert_same_rows, connect, values
 
 
 def steps_by_lowest_prefix_mean(scored: list[tuple]) -> list[tuple]:
-    """From rows of group keys, score and label: each step is the longest prefix of what is left with the lowest mean."""
+    """From rows of keys, score and label: each step is the longest prefix of what is left with the lowest mean."""
     groups = defaultdict(Counter)
     for *keys, score, label in scored:
         groups[tuple(keys)][score, label] += 1
@@ -52,7 +52,12 @@ def test_calibration_equals_brute_force_and_gives_each_row_its_step(spark, monke
 
     steps = steps_by_lowest_prefix_mean(rows)
     assert_same_rows(calibration_job(log, "y", ["run"], str(tmp_path / "out")).collect(), steps)
-    expected = [(*row, step[-1]) for row in rows for step in steps if step[0] == row[0] and step[2] <= row[1] <= step[3]]
+    expected = [
+        (run, score, label, probability)
+        for run, score, label in rows
+        for step_run, _, lowest, highest, *_, probability in steps
+        if step_run == run and lowest <= score <= highest
+    ]
     assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "rows")).collect(), expected)
 
 
@@ -89,5 +94,8 @@ def test_a_backtest_cannot_see_a_reversal_before_it_happens(spark):
     months = spark.range(400).selectExpr("int(id div 100) AS month", "id % 2 AS x")
     label = "CASE month WHEN 0 THEN false WHEN 3 THEN x = 0 ELSE x = 1 END AS y"
     rows = months.selectExpr("x", label, "explode(array(add_months(date'2019-11-30', month), NULL)) AS day")
-    expected = [(date(2020, 1, 1), 200, 50, 100, 50, 1.0, 50, 0, 0, 50), (date(2020, 2, 1), 300, 100, 100, 50, 0.0, 0, 50, 50, 0)]
+    expected = [
+        (date(2020, 1, 1), 200, 50, 100, 50, 1.0, 50, 0, 0, 50),
+        (date(2020, 2, 1), 300, 100, 100, 50, 0.0, 0, 50, 50, 0),
+    ]
     assert_same_rows(backtest(LabelledTable.of(rows, "y"), ["x"], "day", "tree").collect(), expected)

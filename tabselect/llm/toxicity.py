@@ -50,9 +50,13 @@ _BUILT_IN_TERMS = [word for word, symbol in _CLASS_OF.items() if symbol in (INSU
 
 _REMEMBERED = 200_000
 _LONGEST_REMEMBERED_PATTERN = 200
+
+# What a new term needs: toxic texts that use it, its rate there over that in clean texts, and the log-likelihood
+# ratio against chance, which about five uses in toxic texts alone reach.
 _LEAST_DOCUMENTS = 3
-_LEAST_ODDS_RATIO = 40.0
-_LEAST_EVIDENCE = 15.0
+_LEAST_RATE_RATIO = 20.0
+_LEAST_EVIDENCE = 11.0
+
 _PRIOR_STRENGTH = 1.0
 _FITTING_STEPS = 300
 
@@ -233,7 +237,7 @@ def _telling_terms(sample: DataFrame, most: int) -> list[str]:
     share = F.try_divide(toxic, toxic + clean)
     evidence = toxic * F.log(share / chance) + F.coalesce(clean * F.log((1 - share) / (1 - chance)), F.lit(0))
     telling = counts.where(
-        (toxic / all_toxic >= _LEAST_ODDS_RATIO * clean / all_clean)
+        (toxic / all_toxic >= _LEAST_RATE_RATIO * clean / all_clean)
         & (evidence >= _LEAST_EVIDENCE)
         & (F.bit_count("documents") >= _LEAST_DOCUMENTS)
     )

@@ -116,21 +116,27 @@ class AdaptiveIndex:
     A query probes lists until they hold ``depth`` vectors. Each test abandons a true neighbour with a probability of
     at most ``significance``. Rows without an id take no part, as queries or as candidates. Nor do vectors that are
     null, zero, of another length than most, or hold a null, NaN or infinity. A repeated id counts once.
+    An index that was built at a ``path`` is opened again from ``VectorShards.load``.
     """
 
     shards: VectorShards
-    key: str
-    vector: str
+    key: str = "vec_id"
+    vector: str = "embedding"
     depth: float = math.inf
     block_columns: int = 16
     significance: float = 0.002
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", layout: Layout = Layout()
+        cls,
+        vectors: DataFrame,
+        key: str = "vec_id",
+        vector: str = "embedding",
+        layout: Layout = Layout(),
+        path: str | None = None,
     ) -> "AdaptiveIndex":
         """Index every usable row. Until it is ``calibrated``, a search probes all lists."""
-        return cls(VectorShards.build(_non_zero(vectors, key, vector), layout), key, vector)
+        return cls(VectorShards.build(_non_zero(vectors, key, vector), layout, path), key, vector)
 
     @scratch_scope()
     def calibrated(self, k: int, recall: float = 0.97, sample_queries: int = 256) -> "AdaptiveIndex":

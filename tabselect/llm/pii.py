@@ -7,10 +7,10 @@ labeler is for each kind and trains a classifier, which a second scan applies as
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabselect.functions.columns import column
@@ -27,6 +27,7 @@ from tabselect.llm.pii_kinds import (
     any_word,
 )
 from tabselect.llm.spans import let, matches, replaced, sweep
+from tabselect.sources import files
 
 KINDS = tuple(kind.name for kind in (*RULED_KINDS, *VOTED_KINDS))
 LABELERS = ("format", "filler", "known_part", "public_word", "cue", "owner", "impersonal_cue")
@@ -138,6 +139,14 @@ class PiiModel:
             weights[kind.name] = fit_classifier(votes, traits, counts, estimates).tolist()
         return cls(reliabilities, weights)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one JSON file."""
+        files.write_json(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PiiModel":
+        return cls(**files.read_json(spark, path))
+
     def find(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``pii_spans``: ``kind``, ``start``, ``end`` and ``confidence``, in the order of ``KINDS``, then of start.
 

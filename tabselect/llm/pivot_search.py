@@ -83,18 +83,24 @@ class PivotIndex:
 
     Rows without an id take no part, as queries or as candidates. Nor do vectors that are null, empty, of another
     length than most, too large for their products, or hold a null, NaN or infinity. A repeated id counts once.
+    An index that was built at a ``path`` is opened again from ``VectorShards.load``.
     """
 
     shards: VectorShards
-    key: str
-    vector: str
+    key: str = "vec_id"
+    vector: str = "embedding"
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", layout: Layout = Layout()
+        cls,
+        vectors: DataFrame,
+        key: str = "vec_id",
+        vector: str = "embedding",
+        layout: Layout = Layout(),
+        path: str | None = None,
     ) -> "PivotIndex":
         """Index every usable row. The layout changes how much a search reads, never what it finds."""
-        return cls(VectorShards.build(usable_vectors(vectors, key, vector), layout), key, vector)
+        return cls(VectorShards.build(usable_vectors(vectors, key, vector), layout, path), key, vector)
 
     def search(self, queries: DataFrame, k: int = 10, exclude_own: bool = True) -> DataFrame:
         """Each query's ``k`` highest inner products, or all if there are fewer: ``query_id``, ``rank``, id, ``score``.

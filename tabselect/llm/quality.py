@@ -1,7 +1,7 @@
 """Score the quality of texts with gradient-boosted trees over their statistics."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from tabselect.llm.batches import in_slices, text_of
 from tabselect.llm.boosting import Boosting, FlatTrees, fit_trees
 from tabselect.llm.samples import labelled_texts
 from tabselect.llm.text_statistics import STATISTICS, text_statistics
+from tabselect.sources import files
 from tabselect.sources.scratch import scratch_scope
 from tabselect.sources.shipping import ship_library
 
@@ -51,6 +52,18 @@ class QualityModel:
 
         return docs.withColumn("quality", scored(text_of(text)))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one JSON file."""
+        trees = {name: np.asarray(values).tolist() for name, values in asdict(self.trees).items()}
+        files.write_json(spark, path, {"statistics": STATISTICS, "trees": trees})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        stored = files.read_json(spark, path)
+        if tuple(stored["statistics"]) != STATISTICS:
+            raise ValueError(f"the model in {path} was fitted on other statistics")
+        return cls(FlatTrees(**{name: np.array(values) for name, values in stored["trees"].items()}))
+
 
 @scratch_scope()
 def fit_quality(

@@ -7,7 +7,7 @@ Labelled documents extend the built-in terms by words and stems of their own and
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -33,6 +33,7 @@ from tabselect.llm.abuse_grammar import (
 )
 from tabselect.llm.batches import Memo, in_slices, text_of
 from tabselect.llm.samples import labelled_texts
+from tabselect.sources import files
 from tabselect.sources.scratch import materialize, scratch_scope
 from tabselect.sources.shipping import ship_library
 
@@ -139,6 +140,15 @@ class ToxicityModel:
         """The rows, unchanged, whose toxicity is below the threshold."""
         return docs.where(self._judgement(docs.sparkSession, text)["toxicity"] < threshold)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one JSON file, in which its terms can also be read and edited."""
+        files.write_json(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        stored = files.read_json(spark, path)
+        return cls(stored["terms"], stored["background"], RuleWeights(**stored["rules"]))
+
     def _judgement(self, spark: SparkSession, text: str) -> Column:
         shared = self._on_executors(spark)
         kind = pa.struct({"toxicity": pa.float64(), "worst_clause": pa.string()})

@@ -6,9 +6,10 @@ directory of cells are broadcast, and both are bounded. Queries are a table like
 shards whose cells it probes, where one task holds the shard and streams the queries past it.
 """
 
+import io
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import groupby
 from typing import Protocol
 
@@ -22,13 +23,15 @@ from tabselect.functions.columns import column
 from tabselect.llm.batches import offsets_of, runs
 from tabselect.llm.samples import bounded_sample
 from tabselect.llm.shortlists import Shortlists, Vectors, squared_distances
+from tabselect.sources import files
 from tabselect.sources.scratch import materialize, scratch_path, scratch_scope
 from tabselect.sources.shipping import ship_library
-from tabselect.sources.tables import write_parquet
+from tabselect.sources.tables import read_parquet, write_parquet
 
 MOST_CENTRES = 4_096
 MOST_SHARDS = 200_000
 
+_DIRECTORY_FILE = "directory.npz"
 _NUMBERS_AT_ONCE = 1 << 21
 _QUERIES_AT_ONCE = 2_048
 _LEAST_SHARD_ROWS = 500
@@ -96,11 +99,15 @@ class VectorShards:
     directory: Directory
 
     @classmethod
-    def build(cls, vectors: DataFrame, layout: Layout) -> "VectorShards":
-        """Index all of some ``usable_vectors`` that have the most frequent length, or the greater of two such."""
+    def build(cls, vectors: DataFrame, layout: Layout, path: str | None = None) -> "VectorShards":
+        """Index all of some ``usable_vectors`` that have the most frequent length, or the greater of two such.
+
+        The index is stored in a new folder, by default in scratch storage.
+        """
         spark = vectors.sparkSession
         ship_library(spark)
-        output = scratch_path(spark, "vectors")
+        path = path or scratch_path(spark, "vectors")
+        files.require_absent(spark, path)
         with scratch_scope():
             vectors = materialize(vectors)
             lengths = vectors.groupBy(F.size("vector").alias("length")).count()
@@ -123,8 +130,17 @@ class VectorShards:
             keyed = materialize(vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, centre int, distance double"))
             order = ["centre", "distance", "id"]
             ranged = keyed.repartitionByRange(shards, *order).sortWithinPartitions(*order)
-            rows = write_parquet(ranged.withColumn("shard", F.spark_partition_id()), output)
-        return cls(rows, _directory(rows, centres))
+            rows = write_parquet(ranged.withColumn("shard", F.spark_partition_id()), files.join(path, "rows"))
+        directory, content = _directory(rows, centres), io.BytesIO()
+        np.savez(content, **asdict(directory))
+        files.write_bytes(spark, files.join(path, _DIRECTORY_FILE), content.getvalue())
+        return cls(rows, directory)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "VectorShards":
+        ship_library(spark)
+        arrays = np.load(io.BytesIO(files.read_bytes(spark, files.join(path, _DIRECTORY_FILE))))
+        return cls(read_parquet(spark, files.join(path, "rows")), Directory(**arrays))
 
     @property
     def size(self) -> int:

@@ -190,13 +190,18 @@ def _write_archive(members: Iterable[bytes], folder: str, stem: str, size: int)
     system, location = _locate(folder, "")
     system.create_dir(location)
     draft, content, records = files.unique(location, "_draft"), hashlib.sha1(), 0
-    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        written = stream.write(zlib.compress(_opening_record(files.join(folder, stem)), wbits=_GZIP))
-        for records, member in enumerate(members, 1):
-            content.update(member)
-            written += stream.write(member)
-            if written >= size:
-                break
+    stream = system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES)
+    try:
+        with stream:
+            written = stream.write(zlib.compress(_opening_record(files.join(folder, stem)), wbits=_GZIP))
+            for records, member in enumerate(members, 1):
+                content.update(member)
+                written += stream.write(member)
+                if written >= size:
+                    break
+    except BaseException:
+        system.delete_file(draft)
+        raise
     name = f"{stem}-{content.hexdigest()[:16]}.warc.gz"
     system.move(draft, files.join(location, name))
     return {"archive": name, "records": records, "bytes": written}

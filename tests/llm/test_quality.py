@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tabselect.llm.boosting import Boosting, fit_trees, sigmoid
-from tabselect.llm.quality import fit_quality, with_statistics
+from tabselect.llm.quality import QualityModel, fit_quality, with_statistics
 from tabselect.llm.text_statistics import text_statistics
 from tabselect.sources.tables import small_table
 from tests.comparison import executed_plan, keyed, values
@@ -75,7 +75,9 @@ def model(spark):
     return fit_quality(numbered(spark, texts), small_table(spark, enumerate(labels), "doc_id long, quality int"))
 
 
-def test_held_out_junk_is_told_from_prose(spark, model):
+def test_a_stored_model_tells_held_out_junk_from_prose(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model.json"))
+    model = QualityModel.load(spark, str(tmp_path / "model.json"))
     texts, labels = zip(*labelled_corpus(2, 200))
     scores = keyed(model.score(numbered(spark, texts)), "doc_id", "quality")
     assert np.mean([(scores[number] >= 0.3) == label for number, label in enumerate(labels)]) > 0.98

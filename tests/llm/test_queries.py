@@ -1,4 +1,4 @@
-"""Each query on a whole table, against SQL, brute force or held-out labels."""
+"""Each query on a whole table with nulls in it, against SQL, brute force or held-out labels."""
 
 import zlib
 from collections import Counter
@@ -14,12 +14,12 @@ from tests.llm import brute_force
 
 @pytest.fixture(scope="module")
 def tables(data_dir):
-    return data_dir("sf0.01")
+    return data_dir("odd")
 
 
 @pytest.fixture(scope="module")
 def texts(tables):
-    return dict(connect(tables).sql("SELECT doc_id, text FROM documents ORDER BY doc_id").fetchall())
+    return dict(connect(tables).sql("SELECT doc_id, coalesce(text, '') FROM documents ORDER BY doc_id").fetchall())
 
 
 def test_stored_token_ids(spark, tables, texts):
@@ -79,7 +79,8 @@ def test_archived_pages(spark, tables):
 
 
 def test_approximate_neighbours(spark, tables):
-    vectors = dict(connect(tables).sql("SELECT vec_id, embedding::DOUBLE[] FROM embeddings").fetchall())
+    rows = connect(tables).sql("SELECT vec_id, embedding::DOUBLE[] FROM embeddings").fetchall()
+    vectors = {key: vector for key, vector in rows if vector and np.isfinite(np.array(vector, float)).all()}
     asked = [key for key in vectors if key % 20 == 0]
     truth = {(query, key): score for query, _, key, score in brute_force.neighbours(vectors, asked, 20)}
     found = {(row.query_id, row.vec_id): row.score for row in queries.approximate_neighbours(spark, tables).collect()}
@@ -87,12 +88,13 @@ def test_approximate_neighbours(spark, tables):
 
 
 def test_source_mix(spark, tables, texts):
-    sources = connect(tables).sql("SELECT doc_id, source FROM documents").df()
-    mixed = queries.source_mix(spark, tables).toPandas().merge(sources).sort_values("doc_id")
+    sources = dict(connect(tables).sql("SELECT doc_id, source FROM documents").fetchall())
+    mixed, sizes = queries.source_mix(spark, tables).toPandas().sort_values("doc_id"), Counter()
+    for key, text in texts.items():
+        sizes[sources[key]] += len(brute_force.words(text))
     assert list(mixed["size"]) == [len(brute_force.words(text)) for text in texts.values()]
     assert mixed.taken.between(0, 2 * mixed["size"]).all()
-    sizes = {source: int(size) for source, size in mixed.groupby("source")["size"].sum().items()}
     for source, target in brute_force.mix_targets(sizes, brute_force.dealt_weights(sizes), 1.5, 2).items():
-        own = mixed[mixed.source == source]
+        own = mixed[[sources[key] == source for key in mixed.doc_id]]
         assert set(own.source_size) == {sizes[source]} and np.allclose(own.target, target, rtol=1e-12)
         assert abs(own.taken.sum() - target) <= own["size"].max() / 2

@@ -80,13 +80,15 @@ def labelled_corpus(seed: int, size: int) -> list[tuple[str, int]]:
     return rows
 
 
-def test_labels_teach_new_stems_and_clear_harmless_words_but_not_the_words_of_a_copied_text(spark):
+def test_labels_teach_new_stems_and_clear_harmless_words_but_not_the_words_of_a_copied_text(spark, tmp_path):
     training = labelled_corpus(1, 200) + [("quaint wombat recipes, you grulkba grulkdo", 1)] * 60
     marks = small_table(spark, enumerate(label for _, label in training), "doc_id long, toxic int")
     model = fit_toxicity(numbered(spark, [text for text, _ in training]), marks)
     held_out = [*labelled_corpus(2, 100), ("quaint wombat recipes", 0)]
     scores = keyed(model.score(numbered(spark, [text for text, _ in held_out])), "doc_id", "toxicity")
     assert [int(scores[number] >= 0.7) for number in range(len(held_out))] == [label for _, label in held_out]
+    model.save(spark, str(tmp_path / "model.json"))
+    assert ToxicityModel.load(spark, str(tmp_path / "model.json")) == model
 
 
 def test_odd_repeated_and_long_texts_get_a_score(spark, built_in):

@@ -7,7 +7,7 @@ from tabselect.llm import pivot_search
 from tabselect.llm.adaptive_search import AdaptiveIndex, DimensionScan, critical_share
 from tabselect.llm.pivot_search import PivotIndex
 from tabselect.llm.shortlists import Shortlists, Vectors
-from tabselect.llm.vector_shards import Layout
+from tabselect.llm.vector_shards import Layout, VectorShards
 from tabselect.sources.tables import small_table
 from tests.comparison import assert_same_rows, failing_once, values
 from tests.llm.brute_force import neighbours
@@ -53,10 +53,12 @@ def test_bounds_spare_most_cells_and_annuli_of_clustered_vectors(spark, monkeypa
     assert found.floors == pytest.approx(floors) and sum(compared) < 0.8 * 50 * len(matrix)
 
 
-def test_integer_scores_beyond_the_precision_of_a_double_are_exact(spark):
+def test_a_stored_index_gives_exact_integer_scores_beyond_the_precision_of_a_double(spark, tmp_path):
     vectors = {key: [2**30, key % 3, 1] for key in range(6)}
     rows = table(spark, [*vectors.items(), (9, [2**40, 0, 0])], "long")
-    assert_same_rows(PivotIndex.build(rows).search(rows, k=2).collect(), neighbours(vectors, list(vectors), 2))
+    PivotIndex.build(rows, path=str(tmp_path / "index"))
+    stored = PivotIndex(VectorShards.load(spark, str(tmp_path / "index")))
+    assert_same_rows(stored.search(rows, k=2).collect(), neighbours(vectors, list(vectors), 2))
 
 
 @pytest.mark.parametrize("index", [PivotIndex, AdaptiveIndex])

@@ -5,6 +5,8 @@ and read again, so a lost executor never costs more than part of one stage. A nu
 an empty one, and is no copy of anything. Extra columns pass through, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tabselect.llm.near_duplicates import NearDuplicates
 from tabselect.llm.pii import PiiModel
 from tabselect.llm.queries import MIX_BUDGET, SOURCE_WEIGHTS, TOXIC_FROM, byte_pair_codec, toxicity_model
 from tabselect.queries.inputs import read_table
+from tabselect.sources import files
 from tabselect.sources.scratch import scratch_path, scratch_scope
 from tabselect.sources.tables import write_parquet
 
@@ -57,6 +60,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, and return the result as stored in ``output`` or scratch storage."""
     output = output or scratch_path(spark, "corpus")
+    files.require_absent(spark, output)
     docs = read_table(spark, sf_dir, "documents")
     with scratch_scope():
         paths = [*(scratch_path(spark, name) for name, _ in STAGES[:-1]), output]
@@ -64,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             with scratch_scope():
                 docs = write_parquet(stage(spark, docs, sf_dir), path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the result")
+    options = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), options.input, options.output)
+
+
+if __name__ == "__main__":
+    main()

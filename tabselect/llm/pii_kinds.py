@@ -103,6 +103,7 @@ _KEY_PREFIX = "(?:AKIA|ASIA|AIza|eyJ|gh[opsu]_|glpat-|sk[-_]|xox[abp]-)"
 
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,20}+"
 _NAME_PART = rf"(?=\p{{Lu}})(?!{any_word(_NAME_CUES)}){_CAPITALISED}"
+_COUNTRY_CODE, _NORTH_AMERICAN = r"(?:\+[0-9]{1,3}[ .-])?", r"\(?[2-9][0-9]{2}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}"
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at )", r"(?: ?[\[(]dot[\])] ?| dot )"
 
 VOTED_KINDS = (
@@ -129,16 +130,16 @@ VOTED_KINDS = (
     ),
     VotedKind(
         "account",
-        "[0-9](?:[ -]?[0-9]){12,18}",
+        "[0-9]{13,19}|[0-9](?:[ -]?[0-9]){12,18}",
         passes_luhn,
         "^(?:3[04678]|4|5[1-5]|6011|65)",
         "account amex card carte karte mastercard tarjeta visa",
     ),
     VotedKind(
         "telephone",
-        r"\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]{2,4}){2,4}",
-        lambda value: value.rlike(r"^(?:\(?[2-9][0-9]{2}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}|\(?0(?:\D*[0-9]){8,11})$"),
-        r"^\(?(?:0[1-9]|20[26]|21[23]|30[35]|31[02]|404|415|512|617|646|702|718|917)",
+        _COUNTRY_CODE + r"\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]{2,4}){2,4}",
+        lambda value: value.rlike(rf"^(?:{_COUNTRY_CODE}{_NORTH_AMERICAN}|\(?0(?:\D*[0-9]){{8,11}})$"),
+        r"^\+(?:1|33|34|44|49)|^\(?(?:0[1-9]|20[26]|21[23]|30[35]|31[02]|404|415|512|617|646|702|718|917)",
         "call cell fax mobile móvil phone tel telefon telephone teléfono téléphone",
     ),
     VotedKind(

@@ -81,7 +81,7 @@ def _digits(value: str) -> list[int]:
     return [int(letter) for letter in value if letter.isdigit()]
 
 
-def _is_card(value: str) -> bool:
+def is_card(value: str) -> bool:
     digits = _digits(value)[::-1]
     return 16 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
 
@@ -89,7 +89,7 @@ def _is_card(value: str) -> bool:
 RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([\x20-]?[0-9])+", _is_card),
+    "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 8 <= len(_digits(value)) <= 15),
 }
 

@@ -1,7 +1,7 @@
 """Each query on a whole table with nulls in it, against SQL, brute force or held-out labels."""
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -57,16 +57,19 @@ def test_byte_pair_digests(spark, tables, texts):
 
 
 def test_personal_data_spans(spark, tables, texts):
-    found, added = queries.personal_data_spans(spark, tables).collect(), Counter()
+    found, added = queries.personal_data_spans(spark, tables).collect(), defaultdict(list)
     assert sorted(row.doc_id for row in found) == list(texts)
     for key, *counts, digest, spans in found:
         ruled = brute_force.ruled_spans(texts[key])
         listed = ",".join(":".join(map(str, span)) for span in ruled)
         assert counts == [sum(span[0] == kind for span in ruled) for kind in brute_force.RULES]
         assert digest == brute_force.sha256(listed.encode()) and spans.startswith(listed)
-        added.update(span.split(":")[0] for span in spans.removeprefix(listed).split(",") if span)
+        for kind, start, end in (span.split(":") for span in spans.removeprefix(listed).split(",") if span):
+            added[kind].append(texts[key][int(start) : int(end)])
     secrets = sum(text.count(sign) for text in texts.values() for sign in ("token =", "password=", "AKIA"))
-    assert added == {"secret": secrets}
+    # The rule for cards misses those that stand right beside other digits.
+    assert all(map(brute_force.is_card, added.pop("account", [])))
+    assert {kind: len(values) for kind, values in added.items()} == {"secret": secrets}
 
 
 def test_near_duplicate_groups(spark, tables, texts):

@@ -99,7 +99,7 @@ def remaining_tiles(members: DataFrame, profiles: DataFrame, components: DataFra
 
 
 def close_pairs(tiles: DataFrame, scheme: SignatureScheme, percent: int) -> DataFrame:
-    """The pairs of the tiles that lie within the scheme's radius and whose sizes allow ``percent`` similarity.
+    """The pairs of the tiles that the scheme counts as close and whose sizes allow ``percent`` similarity.
 
     There is one row per ``cell``, a pair of blocks. Its ``pairs`` are ids, two by two. A pair that shares several
     keys is reported only by the tile of the first.
@@ -141,7 +141,7 @@ def _compare(tiles: pa.RecordBatch, scheme: SignatureScheme, percent: int) -> It
         tile, left, right = tile[may_link], left[may_link], right[may_link]
 
         differences = lefts.signatures[left] != rights.signatures[right]
-        close = np.count_nonzero(differences, axis=1) <= scheme.radius
+        close = np.count_nonzero(differences, axis=1) <= scheme.radius + scheme.margin
         tile, left, right = tile[close], left[close], right[close]
         own = is_star[tile] | (scheme.first_shared_key(lefts.signatures[left], differences[close]) == keys[tile])
         left, right = left[own], right[own]

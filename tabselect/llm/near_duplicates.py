@@ -42,7 +42,7 @@ class NearDuplicates:
     """Links two documents if their shingle sets share at least ``percent`` of their union.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A text with fewer words than a shingle
-    is one shingle. Every link is true. One is missed only if its signatures lie beyond the scheme's radius, and a
+    is one shingle. Every link is true. One is missed only if its signatures are too far apart by chance, and a
     scheme under which that happens to more than ``MOST_MISSED`` of the pairs at the threshold is refused.
     """
 

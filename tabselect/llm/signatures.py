@@ -19,14 +19,16 @@ _SPREAD = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class SignatureScheme:
-    """The defaults give 126 symbols and a radius of 41, which misses 3 in 10,000 pairs of similarity exactly 0.8.
+    """The defaults give 126 symbols, and miss about one in a million pairs of similarity exactly 0.8.
 
+    Pairs just beyond the radius nearly always share a key too, so those within ``margin`` of it also count as close.
     Longer chunks give fewer chance candidates, and need more errors for the same radius.
     """
 
     chunks: int = 21
     chunk_length: int = 6
     errors: int = 1
+    margin: int = 7
     bits: int = 8
     seed: int = 1
 
@@ -44,10 +46,15 @@ class SignatureScheme:
         return self.chunks * (self.errors + 1) - 1
 
     def miss_probability(self, similarity: float) -> float:
-        """The chance that two sets of this Jaccard similarity have signatures further apart than the radius."""
+        """A bound on the chance that two sets of this Jaccard similarity share no key or do not count as close."""
         differ = (1 - similarity) * (1 - 2**-self.bits)
-        beyond = range(self.radius + 1, self.length + 1)
-        return sum(comb(self.length, count) * differ**count * (1 - differ) ** (self.length - count) for count in beyond)
+
+        def more_than(errors: int, symbols: int) -> float:
+            counts = range(errors + 1, symbols + 1)
+            return sum(comb(symbols, count) * differ**count * (1 - differ) ** (symbols - count) for count in counts)
+
+        no_shared_key = more_than(self.errors, self.chunk_length) ** self.chunks
+        return no_shared_key + more_than(self.radius + self.margin, self.length)
 
     def sign(self, sets: ShingleSets) -> np.ndarray:
         """One row of symbols per set. That of an empty set is all zero."""
@@ -66,7 +73,7 @@ class SignatureScheme:
         return (symbols @ self._factors.T + self._offsets).reshape(-1, self._offsets.size)
 
     def first_shared_key(self, signatures: np.ndarray, differences: np.ndarray) -> np.ndarray:
-        """For pairs within the radius, given one signature of each and where the other differs from it."""
+        """For pairs that share a key, given one signature of each and where the other differs from it."""
         pairs, differences = np.arange(len(signatures)), self._chunked(differences)
         chunk = (differences.sum(axis=2) <= self.errors).argmax(axis=1)
         way = (differences[pairs, chunk] @ (self._factors.T != 0)).argmin(axis=1)

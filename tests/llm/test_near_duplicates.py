@@ -40,14 +40,14 @@ def test_signatures_differ_as_often_as_theory_says():
     distances = (signatures[::2] != signatures[1::2]).sum(axis=1)
     assert distances.mean() == pytest.approx(0.2 * scheme.length, rel=0.02)
     assert distances.var() == pytest.approx(0.16 * scheme.length, rel=0.15)
-    assert scheme.miss_probability(0.8) < 4e-4 and scheme.miss_probability(0.85) < 1e-6
+    assert distances.max() <= scheme.radius + scheme.margin and scheme.miss_probability(0.8) < 2e-6
 
 
 @pytest.mark.parametrize("errors", [0, 1, 2])
 def test_the_join_reports_exactly_the_pairs_within_the_radius_once(spark, monkeypatch, errors):
     monkeypatch.setattr(hamming_join, "TILE_SIDE", 16)
     ship_library(spark)
-    scheme = SignatureScheme(chunks=3, chunk_length=4, errors=errors, bits=2)
+    scheme = SignatureScheme(chunks=3, chunk_length=4, errors=errors, margin=0, bits=2)
     signatures = np.random.default_rng(errors).integers(0, 2 + errors, (150, scheme.length), np.uint8)
     rows = [(key, 1, bytes(signature), key % 7) for key, signature in enumerate(signatures)]
     schema = "id long, n_shingles long, signature binary, block long"

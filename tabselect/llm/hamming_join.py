@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabselect.llm.batches import offsets_of
 from tabselect.llm.signatures import SignatureScheme
-from tabselect.operators.joins import salted_join
+from tabselect.operators.joins import hot_keys, salted_join
 from tabselect.sources.scratch import materialize
 
 TILE_SIDE = 1_024
@@ -51,10 +51,10 @@ def bucket_members(signed: DataFrame, scheme: SignatureScheme) -> DataFrame:
     return counted.where((F.col("met") > 1) | (F.col("role") != _ALONE)).select("key", "id")
 
 
-def bucket_leaders(members: DataFrame, hot_keys: list[int]) -> DataFrame:
+def bucket_leaders(members: DataFrame, hot: list[int]) -> DataFrame:
     """Each ``id`` with each distinct ``leader``, the smallest id, of the buckets it is in."""
     leaders = members.groupBy("key").agg(F.min("id").alias("leader"))
-    return salted_join(members, leaders, "key", "inner", hot_keys).select("id", "leader").distinct()
+    return salted_join(members, leaders, "key", "inner", hot).select("id", "leader").distinct()
 
 
 def _member(component: Column) -> Column:
@@ -66,10 +66,11 @@ def star_tiles(leaders: DataFrame, profiles: DataFrame) -> DataFrame:
     followers = leaders.where("id != leader").join(profiles, "id")
     tiles = followers.groupBy("leader", "block").agg(F.collect_list(_member(F.col("id"))).alias("lefts"))
     centres = profiles.select(F.col("id").alias("leader"), F.array(_member(F.col("id"))).alias("rights"))
-    return tiles.join(centres, "leader").select(F.lit(None).cast("long").alias("key"), "lefts", "rights")
+    joined = salted_join(tiles, centres, "leader", "inner", hot_keys(leaders, "leader"))
+    return joined.select(F.lit(None).cast("long").alias("key"), "lefts", "rights")
 
 
-def remaining_tiles(members: DataFrame, profiles: DataFrame, components: DataFrame, hot_keys: list[int]) -> DataFrame:
+def remaining_tiles(members: DataFrame, profiles: DataFrame, components: DataFrame, hot: list[int]) -> DataFrame:
     """Tiles that set the members outside a bucket's largest component against all of its members."""
     placed = members.join(components, "id", "left").selectExpr("key", "id", "coalesce(root, id) AS component")
     placed = materialize(placed)
@@ -77,7 +78,7 @@ def remaining_tiles(members: DataFrame, profiles: DataFrame, components: DataFra
     main = F.max(F.struct("count", "component")).alias("main")
     buckets = shares.groupBy("key").agg(F.sum("count").alias("size"), main)
     divided = buckets.where("size > main.count")
-    rows = salted_join(placed, divided, "key", "inner", hot_keys).join(profiles, "id")
+    rows = salted_join(placed, divided, "key", "inner", hot).join(profiles, "id")
 
     is_main = F.col("component") == F.col("main.component")
     down, across = F.ceil((F.col("size") - F.col("main.count")) / TILE_SIDE), F.ceil(F.col("size") / TILE_SIDE)

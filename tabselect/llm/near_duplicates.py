@@ -125,7 +125,7 @@ class NearDuplicates:
     def _links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         cells = materialize(hamming_join.close_pairs(tiles, self.scheme, self.percent))
         needed = cells.select(F.col("cell").alias("wanted_in"), F.explode(F.array_distinct("pairs")).alias("id"))
-        grouped = cells.groupBy("cell").cogroup(needed.join(texts, "id").groupBy("wanted_in"))
+        grouped = cells.groupBy("cell").cogroup(salted_join(needed, texts, "id", "inner").groupBy("wanted_in"))
         return grouped.applyInArrow(lambda cell, texts: self._confirm(cell, texts), "id long, root long")
 
     def _confirm(self, cell: pa.Table, texts: pa.Table) -> pa.Table:

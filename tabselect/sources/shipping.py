@@ -29,7 +29,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in sorted(_PACKAGE.rglob("*.py")):
                 archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-        path = files.join(files.OwnFolder(spark, shared_folder(spark), "library").path, "tabselect-source.zip")
+        path = files.unique(files.OwnFolder(spark, shared_folder(spark), "library").path, "tabselect") + ".zip"
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(files.qualified(spark, path))
         _supplied_applications.add(application)

@@ -7,12 +7,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tabselect.functions.columns import column
+from tabselect.sources.shipping import ship_library
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has a limit of its own, limit its Arrow batches to ``BATCH_BYTES``.
+
+    Spark's default suits narrow rows. With whole documents, every task holds several copies of a far larger batch
+    outside the heap, in the executor and in its Python worker.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def text_of(name: str) -> Column:

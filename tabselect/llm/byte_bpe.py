@@ -20,14 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabselect.functions.columns import column
-from tabselect.llm.batches import Memo, in_slices, joined, text_of, unpacked_ids
-from tabselect.sources.shipping import ship_library
+from tabselect.llm.batches import Memo, in_slices, joined, prepare_workers, text_of, unpacked_ids
 
 # The pieces within which the public 50k vocabularies merge: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 600_000
-_REMEMBERED_PAIRS = 600_000
+_REMEMBERED_PIECES = 340_000
+_REMEMBERED_PAIRS = 340_000
 
 
 class BytePairCodec:
@@ -105,7 +104,7 @@ class BytePairCodec:
 
 def _on_executors(df: DataFrame, codec: BytePairCodec) -> Broadcast:
     """A worker unpacks a broadcast once, so its automaton and memory serve all of that worker's tasks."""
-    ship_library(df.sparkSession)
+    prepare_workers(df.sparkSession)
     return df.sparkSession.sparkContext.broadcast(codec)
 
 

@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 
 from tabselect.functions.columns import column, unused_name
 from tabselect.llm import hamming_join
-from tabselect.llm.batches import size_slices, text_of
+from tabselect.llm.batches import prepare_workers, size_slices, text_of
 from tabselect.llm.components import connected_components
 from tabselect.llm.shingles import ShingleSets
 from tabselect.llm.signatures import SignatureScheme
 from tabselect.operators.joins import hot_keys, lookup, salted_join
 from tabselect.sources.scratch import materialize, scratch_path, scratch_scope
-from tabselect.sources.shipping import ship_library
 from tabselect.sources.tables import write_parquet
 
 BLOCK_BYTES = 2 << 20
@@ -65,7 +64,7 @@ class NearDuplicates:
         null. Rows that share an id are each reported, and a link to any of their texts is a link to that id.
         An empty table gives no rows.
         """
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         output = scratch_path(docs.sparkSession, "near_duplicates")
         texts = docs.select(column(self.key).cast("long").alias("id"), text_of(self.text).alias("text"))
         with scratch_scope():

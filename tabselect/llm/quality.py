@@ -8,13 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabselect.llm.batches import in_slices, text_of
+from tabselect.llm.batches import in_slices, prepare_workers, text_of
 from tabselect.llm.boosting import Boosting, FlatTrees, fit_trees
 from tabselect.llm.samples import labelled_texts
 from tabselect.llm.text_statistics import STATISTICS, text_statistics
 from tabselect.sources import files
 from tabselect.sources.scratch import scratch_scope
-from tabselect.sources.shipping import ship_library
 
 
 def _feature_rows(texts: pa.Array) -> np.ndarray:
@@ -23,7 +22,7 @@ def _feature_rows(texts: pa.Array) -> np.ndarray:
 
 def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``statistics``, a struct of all that the classifier sees of a text. For a null or empty text all are 0."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf(", ".join(f"{name} double" for name in STATISTICS))
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -44,7 +43,7 @@ class QualityModel:
 
         A null text scores as the empty one, and equal texts score alike.
         """
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
 
         @F.arrow_udf("double")
         def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

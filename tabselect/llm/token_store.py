@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabselect.functions.columns import column
-from tabselect.llm.batches import offsets_of, size_slices, text_of
+from tabselect.llm.batches import offsets_of, prepare_workers, size_slices, text_of
 from tabselect.llm.tokenizing import DocumentTokenizer
 from tabselect.sources import files
-from tabselect.sources.shipping import ship_library
 from tabselect.sources.tables import read_parquet, write_parquet
 
 # Bounds the shard table, which is summed in one task and broadcast.
@@ -80,7 +79,7 @@ class TokenStore:
         if shards > MOST_SHARDS:
             raise ValueError(f"a store has at most {MOST_SHARDS} shards")
         files.require_absent(spark, path)
-        ship_library(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(tokenizer)
 
         texts = docs.select(column(key).cast("long").alias("doc_id"), text_of(text).alias("text"))

@@ -31,11 +31,10 @@ from tabselect.llm.abuse_grammar import (
     RuleWeights,
     abuse_grammar,
 )
-from tabselect.llm.batches import Memo, in_slices, text_of
+from tabselect.llm.batches import Memo, in_slices, prepare_workers, text_of
 from tabselect.llm.samples import labelled_texts
 from tabselect.sources import files
 from tabselect.sources.scratch import materialize, scratch_scope
-from tabselect.sources.shipping import ship_library
 
 # A term of this weight, alone and in a neutral clause, makes a text toxic with probability one half.
 USUAL_WEIGHT = 0.7
@@ -178,7 +177,7 @@ class ToxicityModel:
         return _Matcher(self.terms, self.rules)
 
     def _on_executors(self, spark: SparkSession) -> Broadcast:
-        ship_library(spark)
+        prepare_workers(spark)
         return spark.sparkContext.broadcast(replace(self))
 
     def reweighted(self, sample: DataFrame) -> "ToxicityModel":

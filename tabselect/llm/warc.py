@@ -25,10 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabselect.functions.columns import column
-from tabselect.llm.batches import size_slices, text_of
+from tabselect.llm.batches import prepare_workers, size_slices, text_of
 from tabselect.operators.joins import lookup
 from tabselect.sources import files
-from tabselect.sources.shipping import ship_library
 from tabselect.sources.tables import read_parquet, write_parquet
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -79,7 +78,7 @@ def write_archives(
     """
     spark = pages.sparkSession
     files.require_absent(spark, path)
-    ship_library(spark)
+    prepare_workers(spark)
     folder = files.qualified(spark, files.join(path, "archives"))
     captured = F.unix_micros(column(fetched_at).cast("timestamp")) if fetched_at else F.lit(None)
     records = pages.select(
@@ -112,7 +111,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     ``payload_bytes`` and ``payload_digest`` describe the full payload, also for a revisit, whose own ``payload`` is
     null and whose ``refers_to`` is the id of the response. A record that is cut off or altered fails the read.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     folder = files.qualified(spark, files.join(path, "archives"))
     names = read_parquet(spark, files.join(path, "manifest")).select("archive")
     schema = _CAPTURE_WITH_PAYLOAD if payloads else _CAPTURE
@@ -130,7 +129,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
 def fetch_records(captures: DataFrame, path: str) -> DataFrame:
     """The records at the given ``archive`` and ``offset`` places, as ``read_archives`` has them, without a scan."""
-    ship_library(captures.sparkSession)
+    prepare_workers(captures.sparkSession)
     folder = files.qualified(captures.sparkSession, files.join(path, "archives"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

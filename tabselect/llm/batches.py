@@ -98,20 +98,18 @@ class Pieces:
         return np.bincount(self.owners, np.asarray(amounts)[self.codes], len(self.counts))
 
 
-def trim(memory: dict, capacity: int) -> None:
-    """Halve a full dictionary by forgetting its latest entries. What was met first tends to be met most."""
-    if len(memory) >= capacity:
-        for _ in range(len(memory) - capacity // 2):
-            memory.popitem()
-
-
 class Memo(dict):
-    """The values of a function, computed on first lookup, of which at most ``capacity`` are held."""
+    """The values of a function, computed on first lookup, of which at most ``capacity`` are held.
+
+    A full memo forgets its later half, since what was met first tends to be met most.
+    """
 
     def __init__(self, function: Callable, capacity: int):
         self._function, self._capacity = function, capacity
 
     def __missing__(self, key: Hashable):
-        trim(self, self._capacity)
+        if len(self) >= self._capacity:
+            for _ in range(self._capacity // 2):
+                self.popitem()
         value = self[key] = self._function(key)
         return value

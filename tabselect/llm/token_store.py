@@ -23,6 +23,8 @@ from tabselect.sources.tables import read_parquet, write_parquet
 # Bounds the shard table, which is summed in one task and broadcast.
 MOST_SHARDS = 1_000_000
 
+# The more text is encoded together, the fewer of its words are distinct and have to be looked up.
+_ENCODED_AT_ONCE = 4 << 20
 _ROWS = "shard int, doc_id long, offset long, n_tokens long, token_ids array<int>"
 
 
@@ -124,7 +126,7 @@ class TokenStore:
 
 def _encode_shard(batches: Iterator[pa.RecordBatch], tokenizer: DocumentTokenizer) -> Iterator[pa.RecordBatch]:
     shard, written = pa.scalar(TaskContext.get().partitionId(), pa.int32()), 0
-    for docs in (batch[stretch] for batch in batches for stretch in size_slices(batch["text"])):
+    for docs in (batch[stretch] for batch in batches for stretch in size_slices(batch["text"], _ENCODED_AT_ONCE)):
         ids = tokenizer.encode(docs["text"])
         lengths = ids.value_lengths().cast(pa.int64())
         offsets = written + offsets_of(lengths.to_numpy())

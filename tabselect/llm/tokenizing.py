@@ -1,7 +1,7 @@
 """Encode texts with a tokenizer of the ``tokenizers`` library."""
 
 from array import array
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -9,10 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tabselect.llm.batches import Pieces, joined, offsets_of, trim, unpacked_ids
+from tabselect.llm.batches import Pieces, joined, offsets_of, unpacked_ids
 
-_REMEMBERED_WORDS = 1_200_000
-_WORDS_PER_CALL = 2_000
+_ENTRY = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_REMEMBERED_WORDS = 2_000_000
+_WORDS_PER_CALL = 200
 _SPACED_SAMPLE = " One  two,\tthree's\n4 5 "
 
 
@@ -29,7 +30,7 @@ class DocumentTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = _ENTRY.empty_table()
         if by_word and self._whole(_SPACED_SAMPLE) != b"".join(map(self._whole, _SPACED_SAMPLE.split())):
             raise ValueError("this tokenizer encodes white space, so it cannot be applied word by word")
 
@@ -53,15 +54,21 @@ class DocumentTokenizer:
 
     def _word_by_word(self, texts: pa.Array) -> pa.Array:
         words = Pieces.words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        trim(self._known, _REMEMBERED_WORDS)
-        for new in batched([word for word in vocabulary if word not in self._known], _WORDS_PER_CALL):
-            self._learn(new)
-        packed = pa.array([self._known[word] for word in vocabulary], pa.binary())
+        vocabulary = words.vocabulary.cast(pa.string())
+        found = self._known.filter(pc.is_in(self._known["word"], vocabulary))
+        new = vocabulary.filter(pc.invert(pc.is_in(vocabulary, found["word"].combine_chunks())))
+        calls = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        learned = pa.table([new, [ids for some in calls for ids in self._each(some)]], schema=_ENTRY)
+        # Words that were met first tend to be met most, so a full memory keeps its earlier half.
+        kept = self._known if len(self._known) < _REMEMBERED_WORDS else self._known[: _REMEMBERED_WORDS // 2]
+        self._known = pa.concat_tables([kept, learned])
+
+        entries = pa.concat_tables([found, learned])
+        packed = entries["ids"].combine_chunks().take(pc.index_in(vocabulary, entries["word"].combine_chunks()))
         return joined(packed.take(words.codes), words.counts)
 
-    def _learn(self, words: tuple[str, ...]) -> None:
+    def _each(self, words: tuple[str, ...]) -> list[bytes]:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         packed = array("I", encoding.ids).tobytes()
-        cuts = (4 * offsets_of(np.bincount(np.array(encoding.word_ids, int), minlength=len(words)))).tolist()
-        self._known.update((word, packed[start:stop]) for word, start, stop in zip(words, cuts, cuts[1:]))
+        cuts = 4 * offsets_of(np.bincount(np.array(encoding.word_ids, int), minlength=len(words)))
+        return [packed[start:stop] for start, stop in pairwise(cuts.tolist())]

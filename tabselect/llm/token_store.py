@@ -24,7 +24,7 @@ from tabselect.sources.tables import read_parquet, write_parquet
 MOST_SHARDS = 1_000_000
 
 # The more text is encoded together, the fewer of its words are distinct and have to be looked up.
-_ENCODED_AT_ONCE = 4 << 20
+_ENCODED_AT_ONCE = 16 << 20
 _ROWS = "shard int, doc_id long, offset long, n_tokens long, token_ids array<int>"
 
 

@@ -68,7 +68,8 @@ class DocumentTokenizer:
         return joined(packed.take(words.codes), words.counts)
 
     def _each(self, words: tuple[str, ...]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         packed = array("I", encoding.ids).tobytes()
-        cuts = 4 * offsets_of(np.bincount(np.array(encoding.word_ids, int), minlength=len(words)))
+        word_starts = offsets_of([len(word) + 1 for word in words])
+        cuts = 4 * np.searchsorted([start for start, _ in encoding.offsets], word_starts)
         return [packed[start:stop] for start, stop in pairwise(cuts.tolist())]

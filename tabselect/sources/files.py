@@ -39,6 +39,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail if an output already exists, before any time is spent on computing it."""
     if exists(spark, path):

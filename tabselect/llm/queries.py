@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabselect.llm import byte_bpe
 from tabselect.llm.adaptive_search import AdaptiveIndex
 from tabselect.llm.capture_index import write_capture_index
+from tabselect.llm.inputs import read_documents
 from tabselect.llm.mixing import Mix, prose_quality, word_count
 from tabselect.llm.near_duplicates import NearDuplicates
 from tabselect.llm.pii import PiiModel
@@ -49,7 +50,7 @@ def _decisions(scored: DataFrame, score: str, held_out: Column, threshold: float
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The grammar fitted on the two thirds of the folder's labels that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~_is_held_out_for_toxicity())
-    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+    return fit_toxicity(read_documents(spark, data_dir), labels)
 
 
 def byte_pair_codec() -> byte_bpe.BytePairCodec:
@@ -97,13 +98,13 @@ QUALIFY rank <= 10
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and whether its label was held out from learning."""
-    scored = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    scored = toxicity_model(spark, data_dir).score(read_documents(spark, data_dir))
     return _decisions(scored, "toxicity", _is_held_out_for_toxicity(), TOXIC_FROM)
 
 
 def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the bytes that came back."""
-    coded = byte_bpe.encode(read_table(spark, data_dir, "documents"), byte_pair_codec(), packed=True, decode_again=True)
+    coded = byte_bpe.encode(read_documents(spark, data_dir), byte_pair_codec(), packed=True, decode_again=True)
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return coded.select("doc_id", "n_tokens", *digests)
 
@@ -118,7 +119,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(entries, ",")
 
-    docs, ruled = read_table(spark, data_dir, "documents"), [kind.name for kind in RULED_KINDS]
+    docs, ruled = read_documents(spark, data_dir), [kind.name for kind in RULED_KINDS]
     found = PiiModel.fit(docs).find(docs)
     return found.select(
         "doc_id",
@@ -130,14 +131,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, and whether its label was held out from learning."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, 5)
     model = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return _decisions(model.score(docs), "quality", held_out, GOOD_FROM)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, by pairs of words."""
-    return NearDuplicates(shingle_words=2).groups(read_table(spark, data_dir, "documents"))
+    return NearDuplicates(shingle_words=2).groups(read_documents(spark, data_dir))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +171,7 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, and the size and target of its source."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     measures = word_count().alias("words"), prose_quality().alias("quality")
     measured = materialize(docs.select("doc_id", "source", *measures))
     allotted = Mix(SOURCE_WEIGHTS, MIX_BUDGET, size="words", quality="quality").allot(measured)

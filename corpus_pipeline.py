@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabselect.llm import byte_bpe
+from tabselect.llm.inputs import read_documents
 from tabselect.llm.mixing import Mix
 from tabselect.llm.near_duplicates import NearDuplicates
 from tabselect.llm.pii import PiiModel
 from tabselect.llm.queries import MIX_BUDGET, SOURCE_WEIGHTS, TOXIC_FROM, byte_pair_codec, toxicity_model
-from tabselect.queries.inputs import read_table
 from tabselect.sources import files
 from tabselect.sources.scratch import scratch_path, scratch_scope
 from tabselect.sources.tables import write_parquet
@@ -61,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the folder's documents, and return the result as stored in ``output`` or scratch storage."""
     output = output or scratch_path(spark, "corpus")
     files.require_absent(spark, output)
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     with scratch_scope():
         paths = [*(scratch_path(spark, name) for name, _ in STAGES[:-1]), output]
         for (_, stage), path in zip(STAGES, paths, strict=True):

@@ -6,6 +6,7 @@ and a Bloom filter on ``doc_id`` let a lookup skip every group of rows that cann
 ``shards/``, written last, has one row per shard with its place in the token sequence of the whole corpus.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from tabselect.sources.tables import read_parquet, write_parquet
 
 # Bounds the shard table, which is summed in one task and broadcast.
 MOST_SHARDS = 1_000_000
+# About a gigabyte of web text, which is what one task sorts and what a lost executor must encode again.
+DOCUMENTS_PER_SHARD = 250_000
 
 # The more text is encoded together, the fewer of its words are distinct and have to be looked up.
 _ENCODED_AT_ONCE = 16 << 20
@@ -70,17 +73,18 @@ class TokenStore:
         shards: int | None = None,
         layout: OrcLayout = OrcLayout(),
     ) -> "TokenStore":
-        """Encode all texts into a new folder of ``shards`` files, by default one per shuffle partition.
+        """Encode all texts into a new folder of ``shards`` files.
 
+        By default there is one for every ``DOCUMENTS_PER_SHARD``, and at least one per shuffle partition.
         The texts are shuffled once, into ranges of ids; the token ids never are. A null or empty text gives
         the end id alone. Rows without an id come first. Rows that share an id are all stored, in the order of
         their texts' hashes. An empty table gives an empty store.
         """
         spark = docs.sparkSession
-        shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        files.require_absent(spark, path)
+        shards = shards or _shards_for(docs)
         if shards > MOST_SHARDS:
             raise ValueError(f"a store has at most {MOST_SHARDS} shards")
-        files.require_absent(spark, path)
         prepare_workers(spark)
         shared = spark.sparkContext.broadcast(tokenizer)
 
@@ -124,6 +128,11 @@ class TokenStore:
         return placed.select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "token_ids")
 
 
+def _shards_for(docs: DataFrame) -> int:
+    fewest = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(math.ceil(docs.count() / DOCUMENTS_PER_SHARD), fewest), MOST_SHARDS)
+
+
 def _encode_shard(batches: Iterator[pa.RecordBatch], tokenizer: DocumentTokenizer) -> Iterator[pa.RecordBatch]:
     shard, written = pa.scalar(TaskContext.get().partitionId(), pa.int32()), 0
     for docs in (batch[stretch] for batch in batches for stretch in size_slices(batch["text"], _ENCODED_AT_ONCE)):

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyarrow import orc
 
-from tabselect.llm import tokenizing
+from tabselect.llm import token_store, tokenizing
 from tabselect.llm.token_store import OrcLayout, TokenStore
 from tabselect.llm.tokenizing import DocumentTokenizer
 from tabselect.llm.vocabularies import vocabulary_path
@@ -92,6 +92,14 @@ def test_rows_without_an_id_come_first_and_repeated_rows_all_count(spark, tokeni
     assert store.shards().count() > 1
 
 
+def test_shards_grow_with_the_documents_past_the_shuffle_partitions(spark, monkeypatch, tokenizer, tmp_path):
+    monkeypatch.setattr(token_store, "DOCUMENTS_PER_SHARD", 10)
+    texts = [f"text {number}" for number in range(70)]
+    store = TokenStore.write(numbered(spark, texts), str(tmp_path / "store"), tokenizer)
+    assert store.shards().count() == 7 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same_rows(store.read().collect(), expected_rows(dict(enumerate(texts))))
+
+
 def test_an_empty_table_gives_an_empty_store_and_an_existing_folder_is_refused(spark, tokenizer, tmp_path):
     assert TokenStore.write(documents(spark, []), str(tmp_path / "store"), tokenizer).read().collect() == []
     with pytest.raises(FileExistsError):

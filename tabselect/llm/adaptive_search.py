@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tabselect.functions.columns import column
 from tabselect.llm.samples import bounded_sample
 from tabselect.llm.shortlists import SLACK, Shortlists, Vectors, squared_distances
-from tabselect.llm.vector_shards import Directory, Layout, VectorShards, usable_vectors, vectors_before
+from tabselect.llm.vector_shards import CellScan, Directory, Layout, VectorShards, usable_vectors, vectors_before
 from tabselect.sources.scratch import materialize, scratch_scope
 
 _PAIRS_AT_ONCE = 1 << 18
@@ -37,6 +37,17 @@ def critical_share(seen: int, dimensions: int, significance: float) -> float:
     return float(np.sin(angles[np.searchsorted(below, (1 - significance) * below[-1])]) ** 2)
 
 
+@dataclass(frozen=True)
+class Rotated:
+    """Vectors after the rotation, in blocks of columns, and their lengths."""
+
+    blocks: list[np.ndarray]
+    lengths: np.ndarray
+
+    def __getitem__(self, rows: slice) -> "Rotated":
+        return Rotated([block[rows] for block in self.blocks], self.lengths[rows])
+
+
 @dataclass(frozen=True)
 class DimensionScan:
     """A random rotation, cut into blocks of columns, and the critical share after each block."""
@@ -51,18 +62,16 @@ class DimensionScan:
         shares = [critical_share(seen, dimensions, significance) for seen in cuts[1:-1]]
         return cls(tuple(rotation[:, start:stop].copy() for start, stop in pairwise(cuts)), (*shares, 1.0))
 
-    def rotated(self, vectors: Vectors) -> list[np.ndarray]:
-        return [vectors.reals @ block for block in self.blocks]
+    def rotated(self, vectors: Vectors) -> Rotated:
+        return Rotated([vectors.reals @ block for block in self.blocks], vectors.lengths)
 
-    def estimates(
-        self, queries: Vectors, turned: list[np.ndarray], candidates: Vectors, floors: np.ndarray
-    ) -> np.ndarray:
-        """The inner product of each query, already ``turned``, with each candidate; minus infinity where abandoned."""
+    def estimates(self, queries: Rotated, candidates: Rotated, floors: np.ndarray) -> np.ndarray:
+        """The inner product of each query with each candidate; minus infinity where abandoned."""
         lengths = queries.lengths[:, None] ** 2 + candidates.lengths**2
         # A pair reaches the floor exactly if its squared distance is within this.
         allowed = (1 + SLACK) * lengths - 2 * floors[:, None]
         distances, alive = np.zeros(allowed.shape), np.ones(allowed.shape, bool)
-        for ours, theirs, share in zip(turned, self.rotated(candidates), self.shares):
+        for ours, theirs, share in zip(queries.blocks, candidates.blocks, self.shares):
             if np.count_nonzero(alive) > _SPARSE_SHARE * alive.size:
                 distances += squared_distances(ours, theirs)
                 alive &= distances <= share * allowed
@@ -94,16 +103,19 @@ class _Probing:
         before = _read_before(directory, queries.reals)[:, directory.centre]
         return (self.start <= before) & (before < self.stop)
 
-    def scan(self, centre: np.ndarray, cell: Vectors, found: Shortlists, asking: np.ndarray) -> None:
+    def prepare(self, centre: np.ndarray, cell: Vectors) -> CellScan:
         if self.dimension_scan is None:
-            found.offer_all(asking, cell)
-            return
-        # Testing against the floor of the pass before makes the result independent of how lists lie in shards.
-        queries, floors = found.queries[asking], found.given_floors[asking]
-        turned, step = self.dimension_scan.rotated(queries), max(_PAIRS_AT_ONCE // len(asking), 1)
-        for start in range(0, len(cell), step):
-            part = cell[start : start + step]
-            found.offer(asking, part, self.dimension_scan.estimates(queries, turned, part, floors))
+            return lambda found, asking: found.offer_all(asking, cell)
+        rotated = self.dimension_scan.rotated(cell)
+
+        def scan(found: Shortlists, asking: np.ndarray) -> None:
+            # Testing against the floor of the pass before makes the result independent of how lists lie in shards.
+            queries, floors = self.dimension_scan.rotated(found.queries[asking]), found.given_floors[asking]
+            step = max(_PAIRS_AT_ONCE // len(asking), 1)
+            for part in (slice(start, start + step) for start in range(0, len(cell), step)):
+                found.offer(asking, cell[part], self.dimension_scan.estimates(queries, rotated[part], floors))
+
+        return scan
 
 
 _BRUTE_FORCE = _Probing(0, math.inf)

@@ -8,12 +8,13 @@ only to the cells whose bound reaches that floor, and widens outwards and inward
 
 import math
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from tabselect.llm.shortlists import SLACK, Shortlists, Vectors, squared_distances
-from tabselect.llm.vector_shards import Directory, Layout, VectorShards, usable_vectors, vectors_before
+from tabselect.llm.vector_shards import CellScan, Directory, Layout, VectorShards, usable_vectors, vectors_before
 
 ANNULUS_ROWS = 128
 
@@ -40,6 +41,29 @@ def _distances(queries: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(squared_distances(queries, pivots))
 
 
+class _Annuli:
+    """The vectors of a cell in order of their distance to its pivot, cut into annuli."""
+
+    def __init__(self, pivot: np.ndarray, cell: Vectors):
+        radii = np.linalg.norm(cell.reals - pivot, axis=1)
+        annuli = np.array_split(np.argsort(radii), math.ceil(len(cell) / ANNULUS_ROWS))
+        self._pivot, self._members = pivot, [cell[annulus] for annulus in annuli]
+        self._radii = np.array([radii[annulus[[0, -1]]] for annulus in annuli])
+
+    def scan(self, found: Shortlists, asking: np.ndarray) -> None:
+        """From each query's own annulus outwards, then inwards, read those whose bound reaches its floor."""
+        queries = found.queries[asking]
+        distance, along = np.linalg.norm(queries.reals - self._pivot, axis=1), queries.reals @ self._pivot
+        home = np.searchsorted(self._radii[:-1, 1], distance)
+
+        outwards = ((number, home <= number) for number in range(len(self._members)))
+        inwards = ((number, home > number) for number in reversed(range(len(self._members) - 1)))
+        for number, is_next in chain(outwards, inwards):
+            members = self._members[number]
+            bound = score_bound(queries.lengths, distance, along, *self._radii[number], members.lengths.max())
+            found.offer_all(asking[is_next & (bound >= found.floors[asking])], members)
+
+
 class _Widening:
     """Probes every cell that may hold a better hit."""
 
@@ -49,20 +73,8 @@ class _Widening:
         radii = directory.inner, directory.outer, directory.longest
         return score_bound(queries.lengths[:, None], distance, along, *radii) >= floors[:, None]
 
-    def scan(self, pivot: np.ndarray, cell: Vectors, found: Shortlists, asking: np.ndarray) -> None:
-        radii = np.linalg.norm(cell.reals - pivot, axis=1)
-        annuli = np.array_split(np.argsort(radii), math.ceil(len(cell) / ANNULUS_ROWS))
-        queries = found.queries[asking]
-        distance, along = np.linalg.norm(queries.reals - pivot, axis=1), queries.reals @ pivot
-        home = np.searchsorted([radii[annulus[-1]] for annulus in annuli[:-1]], distance)
-
-        outwards = ((annuli[number], home <= number) for number in range(len(annuli)))
-        inwards = ((annuli[number], home > number) for number in reversed(range(len(annuli) - 1)))
-        for sweep in (outwards, inwards):
-            for annulus, is_next in sweep:
-                members = cell[annulus]
-                bound = score_bound(queries.lengths, distance, along, *radii[annulus[[0, -1]]], members.lengths.max())
-                found.offer_all(asking[is_next & (bound >= found.floors[asking])], members)
+    def prepare(self, pivot: np.ndarray, cell: Vectors) -> CellScan:
+        return _Annuli(pivot, cell).scan
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ shards whose cells it probes, where one task holds the shard and streams the que
 
 import io
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import groupby
 from typing import Protocol
@@ -37,6 +37,9 @@ _QUERIES_AT_ONCE = 2_048
 _LEAST_SHARD_ROWS = 500
 _LLOYD_STEPS = 8
 
+# Offers the vectors of one cell to the shortlists of the queries at the given places.
+CellScan = Callable[[Shortlists, np.ndarray], None]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -66,8 +69,8 @@ class Strategy(Protocol):
     def route(self, directory: Directory, queries: Vectors, floors: np.ndarray) -> np.ndarray:
         """For each query and cell, whether to probe it. A floor is the score that a new hit must reach."""
 
-    def scan(self, centre: np.ndarray, cell: Vectors, found: Shortlists, asking: np.ndarray) -> None:
-        """Offer the vectors of a cell to the shortlists of the queries that probe it."""
+    def prepare(self, centre: np.ndarray, cell: Vectors) -> CellScan:
+        """Lay a cell out for scanning. A task does this once, however many batches of queries probe the cell."""
 
 
 def usable_vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
@@ -248,7 +251,7 @@ def _scan(
 ) -> Iterator[pa.RecordBatch]:
     """Search one shard, whose vectors come first, for the queries that follow them."""
     sides = (batch[stretch] for batch in batches for stretch in runs(np.asarray(batch["is_query"])))
-    cells = {}
+    cells, scans = {}, {}
     for is_query, parts in groupby(sides, lambda part: part["is_query"][0].as_py()):
         if not is_query:
             stored = pa.concat_batches(list(parts))
@@ -258,5 +261,7 @@ def _scan(
         for queries in _at_most(parts, _QUERIES_AT_ONCE):
             found = Shortlists(Vectors.of(queries, centres.shape[1]), queries["floor"].to_numpy(), k, exclude_own)
             for centre, asking in _by_centre(queries):
-                strategy.scan(centres[centre], cells[centre], found, asking)
+                if centre not in scans:
+                    scans[centre] = strategy.prepare(centres[centre], cells.pop(centre))
+                scans[centre](found, asking)
             yield found.to_batch()

@@ -1,9 +1,10 @@
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tabselect.llm import pivot_search
+from tabselect.llm import adaptive_search, pivot_search, vector_shards
 from tabselect.llm.adaptive_search import AdaptiveIndex, DimensionScan, critical_share
 from tabselect.llm.pivot_search import PivotIndex
 from tabselect.llm.shortlists import Shortlists, Vectors
@@ -49,7 +50,7 @@ def test_bounds_spare_most_cells_and_annuli_of_clustered_vectors(spark, monkeypa
     compared, offer = [], Shortlists.offer
     monkeypatch.setattr(Shortlists, "offer", lambda *arguments: (compared.append(arguments[3].size), offer(*arguments)))
     found = Shortlists(everything[:50], np.full(50, -inf), 10, exclude_own=True)
-    pivot_search._Widening().scan(matrix[0], everything, found, np.arange(50))
+    pivot_search._Widening().prepare(matrix[0], everything)(found, np.arange(50))
     assert found.floors == pytest.approx(floors) and sum(compared) < 0.8 * 50 * len(matrix)
 
 
@@ -95,6 +96,22 @@ def test_the_adaptive_search_reaches_its_recall_with_exact_scores_and_a_depth_th
     assert index.depth < (600 if shape == "clustered" else 2_700)
 
 
+def test_a_list_is_rotated_once_however_many_batches_of_queries_probe_it(monkeypatch):
+    matrix = clustered(6, 200, 32)
+
+    def batch(ids: range, is_query: bool) -> pa.RecordBatch:
+        shared = {"centres": [0], "floor": -inf, "is_query": is_query}
+        return pa.RecordBatch.from_pylist([{"id": key, "vector": matrix[key], **shared} for key in ids])
+
+    sizes, rotated = [], DimensionScan.rotated
+    monkeypatch.setattr(DimensionScan, "rotated", lambda scan, rows: (sizes.append(len(rows)), rotated(scan, rows))[1])
+    strategy = adaptive_search._Probing(0, inf, DimensionScan.of(32, 16, 0.002))
+    batches = [batch(range(200), False), *(batch(range(start, start + 4), True) for start in (0, 4, 8))]
+    found = pa.Table.from_batches(vector_shards._scan(iter(batches), matrix[:1], strategy, 1, exclude_own=False))
+    assert sizes == [200, 4, 4, 4]
+    assert [hits[0]["id"] for hits in found["hits"].to_pylist()] == (matrix[:12] @ matrix.T).argmax(axis=1).tolist()
+
+
 def test_the_tests_abandon_far_candidates_early_and_hardly_any_near_one():
     generator = np.random.default_rng(4)
     directions = generator.normal(size=(200_000, 64)) ** 2
@@ -105,8 +122,8 @@ def test_the_tests_abandon_far_candidates_early_and_hardly_any_near_one():
     queries = everything[:100]
     scores = queries.values @ everything.values.T
     floors = np.sort(scores)[:, -20]
-    estimates = scan.estimates(queries, scan.rotated(queries), everything, floors)
+    estimates = scan.estimates(scan.rotated(queries), scan.rotated(everything), floors)
     survives = np.isfinite(estimates)
     assert survives[scores >= floors[:, None]].mean() > 0.99 and estimates[survives] == pytest.approx(scores[survives])
     first_block = DimensionScan(scan.blocks[:1], scan.shares[:1])
-    assert np.isfinite(first_block.estimates(queries, scan.rotated(queries), everything, floors)).mean() < 0.15
+    assert np.isfinite(first_block.estimates(scan.rotated(queries), scan.rotated(everything), floors)).mean() < 0.15

@@ -20,6 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabselect.functions.columns import unused_name
+from tabselect.functions.execution import computed_once
 from tabselect.llm.abuse_grammar import (
     FOCUS,
     INSULT,
@@ -137,7 +139,10 @@ class ToxicityModel:
 
     def drop_toxic(self, docs: DataFrame, threshold: float, text: str = "text") -> DataFrame:
         """The rows, unchanged, whose toxicity is below the threshold."""
-        return docs.where(self._judgement(docs.sparkSession, text)["toxicity"] < threshold)
+        score = unused_name("toxicity", docs)
+        # As a plain filter, the scoring would move below a repartition that was meant to spread it.
+        scored = docs.withColumn(score, computed_once(self._judgement(docs.sparkSession, text)["toxicity"]))
+        return scored.where(F.col(score) < threshold).drop(score)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as one JSON file, in which its terms can also be read and edited."""

@@ -122,3 +122,11 @@ def test_the_training_sample_is_bounded_and_ignores_layout_and_repeats(spark):
     doubled = labelled_texts(docs.union(docs).repartition(5), marks.union(marks), "toxic", "doc_id", "text", 100)
     assert len(plain) == 100
     assert_same_rows(doubled.collect(), plain)
+
+
+def test_dropping_scores_the_texts_where_a_repartition_put_them(spark):
+    # The insult is made up for the test.
+    docs = numbered(spark, ["a calm remark", "You are a worthless idiot.", None])
+    kept = ToxicityModel().drop_toxic(docs, 0.7)
+    assert kept.columns == docs.columns and sorted(values(kept, "doc_id")) == [0, 2]
+    assert executed_plan(kept).index("ArrowEvalPython") < executed_plan(kept).index("Exchange")

@@ -130,3 +130,11 @@ def test_a_table_without_categories_or_rows_can_be_encoded(mini_table):
     assert Encoder.fit(mini_table, ["Month"]).columns(mini_table.rows).count() == 10
     untrained = Encoder.fit(mini_table.where(F.lit(False)))
     assert set(values(untrained.columns(mini_table.rows), "Airline_index")) == {0}
+
+
+def test_many_columns_are_encoded_by_methods_short_enough_for_the_jvm_to_compile(spark, capsys):
+    df = spark.range(9).selectExpr(*(f"string(id div 3 + {number}) AS text{number}" for number in range(10, 40)))
+    encoded = Codebook.fit(df, df.columns).encode(df, "keep")
+    assert sorted(map(tuple, encoded.collect())) == [(row // 3,) * 30 for row in range(9)]
+    encoded.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

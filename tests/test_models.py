@@ -1,3 +1,4 @@
+import time
 from collections import Counter
 
 import numpy as np
@@ -177,6 +178,22 @@ def test_trees_and_forests_are_the_same_from_one_file_and_from_four(spark, held_
     assert scores[0] == scores[1]
 
 
+@pytest.mark.parametrize(("row_bytes", "together"), [(16, 3), (10**9, 1)])
+def test_fits_run_side_by_side_only_if_their_rows_fit_in_memory(training, monkeypatch, row_bytes, together):
+    running, seen = [], []
+
+    def watched_fit(*arguments):
+        running.append(arguments)
+        time.sleep(1)
+        seen.append(len(running))
+        running.pop()
+
+    monkeypatch.setattr("tabselect.operators.training._LINEAR_ROW_BYTES", row_bytes)
+    monkeypatch.setattr(TrainingSet, "_fit_linear", watched_fit)
+    train_all(training, dict.fromkeys("abc", Candidate("logistic")))
+    assert (len(seen), max(seen)) == (3, together)
+
+
 def test_importances_are_shares_of_the_impurity_that_the_splits_remove(spark, models):
     nodes, removed = keyed(inspection.tree_nodes(spark, models["tree"]), "node_id"), Counter()
 

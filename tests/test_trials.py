@@ -56,3 +56,12 @@ def test_one_large_linear_fit_needs_no_checkpoint_and_gives_the_same_model(table
     monkeypatch.setattr(training, "_MOST_ROWS_PER_LINEAR_TASK", most_rows)
     model = training.train(rows, "logistic")
     assert [*model.weights, model.intercept] == pytest.approx([*expected.weights, expected.intercept], abs=1e-4)
+
+
+@pytest.mark.parametrize("features", [["carrier_index", "wind"], ["wind"]])
+def test_months_are_coded_from_earlier_counts_and_fitted_longest_first(table, monkeypatch, from_counts, features):
+    fit, sizes = trials.Scorer.fit, []
+    monkeypatch.setattr(trials.Scorer, "fit", lambda *given: sizes.append(given[0].rows.count()) or fit(*given))
+    months = trials.backtest(table, features, "day", "naive_bayes", parallelism=1).collect()
+    assert [(row.month_start.month, row.n_train, row.n_test) for row in months] == [(2, 310, 290), (3, 600, 300)]
+    assert sizes == [600, 310] and from_counts == [True, True]

@@ -54,7 +54,7 @@ _SLOWEST_FIRST = ("gbt", "svm", "logistic", "forest", "tree", "naive_bayes")
 _FEWEST_ROWS_PER_TREE_TASK = 10_000
 _FEWEST_ROWS_PER_LINEAR_TASK = 250_000
 _MOST_ROWS_PER_LINEAR_TASK = 1_000_000
-_MOST_ROWS_PER_TASK = 1_000_000
+_MOST_ROWS_PER_TASK = 250_000
 
 # What a learner caches for each row, in bytes, beside its features.
 _LINEAR_ROW_BYTES = 16
@@ -243,9 +243,11 @@ class TrainingSet:
         """
         rows = self._arrays
         shares = _in_shares(rows.withColumn("_hash", F.xxhash64(*rows.columns)), self._size)
-        tasks = math.ceil(max(math.sqrt(self._size / _FEWEST_ROWS_PER_TREE_TASK), self._size / _MOST_ROWS_PER_TASK, 1))
-        share = ["_hash", "_share", *rows.columns]
-        counted = shares.repartition(tasks, "_hash", "_share").groupBy(*share).agg(F.sum("_rows").alias("_rows"))
+        worthwhile = round(math.sqrt(self._size / _FEWEST_ROWS_PER_TREE_TASK))
+        tasks = max(worthwhile, math.ceil(self._size / _MOST_ROWS_PER_TASK), 1)
+        share = ["_hash", *rows.columns]
+        # Were the rows dealt by a constant too, Spark would shuffle them again, into about one partition per core.
+        counted = shares.repartition(tasks, "_hash").groupBy(*share).agg(F.sum("_rows").alias("_rows"))
         rest = F.expr(f"explode(sequence(_rows, 1, -{_MOST_COPIES_PER_ROW}))")
         portions = counted.sortWithinPartitions(*share).withColumn("_rest", rest)
         return self._as_vectors(portions, F.expr(f"int(least(_rest, {_MOST_COPIES_PER_ROW}))"))
@@ -260,11 +262,11 @@ class TrainingSet:
 
 
 def _in_shares(rows: DataFrame, size: int) -> DataFrame:
-    """Add ``_share`` and ``_rows``, so that a row with more copies than a task should get comes in several shares.
+    """Add ``_rows``. A row with more copies than a task should get comes in shares, each with its own ``_hash``.
 
     Which rows look heavy depends on a sample. One that is counted here without need still makes a single share.
     """
-    single = rows.withColumns({"_share": F.lit(0).cast("long"), "_rows": F.lit(1).cast("long")})
+    single = rows.withColumn("_rows", F.lit(1).cast("long"))
     heavy = hot_keys(rows, "_hash") if size > _MOST_ROWS_PER_TASK else []
     if not heavy:
         return single
@@ -272,7 +274,7 @@ def _in_shares(rows: DataFrame, size: int) -> DataFrame:
     counted = rows.where(is_heavy).groupBy(*rows.columns).agg(F.count("*").alias("_rows"))
     shares = counted.withColumn("_share", F.expr(f"explode(sequence(0L, _rows - 1, {_MOST_ROWS_PER_TASK}))"))
     shares = shares.withColumn("_rows", F.expr(f"least(_rows - _share, {_MOST_ROWS_PER_TASK})"))
-    return single.where(~is_heavy).unionByName(shares)
+    return single.where(~is_heavy).unionByName(shares.withColumn("_hash", F.expr("_hash ^ _share")).drop("_share"))
 
 
 def by_duration(classifier: str) -> int:

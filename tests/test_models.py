@@ -168,6 +168,14 @@ def test_partitions_grow_with_the_rows_and_divide_a_dominant_row(spark, monkeypa
     assert sum(per_task) == 30_000 and max(per_task) < 4000
 
 
+def test_partitions_grow_with_the_rows_when_no_row_is_dominant(spark, monkeypatch):
+    monkeypatch.setattr("tabselect.operators.training._MOST_ROWS_PER_TASK", 1000)
+    rows = spark.range(0, 30_000, 1, 1).selectExpr("id AS x", "id % 3 = 1 AS y")
+    vectors = TrainingSet(model_input(rows, "y"))._vectors()
+    per_task = values(vectors.groupBy(F.spark_partition_id()).agg(F.sum("_copies").alias("rows")), "rows")
+    assert len(per_task) == 30 and sum(per_task) == 30_000 and max(per_task) < 1200
+
+
 def test_trees_and_forests_are_the_same_from_one_file_and_from_four(spark, held_out, tmp_path):
     rows, scores = noisy_rows(spark, 3, 30_000).rows, []
     for files in (1, 4):

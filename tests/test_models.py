@@ -1,5 +1,6 @@
 import time
 from collections import Counter
+from contextlib import nullcontext
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from tabselect.operators.training import (
     train,
     train_all,
 )
-from tabselect.operators.validation import cross_validate, grid_search
+from tabselect.operators.validation import cross_validate, fold_areas, grid_search
 from tabselect.sources.tables import small_table
 from tests.comparison import assert_same_rows, keyed, pairwise_auc, values
 
@@ -202,6 +203,52 @@ def test_fits_run_side_by_side_only_if_their_rows_fit_in_memory(training, monkey
     assert (len(seen), max(seen)) == (3, together)
 
 
+@pytest.fixture(scope="module")
+def oversampled(training):
+    """Two folds with up to 40 copies of each positive row: 7,541 rows that merge into 2,061 vectors."""
+    copies = "explode(sequence(0, y * (key % 40))) AS copy"
+    return TrainingSet(training.with_rows(training.rows.selectExpr("*", copies).drop("copy")), folds=2)
+
+
+@pytest.mark.parametrize(("most_rows", "most_bytes", "tasks"), [(2061, 10**6, 1), (700, 10**6, 3), (2061, 50_000, 2)])
+def test_linear_tasks_of_a_cross_validation_follow_the_merged_rows(
+    oversampled, monkeypatch, most_rows, most_bytes, tasks
+):
+    monkeypatch.setattr("tabselect.operators.training._MOST_ROWS_PER_TASK", 500)
+    monkeypatch.setattr("tabselect.operators.training._FEWEST_ROWS_PER_LINEAR_TASK", 500)
+    monkeypatch.setattr("tabselect.operators.training._MOST_ROWS_PER_LINEAR_TASK", most_rows)
+    monkeypatch.setattr("tabselect.operators.training._MOST_BYTES_PER_LINEAR_TASK", most_bytes)
+    monkeypatch.setattr(TrainingSet, "_fit_linear", lambda data, name, vectors, *rest: vectors)
+    vectors = TrainingSet(oversampled.table, folds=2).fit(Candidate("svm"))
+    assert vectors.rdd.getNumPartitions() == tasks
+    assert sum(values(vectors, "_weight")) == oversampled.rows.count()
+
+
+def test_a_fit_claims_memory_for_the_rows_that_it_caches(oversampled, monkeypatch):
+    claims = []
+    monkeypatch.setattr("tabselect.operators.training.room_to_cache", lambda _, size: nullcontext(claims.append(size)))
+    oversampled.fit(Candidate("tree", {"maxDepth": 1}), 0)
+    oversampled.fit(Candidate("forest", {"maxDepth": 1}), 0)
+    merged, copies = (rows.where("_fold = 1").count() for rows in (oversampled._vectors(), oversampled.rows))
+    assert merged < copies and claims[0] * copies == claims[1] * merged
+
+
+def test_folds_score_merged_rows_once_but_count_every_copy(oversampled, monkeypatch):
+    fold_models, scored = oversampled.fit_all(standard_candidates(["tree", "naive_bayes"]), range(2)), []
+
+    def watched_predict(models, rows, keep):
+        scored.append(rows.count())
+        return predict_all(models, rows, keep)
+
+    monkeypatch.setattr("tabselect.operators.validation.predict_all", watched_predict)
+    areas = fold_areas(oversampled, fold_models)
+    for fold, fitted in enumerate(fold_models):
+        for name, model in fitted.items():
+            rows = model.predict(oversampled.rows.where(F.col("_fold") == fold)).toPandas()
+            assert areas[name][fold] == pytest.approx(pairwise_auc(rows.y, rows.score), abs=1e-12)
+    assert sum(scored) == oversampled._vectors().count() < oversampled.rows.count()
+
+
 def test_importances_are_shares_of_the_impurity_that_the_splits_remove(spark, models):
     nodes, removed = keyed(inspection.tree_nodes(spark, models["tree"]), "node_id"), Counter()
 
